@@ -37,7 +37,7 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as a double; null when den is 0 or null."""
-    return F.when(den != 0, (num / den).cast("double"))
+    return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
 def store_performance(clean: DataFrame, stores: DataFrame) -> DataFrame:
@@ -174,8 +174,8 @@ def discount_depth(clean: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("_u").cast("bigint").alias("units"),
         F.sum(F.col("_u") * F.col("price")).cast(MONEY).alias("list_value"),
         F.sum("_s").cast(MONEY).alias("net_sales"))
-    pct = F.when(F.col("list_value") != 0,
-                 ((F.lit(1) - F.col("net_sales") / F.col("list_value")) * 100).cast("double"))
+    ratio = F.col("net_sales").cast("double") / F.col("list_value").cast("double")
+    pct = F.when(F.col("list_value") != 0, (F.lit(1.0) - ratio) * 100)
     return agg.select(F.col("category").alias("cat"), "units", "list_value", "net_sales",
                       pct.alias("discount_pct"))
 
