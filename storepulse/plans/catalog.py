@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import anomaly, dedup, quality, reconcile, reports
+from storepulse.plans import jobs
+from storepulse.sources import feed
 from storepulse.session import apply_defaults, fresh_location
 from storepulse.sources import tables as io
 
@@ -274,3 +276,95 @@ def quality_gate(spark, base, min_rows=quality.MIN_ROWS, bound=quality.LOWER_BOU
     stored = _stored(spark, report, "quality_report")
     quality.enforce(stored)
     return stored
+
+
+# ---- delivered files ------------------------------------------------------
+
+def csv_scan(spark, base):
+    """Declared columns of every delivered data line, as text."""
+    apply_defaults(spark)
+    return feed.csv_scan(io.read_feed_lines(spark, base))
+
+
+def typed_load(spark, base):
+    """Every delivered data line as typed sales columns, leniently."""
+    apply_defaults(spark)
+    return feed.typed_load(io.read_feed_lines(spark, base))
+
+
+def feed_schema_drift(spark, base):
+    """Per file: how its header differs from the declared columns."""
+    apply_defaults(spark)
+    return feed.schema_drift(io.read_feed_lines(spark, base))
+
+
+def feed_quarantine(spark, base):
+    """Unreadable data lines of complete-header files, stored on their own."""
+    apply_defaults(spark)
+    rows = feed.quarantine(feed.typed(feed.scan(io.read_feed_lines(spark, base))))
+    return _stored(spark, rows, "feed_quarantine")
+
+
+def load_sales_files(spark, base, load_ts=DEFAULT_RUN_TS):
+    """Load the delivered files into a fresh warehouse; accepted rows."""
+    apply_defaults(spark)
+    warehouse = fresh_location(spark, "load_sales_files")
+    return jobs.load_sales_files(spark, io.read_feed_lines(spark, base), warehouse, load_ts)
+
+
+def load_audit(spark, base, load_ts=DEFAULT_RUN_TS):
+    """The file load audit of loading the delivered files once."""
+    apply_defaults(spark)
+    warehouse = fresh_location(spark, "load_audit")
+    jobs.load_sales_files(spark, io.read_feed_lines(spark, base), warehouse, load_ts)
+    return spark.read.parquet(io.table_path(warehouse, jobs.FEED_AUDIT))
+
+
+def merge_feed_into_fact(spark, base, load_ts=DEFAULT_RUN_TS):
+    """Clean sales with the accepted delivered rows merged in, latest wins."""
+    apply_defaults(spark)
+    warehouse = fresh_location(spark, "merge_feed_into_fact")
+    jobs.store_clean(spark, io.read_fact(spark, base), warehouse)
+    feed_wh = fresh_location(spark, "merge_feed_source")
+    accepted = jobs.load_sales_files(spark, io.read_feed_lines(spark, base), feed_wh, load_ts)
+    clean_path = io.table_path(warehouse, jobs.CLEAN)
+    jobs.merge_feed(spark, clean_path, accepted)
+    return spark.read.parquet(clean_path).select(*schemas.FACT_COLUMNS)
+
+
+# ---- jobs -----------------------------------------------------------------
+
+def ingest_star_schema(spark, base, load_ts=DEFAULT_RUN_TS):
+    """Full refresh of the four input tables into a fresh warehouse; audit rows."""
+    apply_defaults(spark)
+    return jobs.ingest_star_schema(spark, base, fresh_location(spark, "ingest"), load_ts)
+
+
+def clean_and_score(spark, base, run_ts=DEFAULT_RUN_TS):
+    """The transform stage over the raw tables; reconciliation summary."""
+    fact, cal, _, _ = _inputs(spark, base)
+    return jobs.clean_and_score(spark, fact, cal, fresh_location(spark, "clean_and_score"), run_ts)
+
+
+def dashboard_export(spark, base, run_ts=DEFAULT_RUN_TS):
+    """The dashboard document, written as JSON and read back."""
+    fact, cal, store, prod = _inputs(spark, base)
+    clean = dedup.keep_latest(fact)
+    scored = anomaly.anomaly_results(clean, cal, run_ts)
+    record = jobs.dashboard_record(fact, clean, scored, store, prod, run_ts)
+    path = f"{fresh_location(spark, 'dashboard')}/dashboard.json"
+    jobs.write_document(record, path)
+    return spark.read.schema(record.schema).json(path)
+
+
+def sales_refresh(spark, base, run_ts=DEFAULT_RUN_TS):
+    """The daily job end to end into a fresh warehouse; its summary row."""
+    apply_defaults(spark)
+    return jobs.sales_refresh(spark, base, fresh_location(spark, "sales_refresh"), run_ts)
+
+
+def resume_sales_refresh(spark, base, run_ts=DEFAULT_RUN_TS, warehouse=None):
+    """Finish (or run) the daily job for ``run_ts``, skipping completed stages."""
+    apply_defaults(spark)
+    warehouse = warehouse or fresh_location(spark, "sales_refresh")
+    return jobs.sales_refresh(spark, base, warehouse, run_ts, resume=True)
