@@ -79,6 +79,17 @@ def anomaly_results(clean: DataFrame, calendar: DataFrame, run_ts, threshold=7)
         "rolling_7day", "pct_deviation", "anomaly_type")
 
 
+def anomaly_results_from_totals(days: DataFrame, run_ts, threshold=7) -> DataFrame:
+    """Score a stored (date, weekday, daily_sales) series as the anomaly table."""
+    scored = score_trailing(days, "date", "daily_sales", threshold=threshold,
+                            base_type="decimal(15,2)", dev_type="decimal(8,4)")
+    return scored.select(
+        F.lit(run_ts).cast("timestamp_ntz").alias("run_date"),
+        F.col("date").alias("sale_date"), "weekday",
+        F.col("daily_sales").cast("decimal(15,2)").alias("daily_sales"),
+        "rolling_7day", "pct_deviation", "anomaly_type")
+
+
 def impact(scored: DataFrame) -> DataFrame:
     """Per non-NORMAL label: days and signed sales above or below baseline."""
     return (scored.where(F.col("anomaly_type") != NORMAL)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.operators import anomaly, dedup, quality, reconcile, reports
-from storepulse.plans import jobs
+from storepulse.operators import anomaly, approx, dedup, quality, reconcile, reports
+from storepulse.plans import history, jobs
 from storepulse.sources import feed
+from storepulse.streaming import sales_stream
 from storepulse.session import apply_defaults, fresh_location
 from storepulse.sources import tables as io
 
@@ -368,3 +369,78 @@ def resume_sales_refresh(spark, base, run_ts=DEFAULT_RUN_TS, warehouse=None):
     apply_defaults(spark)
     warehouse = warehouse or fresh_location(spark, "sales_refresh")
     return jobs.sales_refresh(spark, base, warehouse, run_ts, resume=True)
+
+
+# ---- streams --------------------------------------------------------------
+
+def streaming_dedup_upsert(spark, base):
+    """Clean table maintained from a stream of raw sales."""
+    apply_defaults(spark)
+    return sales_stream.stream_dedup(spark, io.table_path(base, "fact_daily_sales"),
+                                     fresh_location(spark, "stream_dedup"))
+
+
+def streaming_daily_totals(spark, base):
+    """Per-day clean totals maintained from a stream of raw sales."""
+    apply_defaults(spark)
+    cal = io.read_dim_date(spark, base)
+    return sales_stream.stream_daily_totals(spark, io.table_path(base, "fact_daily_sales"), cal,
+                                            fresh_location(spark, "stream_totals"))
+
+
+def streaming_anomaly_monitor(spark, base):
+    """Day labels maintained from a stream of raw sales."""
+    apply_defaults(spark)
+    cal = io.read_dim_date(spark, base)
+    return sales_stream.stream_anomaly_monitor(spark, io.table_path(base, "fact_daily_sales"), cal,
+                                               fresh_location(spark, "stream_labels"))
+
+
+def streaming_feed_ingest(spark, base, load_ts=DEFAULT_RUN_TS):
+    """Raw sales rows loaded from a stream of delivered file lines."""
+    apply_defaults(spark)
+    return sales_stream.stream_feed_ingest(spark, io.table_path(base, "sales_feed_lines"),
+                                           fresh_location(spark, "stream_feed"), load_ts)
+
+
+# ---- approximate ----------------------------------------------------------
+
+def approx_store_product_reach(spark, base):
+    """Estimated distinct products sold per store."""
+    apply_defaults(spark)
+    return approx.store_product_reach(io.read_fact(spark, base))
+
+
+def store_day_sales_quantiles(spark, base):
+    """Approximate median, p90 and p99 of each store's daily clean sales."""
+    return approx.store_day_quantiles(_clean(spark, base))
+
+
+def approx_top_products(spark, base, k: int = 100):
+    """The k best-selling products by units, from mergeable summaries."""
+    return approx.top_items(_clean(spark, base), "product_id", "units_sold", k)
+
+
+# ---- history --------------------------------------------------------------
+
+# Load-time cut used when replaying a refresh: rows loaded later arrive as new.
+INCREMENTAL_CUT = datetime(2025, 6, 1, 0, 0, 0)
+
+
+def spike_drivers(spark, base, run_ts=DEFAULT_RUN_TS):
+    """Categories ranked by their move from baseline on each flagged day."""
+    fact, cal, _, prod = _inputs(spark, base)
+    clean = dedup.keep_latest(fact)
+    return history.spike_drivers(clean, cal, prod, anomaly.anomaly_results(clean, cal, run_ts))
+
+
+def incremental_anomaly_refresh(spark, base, cut=INCREMENTAL_CUT, run_ts=DEFAULT_RUN_TS):
+    """Scores built from rows loaded by ``cut``, then brought up to date."""
+    fact, cal, _, _ = _inputs(spark, base)
+    return history.incremental_refresh(spark, fact, cal, fresh_location(spark, "incremental"), cut, run_ts)
+
+
+def point_in_time_anomalies(spark, base, run_hour: int = 6):
+    """What each daily run reported for its day against the final labels."""
+    fact, cal, _, _ = _inputs(spark, base)
+    return history.point_in_time(fact, cal, run_hour)

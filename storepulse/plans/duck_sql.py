@@ -422,3 +422,75 @@ SQL_BY_QUERY = {
     "dimension_quality": DIMENSION_QUALITY_SQL,
     "quality_gate": GATE_REPORT_SQL,
 }
+
+SCORED_DAYS_NO_RUN_SQL = SCORED_DAYS_PREFIX + """
+SELECT date AS sale_date, weekday, CAST(daily_sales AS DECIMAL(15,2)) AS daily_sales, rolling_7day,
+       pct_deviation, anomaly_type
+FROM scored"""
+
+SPIKE_DRIVERS_SQL = SCORED_DAYS_PREFIX + f""",
+idx AS (SELECT date AS sale_date, anomaly_type, ROW_NUMBER() OVER (ORDER BY date) AS i FROM scored),
+cat AS (SELECT p.category AS cat, c.date, SUM(c.net_sales) AS sales
+        FROM clean c JOIN dim_product p ON c.product_id = p.product_id GROUP BY ALL),
+cati AS (SELECT cat.*, idx.i FROM cat JOIN idx ON cat.date = idx.sale_date),
+f AS (SELECT * FROM idx WHERE anomaly_type <> 'NORMAL'),
+pairs AS (SELECT f.sale_date, f.anomaly_type, f.i AS j, cati.cat, cati.sales, cati.i
+          FROM f JOIN cati ON cati.i BETWEEN f.i - 6 AND f.i),
+agg AS (SELECT sale_date, anomaly_type, j, cat, SUM(sales) AS fs, SUM(sales) FILTER (WHERE i = j) AS ds,
+               bool_or(i = j) AS on_day
+        FROM pairs GROUP BY ALL),
+res AS (SELECT sale_date, anomaly_type, cat,
+               CAST(CASE WHEN on_day THEN COALESCE(ds, 0) ELSE 0 END AS DECIMAL(38,2)) AS day_sales,
+               {_from_units(_half_away(_cents('fs'), 'least(j, 7)'), 2, 'DECIMAL(38,2)')} AS baseline
+        FROM agg)
+SELECT sale_date, anomaly_type, cat, day_sales, baseline, CAST(day_sales - baseline AS DECIMAL(38,2)) AS contribution,
+       CAST(ROW_NUMBER() OVER (PARTITION BY sale_date ORDER BY abs(day_sales - baseline) DESC NULLS LAST,
+                               cat NULLS FIRST) AS INTEGER) AS rank
+FROM res"""
+
+POINT_IN_TIME_SQL = "WITH " + CLEAN_ROWS_CTE + "," + DAYS_CTE + "," + _scored_cte(value_source="days") + """,
+final AS (SELECT date AS sale_date, CAST(daily_sales AS DECIMAL(15,2)) AS final_sales, anomaly_type AS final_type
+          FROM scored),
+runs AS (SELECT date AS run, CAST(date AS TIMESTAMP) + INTERVAL 30 HOUR AS rt FROM dim_date),
+vis AS (SELECT r.run, f.* FROM runs r JOIN fact_daily_sales f
+        ON f.load_timestamp IS NOT NULL AND f.load_timestamp <= r.rt),
+vclean AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (
+              PARTITION BY run, date, store_id, product_id
+              ORDER BY load_timestamp DESC NULLS LAST, net_sales DESC NULLS LAST,
+                       units_sold DESC NULLS LAST, transaction_count DESC NULLS LAST) AS rn FROM vis) WHERE rn = 1),
+vdays AS (SELECT c.run, c.date, SUM(c.net_sales) AS daily_sales
+          FROM vclean c JOIN dim_date d ON c.date = d.date GROUP BY ALL),""" + _scored_cte(
+    "run", "vdays").replace("framed AS", "vframed AS").replace("FROM framed", "FROM vframed").replace(
+    "scored AS", "vscored AS") + """,
+reported AS (SELECT run AS sale_date, CAST(daily_sales AS DECIMAL(15,2)) AS reported_sales,
+                    anomaly_type AS reported_type FROM vscored WHERE date = run)
+SELECT COALESCE(r.sale_date, f.sale_date) AS sale_date, r.reported_sales, r.reported_type, f.final_sales,
+       f.final_type, r.reported_type IS DISTINCT FROM f.final_type AS changed
+FROM reported r FULL JOIN final f ON r.sale_date = f.sale_date"""
+
+TRANSFORM_SUMMARY_SQL = SCORED_DAYS_PREFIX + f""",
+t AS (SELECT (SELECT COUNT(*) FROM fact_daily_sales) AS raw_rows,
+             (SELECT SUM(net_sales) FROM fact_daily_sales) AS raw_revenue,
+             (SELECT COUNT(*) FROM clean) AS clean_rows, (SELECT SUM(net_sales) FROM clean) AS clean_revenue),
+a AS (SELECT COUNT(*) FILTER (WHERE anomaly_type = 'SPIKE') AS spike_days,
+             SUM(daily_sales - rolling_7day) FILTER (WHERE anomaly_type = 'SPIKE') AS spike_impact,
+             COUNT(*) FILTER (WHERE anomaly_type = 'DROP') AS drop_days,
+             SUM(daily_sales - rolling_7day) FILTER (WHERE anomaly_type = 'DROP') AS drop_impact
+      FROM scored)
+SELECT raw_rows, CAST(raw_revenue AS DECIMAL(38,2)) AS raw_revenue, clean_rows,
+       CAST(clean_revenue AS DECIMAL(38,2)) AS clean_revenue,
+       {_from_units(_half_away(f"({_cents('raw_revenue')} - {_cents('clean_revenue')}) * 10000",
+                               _cents('clean_revenue')), 2, 'DECIMAL(38,2)')} AS inflation_pct,
+       spike_days, CAST(spike_impact AS DECIMAL(38,2)) AS spike_impact,
+       drop_days, CAST(drop_impact AS DECIMAL(38,2)) AS drop_impact
+FROM t, a"""
+
+SQL_BY_QUERY.update({
+    "streaming_dedup_upsert": CLEAN_ROWS_SQL,
+    "streaming_daily_totals": DAILY_TOTALS_SQL,
+    "streaming_anomaly_monitor": SCORED_DAYS_NO_RUN_SQL,
+    "incremental_anomaly_refresh": SCORED_DAYS_SQL,
+    "spike_drivers": SPIKE_DRIVERS_SQL,
+    "point_in_time_anomalies": POINT_IN_TIME_SQL,
+    "clean_and_score": TRANSFORM_SUMMARY_SQL,
+})
