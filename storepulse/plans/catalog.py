@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.operators import anomaly, approx, dedup, quality, reconcile, reports
+from storepulse.operators import anomaly, approx, dedup, forecast, quality, reconcile, reports
 from storepulse.plans import history, jobs
 from storepulse.sources import feed
 from storepulse.streaming import sales_stream
@@ -444,3 +444,16 @@ def point_in_time_anomalies(spark, base, run_hour: int = 6):
     """What each daily run reported for its day against the final labels."""
     fact, cal, _, _ = _inputs(spark, base)
     return history.point_in_time(fact, cal, run_hour)
+
+
+# ---- seasonal models ------------------------------------------------------
+
+def learned_anomaly_baseline(spark, base):
+    """Days labelled against learned weekday and season effects."""
+    fact, cal, _, _ = _inputs(spark, base)
+    return forecast.learned_baseline(anomaly.daily_totals(dedup.keep_latest(fact), cal))
+
+
+def sales_forecast(spark, base, horizon: int = 28):
+    """Daily clean sales forecast, overall and per store."""
+    return forecast.forecast(forecast.daily_series(_clean(spark, base)), horizon)
