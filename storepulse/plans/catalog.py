@@ -325,7 +325,7 @@ def merge_feed_into_fact(spark, base, load_ts=DEFAULT_RUN_TS):
     """Clean sales with the accepted delivered rows merged in, latest wins."""
     apply_defaults(spark)
     warehouse = fresh_location(spark, "merge_feed_into_fact")
-    jobs.store_clean(spark, io.read_fact(spark, base), warehouse)
+    jobs.store_clean(spark, io.read_fact(spark, base), warehouse, by_date=True)
     feed_wh = fresh_location(spark, "merge_feed_source")
     accepted = jobs.load_sales_files(spark, io.read_feed_lines(spark, base), feed_wh, load_ts)
     clean_path = io.table_path(warehouse, jobs.CLEAN)

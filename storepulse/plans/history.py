@@ -64,7 +64,7 @@ def incremental_refresh(spark: SparkSession, raw: DataFrame, calendar: DataFrame
     and only days whose values changed are rewritten.
     """
     loaded = F.col("load_timestamp").isNotNull() & (F.col("load_timestamp") <= F.lit(cut))
-    clean = jobs.store_clean(spark, raw.where(loaded), warehouse)
+    clean = jobs.store_clean(spark, raw.where(loaded), warehouse, by_date=True)
     scores_path = io.table_path(warehouse, jobs.SCORED)
     state = io.conform(anomaly.anomaly_results(clean, calendar, run_ts), schemas.ANOMALY)
     io.replace_table(state, scores_path, ["sale_date"])

@@ -8,7 +8,8 @@ time. Tables are Parquet folders in the warehouse:
 - ``data_load_log``: the table load audit, appended to and never replaced
 - ``feed_load_log``: the file load audit, one row per delivered file
 - ``quality_report``: the nine gate rules of the last run
-- ``fact_daily_sales_clean``: latest version per key, partitioned by date
+- ``fact_daily_sales_clean``: latest version per key (partitioned by date where
+  upserts maintain it)
 - ``anomaly_results``: scored days, partitioned by sale date
 - ``dashboard``: the dashboard document as one JSON record
 
@@ -133,10 +134,18 @@ def by_date_ranges(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(n, "date", "store_id", "product_id")
 
 
-def store_clean(spark: SparkSession, raw: DataFrame, warehouse: str) -> DataFrame:
-    """Replace the clean table with the latest version per key; read it back."""
+def store_clean(spark: SparkSession, raw: DataFrame, warehouse: str, by_date: bool = False) -> DataFrame:
+    """Replace the clean table with the latest version per key; read it back.
+
+    A full refresh writes one flat table. ``by_date`` lays it out in date
+    partitions instead, for tables that later upserts rewrite one date at a
+    time.
+    """
     path = _path(warehouse, CLEAN)
-    io.replace_table(by_date_ranges(dedup.keep_latest(raw)), path, ["date"])
+    if by_date:
+        io.replace_table(by_date_ranges(dedup.keep_latest(raw)), path, ["date"])
+    else:
+        io.replace_table(dedup.keep_latest(raw), path)
     return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
 
 
