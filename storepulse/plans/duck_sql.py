@@ -494,3 +494,25 @@ SQL_BY_QUERY.update({
     "point_in_time_anomalies": POINT_IN_TIME_SQL,
     "clean_and_score": TRANSFORM_SUMMARY_SQL,
 })
+
+
+def _field(col: str) -> str:
+    return (f"CASE WHEN h.pos_{col} > 0 THEN d.fields[h.pos_{col}] END AS {col}")
+
+
+_SPLIT = ("list_transform(regexp_extract_all({line} || ',', '(\"(?:[^\"]|\"\")*\"|[^,]*),', 1), "
+          "lambda f: CASE WHEN regexp_full_match(f, '\"(?:[^\"]|\"\")*\"') "
+          "THEN replace(substring(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)")
+
+_COLS = ("date", "store_id", "product_id", "units_sold", "net_sales", "transaction_count", "load_timestamp")
+
+FEED_FIELDS_SQL = f"""
+WITH h AS (
+  SELECT file_name, {', '.join(f"COALESCE(list_position(hdr, '{c}'), 0) AS pos_{c}" for c in _COLS)}
+  FROM (SELECT file_name, {_SPLIT.format(line='line')} AS hdr FROM sales_feed_lines WHERE line_no = 1)),
+d AS (SELECT file_name, line_no, {_SPLIT.format(line='line')} AS fields
+      FROM sales_feed_lines WHERE line_no > 1 AND line <> '')
+SELECT d.file_name, d.line_no, {', '.join(_field(c) for c in _COLS)}
+FROM d LEFT JOIN h ON d.file_name = h.file_name"""
+
+SQL_BY_QUERY["csv_scan"] = FEED_FIELDS_SQL
