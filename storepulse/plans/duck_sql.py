@@ -516,3 +516,155 @@ SELECT d.file_name, d.line_no, {', '.join(_field(c) for c in _COLS)}
 FROM d LEFT JOIN h ON d.file_name = h.file_name"""
 
 SQL_BY_QUERY["csv_scan"] = FEED_FIELDS_SQL
+
+_TEXT_FORMS = {
+    "date": ("^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "DATE"),
+    "store_id": ("^-?[0-9]+$", "BIGINT"),
+    "product_id": ("^-?[0-9]+$", "BIGINT"),
+    "units_sold": ("^-?[0-9]+$", "BIGINT"),
+    "net_sales": ("^-?[0-9]+([.][0-9]{1,2})?$", "DECIMAL(12,2)"),
+    "transaction_count": ("^-?[0-9]+$", "BIGINT"),
+    "load_timestamp": ("^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$", "TIMESTAMP"),
+}
+
+
+def _typed(col: str) -> str:
+    form, kind = _TEXT_FORMS[col]
+    t = f"trim({col}, ' ')"
+    return f"CASE WHEN regexp_matches({t}, '{form}') THEN TRY_CAST({t} AS {kind}) END"
+
+
+def _bad(col: str) -> str:
+    return f"({col} IS NOT NULL AND trim({col}, ' ') <> '' AND ({_typed(col)}) IS NULL)"
+
+
+TYPED_LINES_CTE = f"""
+scan AS ({FEED_FIELDS_SQL}),
+typed AS (
+  SELECT file_name, line_no, {', '.join(f'{_typed(c)} AS {c}' for c in _COLS)},
+         list_filter([{', '.join(f"CASE WHEN {_bad(c)} THEN '{c}' END" for c in _COLS)}], lambda x: x IS NOT NULL)
+           AS bad_columns
+  FROM scan)"""
+
+TYPED_LINES_SQL = "WITH " + TYPED_LINES_CTE + f"""
+SELECT file_name, line_no, {', '.join(_COLS)} FROM typed"""
+
+FILE_VERDICT_CTE = TYPED_LINES_CTE + f""",
+hdr AS (SELECT file_name, {_SPLIT.format(line='line')} AS header FROM sales_feed_lines WHERE line_no = 1),
+files AS (
+  SELECT DISTINCT l.file_name,
+         COALESCE(list_bool_and([{', '.join(f"list_contains(h.header, '{c}')" for c in _COLS)}]), false) AS has_all
+  FROM sales_feed_lines l LEFT JOIN hdr h ON l.file_name = h.file_name),
+accepted AS (
+  SELECT f.file_name FROM files f
+  WHERE f.has_all AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.file_name = f.file_name
+                                                       AND len(t.bad_columns) > 0))"""
+
+ACCEPTED_ROWS_SQL = "WITH " + FILE_VERDICT_CTE + f"""
+SELECT t.file_name, t.line_no, {', '.join('t.' + c for c in _COLS)}
+FROM typed t JOIN accepted a ON t.file_name = a.file_name"""
+
+QUARANTINE_SQL = "WITH " + FILE_VERDICT_CTE + """
+SELECT t.file_name, t.line_no, l.line, t.bad_columns
+FROM typed t JOIN files f ON t.file_name = f.file_name
+JOIN sales_feed_lines l ON l.file_name = t.file_name AND l.line_no = t.line_no
+WHERE f.has_all AND len(t.bad_columns) > 0"""
+
+_DECLARED_LIST = "[" + ", ".join(f"'{c}'" for c in _COLS) + "]"
+
+SCHEMA_DRIFT_SQL = f"""
+WITH hdr AS (SELECT file_name, {_SPLIT.format(line='line')} AS header FROM sales_feed_lines WHERE line_no = 1),
+cnt AS (SELECT file_name, COUNT(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_lines
+        FROM sales_feed_lines GROUP BY file_name),
+j AS (SELECT c.file_name, h.header, COALESCE(h.header, []) AS hh, c.data_lines
+      FROM cnt c LEFT JOIN hdr h ON c.file_name = h.file_name),
+k AS (SELECT *, list_filter(hh, lambda x: list_contains({_DECLARED_LIST}, x)) AS hf FROM j)
+SELECT file_name, header AS header_columns,
+       list_filter({_DECLARED_LIST}, lambda x: NOT list_contains(hh, x)) AS missing_columns,
+       list_filter(hh, lambda x: NOT list_contains({_DECLARED_LIST}, x)) AS extra_columns,
+       list_filter(hf, lambda x, i: list_position(hf, x) = i)
+         <> list_filter({_DECLARED_LIST}, lambda x: list_contains(hh, x)) AS reordered,
+       data_lines
+FROM k"""
+
+SQL_BY_QUERY.update({
+    "typed_load": TYPED_LINES_SQL,
+    "load_sales_files": ACCEPTED_ROWS_SQL,
+    "streaming_feed_ingest": ACCEPTED_ROWS_SQL,
+    "feed_quarantine": QUARANTINE_SQL,
+    "feed_schema_drift": SCHEMA_DRIFT_SQL,
+})
+
+MERGED_CLEAN_SQL = "WITH " + FILE_VERDICT_CTE + f""",
+src AS (SELECT {', '.join('t.' + c for c in _COLS)} FROM typed t JOIN accepted a ON t.file_name = a.file_name
+        WHERE t.date IS NOT NULL AND t.store_id IS NOT NULL AND t.product_id IS NOT NULL),
+{CLEAN_ROWS_CTE.strip()},
+both_sides AS (SELECT * FROM clean UNION ALL SELECT * FROM src)
+SELECT {', '.join(_COLS)}
+FROM (SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY date, store_id, product_id
+        ORDER BY load_timestamp DESC NULLS LAST, net_sales DESC NULLS LAST,
+                 units_sold DESC NULLS LAST, transaction_count DESC NULLS LAST) AS rn
+      FROM both_sides)
+WHERE rn = 1"""
+
+STAR_LOAD_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {RUN_TS} AS load_timestamp, COUNT(*) AS row_count, 'SUCCESS' AS load_status "
+    f"FROM {t}" for t in ("dim_date", "dim_store", "dim_product", "fact_daily_sales"))
+
+REFRESH_SUMMARY_SQL = SCORED_DAYS_PREFIX + """
+SELECT (SELECT COUNT(*) FROM fact_daily_sales) AS raw_count, (SELECT COUNT(*) FROM clean) AS clean_count,
+       (SELECT COUNT(*) FROM fact_daily_sales) - (SELECT COUNT(*) FROM clean) AS dupes,
+       COALESCE((SELECT CAST(SUM(net_sales) AS DOUBLE) FROM clean), 0.0) AS total_revenue,
+       COUNT(*) FILTER (WHERE anomaly_type = 'SPIKE') AS spike_days,
+       COUNT(*) FILTER (WHERE anomaly_type = 'DROP') AS drop_days,
+       CAST(COALESCE(SUM(daily_sales - rolling_7day) FILTER (WHERE anomaly_type = 'SPIKE'), 0) AS DOUBLE)
+         AS spike_impact,
+       CAST(COALESCE(SUM(daily_sales - rolling_7day) FILTER (WHERE anomaly_type = 'DROP'), 0) AS DOUBLE)
+         AS drop_impact
+FROM scored"""
+
+DASHBOARD_DOCUMENT_SQL = SCORED_DAYS_PREFIX + """,
+sp AS (SELECT s.store_id, s.store_name AS name, s.region, s.city, SUM(c.net_sales) AS sales,
+              SUM(c.units_sold) AS units
+       FROM clean c JOIN dim_store s ON c.store_id = s.store_id GROUP BY ALL),
+cb AS (SELECT p.category AS cat, SUM(c.net_sales) AS sales, SUM(c.units_sold) AS units
+       FROM clean c JOIN dim_product p ON c.product_id = p.product_id GROUP BY ALL),
+rb AS (SELECT s.region, SUM(c.net_sales) AS sales
+       FROM clean c JOIN dim_store s ON c.store_id = s.store_id GROUP BY ALL),
+mt AS (SELECT strftime(date, '%Y-%m') AS month, SUM(net_sales) AS sales FROM clean GROUP BY 1)
+SELECT '2025-07-01T06:00:00' AS generated_at,
+       (SELECT COUNT(*) FROM fact_daily_sales) AS raw_count, (SELECT COUNT(*) FROM clean) AS clean_count,
+       (SELECT COUNT(*) FROM fact_daily_sales) - (SELECT COUNT(*) FROM clean) AS dupes,
+       COALESCE((SELECT CAST(SUM(net_sales) AS DOUBLE) FROM clean), 0.0) AS total_revenue,
+       (SELECT COUNT(*) FROM scored WHERE anomaly_type = 'SPIKE') AS spike_days,
+       (SELECT COUNT(*) FROM scored WHERE anomaly_type = 'DROP') AS drop_days,
+       COALESCE((SELECT CAST(SUM(daily_sales - rolling_7day) AS DOUBLE) FROM scored WHERE anomaly_type = 'SPIKE'), 0.0)
+         AS spike_impact,
+       COALESCE((SELECT CAST(SUM(daily_sales - rolling_7day) AS DOUBLE) FROM scored WHERE anomaly_type = 'DROP'), 0.0)
+         AS drop_impact,
+       (SELECT list({'date': strftime(date, '%Y-%m-%d'), 'weekday': weekday,
+                     'sales': COALESCE(CAST(daily_sales AS DOUBLE), 0.0),
+                     'rolling': COALESCE(CAST(rolling_7day AS DOUBLE), 0.0),
+                     'dev': COALESCE(CAST(pct_deviation AS DOUBLE), 0.0), 'type': anomaly_type} ORDER BY date)
+        FROM scored) AS timeline,
+       (SELECT list({'store_id': store_id, 'name': name, 'region': region, 'city': city,
+                     'sales': COALESCE(CAST(sales AS DOUBLE), 0.0), 'units': COALESCE(CAST(units AS BIGINT), 0)}
+                    ORDER BY sales DESC NULLS LAST, store_id NULLS FIRST, name NULLS FIRST, region NULLS FIRST,
+                             city NULLS FIRST)
+        FROM sp) AS store_data,
+       (SELECT list({'cat': cat, 'sales': COALESCE(CAST(sales AS DOUBLE), 0.0),
+                     'units': COALESCE(CAST(units AS BIGINT), 0)} ORDER BY sales DESC NULLS LAST, cat NULLS FIRST)
+        FROM cb) AS cat_data,
+       (SELECT list({'region': region, 'sales': COALESCE(CAST(sales AS DOUBLE), 0.0)}
+                    ORDER BY sales DESC NULLS LAST, region NULLS FIRST) FROM rb) AS region_data,
+       (SELECT list({'month': month, 'sales': COALESCE(CAST(sales AS DOUBLE), 0.0)} ORDER BY month NULLS FIRST)
+        FROM mt) AS monthly_data"""
+
+SQL_BY_QUERY.update({
+    "merge_feed_into_fact": MERGED_CLEAN_SQL,
+    "ingest_star_schema": STAR_LOAD_AUDIT_SQL,
+    "sales_refresh": REFRESH_SUMMARY_SQL,
+    "resume_sales_refresh": REFRESH_SUMMARY_SQL,
+    "dashboard_export": DASHBOARD_DOCUMENT_SQL,
+})

@@ -32,6 +32,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
