@@ -32,13 +32,16 @@ def _rows(names, *rows) -> Column:
 REPORT_FIELDS = ("position", "rule", "column_name", "observed", "threshold", "passed")
 
 
-def key_profile(raw: DataFrame, key=BUSINESS_KEY) -> DataFrame:
-    """One global row: row count, distinct keys, null counts and minimums."""
-    per_key = raw.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("units_sold").isNull()).alias("_null_units"),
-        F.count_if(F.col("net_sales").isNull()).alias("_null_sales"),
-        F.min("units_sold").alias("_min_units"), F.min("net_sales").alias("_min_sales"))
+def per_key_stats(raw: DataFrame, key=BUSINESS_KEY) -> list:
+    """Aggregates per business key that the gate folds (rows, nulls, minimums)."""
+    return [F.count(F.lit(1)).alias("_n"),
+            F.count_if(F.col("units_sold").isNull()).alias("_null_units"),
+            F.count_if(F.col("net_sales").isNull()).alias("_null_sales"),
+            F.min("units_sold").alias("_min_units"), F.min("net_sales").alias("_min_sales")]
+
+
+def fold_key_stats(per_key: DataFrame, key=BUSINESS_KEY) -> DataFrame:
+    """One global row from per-key statistics: rows, distinct keys, nulls, minimums."""
     nulls = {c: F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(0)) for c in key}
     return per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
@@ -49,6 +52,11 @@ def key_profile(raw: DataFrame, key=BUSINESS_KEY) -> DataFrame:
         F.min("_min_units").alias("min_units_sold"), F.min("_min_sales").alias("min_net_sales"))
 
 
+def key_profile(raw: DataFrame, key=BUSINESS_KEY) -> DataFrame:
+    """One global row: row count, distinct keys, null counts and minimums."""
+    return fold_key_stats(raw.groupBy(*key).agg(*per_key_stats(raw, key)), key)
+
+
 def duplicate_pct(rows: Column, distinct_keys: Column) -> Column:
     """Surplus rows on the key as a percentage of all rows; null for none."""
     return F.when(rows > 0, ((rows - distinct_keys) * 100 / rows).cast("double"))
@@ -61,7 +69,12 @@ def gate_report(raw: DataFrame, min_rows: int = MIN_ROWS, bound=LOWER_BOUND,
     (position, rule, column_name, observed, threshold, passed); a null
     observed value fails.
     """
-    p = key_profile(raw)
+    return report_from_profile(key_profile(raw), min_rows, bound, max_pct)
+
+
+def report_from_profile(p: DataFrame, min_rows: int = MIN_ROWS, bound=LOWER_BOUND,
+                        max_pct=MAX_DUPLICATE_PCT) -> DataFrame:
+    """The nine gate rules from a folded key profile (see fold_key_stats)."""
     rules = [(F.lit(1), F.lit("min_row_count"), F.lit(None).cast("string"),
               F.col("rows").cast("double"), F.lit(float(min_rows)), F.col("rows") >= min_rows)]
     for i, c in enumerate(REQUIRED_COLUMNS):

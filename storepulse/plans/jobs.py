@@ -198,8 +198,48 @@ def _section(df: DataFrame, order, fields: list, name: str) -> DataFrame:
     return ranked.agg(F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"]).alias(name))
 
 
+def key_versions(raw: DataFrame) -> DataFrame:
+    """One row per business key: gate statistics, raw revenue and the kept version.
+
+    A single shuffle of raw sales serves the quality gate, the clean table
+    and the raw-against-clean counts.
+    """
+    others = [c for c in raw.columns if c not in schemas.BUSINESS_KEY and c not in schemas.VERSION_ORDER]
+    return raw.groupBy(*schemas.BUSINESS_KEY).agg(
+        *quality.per_key_stats(raw), F.sum("net_sales").alias("_raw_sales"),
+        dedup.latest_version(schemas.VERSION_ORDER, others).alias("_kept"))
+
+
+def clean_from_versions(versions: DataFrame) -> DataFrame:
+    """The clean rows held by a key_versions table, in declared column order."""
+    return versions.select(*schemas.BUSINESS_KEY, "_kept.*").select(*schemas.FACT_COLUMNS)
+
+
+def counts_from_versions(versions: DataFrame) -> DataFrame:
+    """raw_count, clean_count, dupes and clean total_revenue from key versions."""
+    return versions.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_count"),
+        F.count(F.lit(1)).cast("bigint").alias("clean_count"),
+        F.sum("_kept.net_sales").cast(MONEY).alias("total_revenue")).select(
+        "raw_count", "clean_count", (F.col("raw_count") - F.col("clean_count")).alias("dupes"), "total_revenue")
+
+
+def stored_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """raw_count, clean_count, dupes and clean total_revenue from two scans.
+
+    ``clean`` is the deduplicated table already stored, so no key shuffle
+    is repeated.
+    """
+    raw_t = raw.agg(F.count(F.lit(1)).cast("bigint").alias("raw_count"))
+    clean_t = clean.agg(F.count(F.lit(1)).cast("bigint").alias("clean_count"),
+                        F.sum("net_sales").cast(MONEY).alias("total_revenue"))
+    return reports.with_scalars(raw_t, clean_t).select(
+        "raw_count", "clean_count", (F.col("raw_count") - F.col("clean_count")).alias("dupes"),
+        "total_revenue")
+
+
 def dashboard_record(raw: DataFrame, clean: DataFrame, scored: DataFrame, stores: DataFrame,
-                     products: DataFrame, generated_at: datetime) -> DataFrame:
+                     products: DataFrame, generated_at: datetime, counts: DataFrame | None = None) -> DataFrame:
     """The dashboard document as one row with 14 columns in document order.
 
     Money and deviations become doubles; null measures become 0 while null
@@ -207,7 +247,8 @@ def dashboard_record(raw: DataFrame, clean: DataFrame, scored: DataFrame, stores
     """
     money = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
     units = lambda c: F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint"))
-    totals = reconcile.summary(reconcile.totals(raw)).select(
+    counts = counts if counts is not None else stored_counts(raw, clean)
+    totals = counts.select(
         "raw_count", "clean_count", "dupes", money("total_revenue").alias("total_revenue"))
     head = anomaly.headline(scored).select(
         "spike_days", "drop_days", money("spike_impact").alias("spike_impact"),
@@ -247,9 +288,10 @@ def _stage_marker(warehouse: str, run_ts: datetime, stage: str) -> str:
     return f"{warehouse.rstrip('/')}/_runs/{run_ts:%Y%m%dT%H%M%S}/{stage}.done"
 
 
-def run_summary_row(raw: DataFrame, clean: DataFrame, scored: DataFrame) -> DataFrame:
+def run_summary_row(raw: DataFrame, clean: DataFrame, scored: DataFrame,
+                    counts: DataFrame | None = None) -> DataFrame:
     """The job's returned row: counts, revenue and headline anomaly figures."""
-    counts = reconcile.summary(reconcile.totals(raw)).select(
+    counts = (counts if counts is not None else stored_counts(raw, clean)).select(
         "raw_count", "clean_count", "dupes",
         F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"))
     head = anomaly.headline(scored).select(
@@ -263,12 +305,14 @@ def sales_refresh(spark: SparkSession, source: str, warehouse: str, run_ts: date
                   max_pct=quality.MAX_DUPLICATE_PCT, resume: bool = False) -> DataFrame:
     """The daily job end to end.
 
-    Stages: load the four input tables (audited), write and enforce the
-    quality gate, store clean and scored tables, write the dashboard
-    document. Nothing derived is written when the gate fails. With
-    ``resume``, stages completed for ``run_ts`` (recorded by a marker after
-    their outputs are fully written) are skipped; an unfinished stage is
-    redone with overwrite, so no table holds rows twice.
+    Stages: load the four input tables (audited), reduce raw sales per
+    business key once (staged; it feeds the gate, the clean table and the
+    counts), write and enforce the quality gate, store clean and scored
+    tables, write the dashboard document. Nothing derived is written when
+    the gate fails. With ``resume``, stages completed for ``run_ts``
+    (recorded by a marker after their outputs are fully written) are
+    skipped; an unfinished stage is redone with overwrite, so no table holds
+    rows twice.
     """
     def done(stage):
         return resume and io.exists(spark, _stage_marker(warehouse, run_ts, stage))
@@ -285,21 +329,28 @@ def sales_refresh(spark: SparkSession, source: str, warehouse: str, run_ts: date
     stores = io.read_table(spark, warehouse, "dim_store", schemas.DIM_STORE)
     products = io.read_table(spark, warehouse, "dim_product", schemas.DIM_PRODUCT)
 
+    versions_path = _path(warehouse, "_stage_key_versions")
+    if not done("keys"):
+        io.replace_table(key_versions(raw), versions_path)
+        mark("keys")
+    versions = spark.read.parquet(versions_path)
     if not done("gate"):
-        io.replace_table(quality.gate_report(raw, min_rows, bound, max_pct), _path(warehouse, REPORT))
+        report = quality.report_from_profile(quality.fold_key_stats(versions), min_rows, bound, max_pct)
+        io.replace_table(report, _path(warehouse, REPORT))
     quality.enforce(spark.read.parquet(_path(warehouse, REPORT)))
     mark("gate")
 
     if not done("clean"):
-        clean = store_clean(spark, raw, warehouse)
+        io.replace_table(clean_from_versions(versions), _path(warehouse, CLEAN))
         mark("clean")
     clean = spark.read.parquet(_path(warehouse, CLEAN)).select(*schemas.FACT_COLUMNS)
+    counts = counts_from_versions(versions)
     if not done("score"):
         store_scores(spark, clean, calendar, warehouse, run_ts)
         mark("score")
     scored = spark.read.parquet(_path(warehouse, SCORED))
     if not done("export"):
-        write_document(dashboard_record(raw, clean, scored, stores, products, run_ts),
+        write_document(dashboard_record(raw, clean, scored, stores, products, run_ts, counts),
                        _path(warehouse, DOCUMENT).replace(".parquet", ".json"))
         mark("export")
-    return run_summary_row(raw, clean, scored)
+    return run_summary_row(raw, clean, scored, counts)
