@@ -205,14 +205,17 @@ def key_versions(raw: DataFrame) -> DataFrame:
     and the raw-against-clean counts.
     """
     others = [c for c in raw.columns if c not in schemas.BUSINESS_KEY and c not in schemas.VERSION_ORDER]
-    return raw.groupBy(*schemas.BUSINESS_KEY).agg(
-        *quality.per_key_stats(raw), F.sum("net_sales").alias("_raw_sales"),
+    stats = quality.per_key_stats(raw)
+    per_key = raw.groupBy(*schemas.BUSINESS_KEY).agg(
+        *stats, F.sum("net_sales").alias("_raw_sales"),
         dedup.latest_version(schemas.VERSION_ORDER, others).alias("_kept"))
+    return per_key.select(*schemas.BUSINESS_KEY, "_n", "_null_units", "_null_sales", "_min_units",
+                          "_min_sales", "_raw_sales", "_kept.*")
 
 
 def clean_from_versions(versions: DataFrame) -> DataFrame:
     """The clean rows held by a key_versions table, in declared column order."""
-    return versions.select(*schemas.BUSINESS_KEY, "_kept.*").select(*schemas.FACT_COLUMNS)
+    return versions.select(*schemas.FACT_COLUMNS)
 
 
 def counts_from_versions(versions: DataFrame) -> DataFrame:
@@ -220,7 +223,7 @@ def counts_from_versions(versions: DataFrame) -> DataFrame:
     return versions.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("raw_count"),
         F.count(F.lit(1)).cast("bigint").alias("clean_count"),
-        F.sum("_kept.net_sales").cast(MONEY).alias("total_revenue")).select(
+        F.sum("net_sales").cast(MONEY).alias("total_revenue")).select(
         "raw_count", "clean_count", (F.col("raw_count") - F.col("clean_count")).alias("dupes"), "total_revenue")
 
 

@@ -75,21 +75,39 @@ def append_table(df: DataFrame, path: str) -> None:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored table or file exists at ``path``."""
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    """Write a small JSON marker file (used to record completed stages)."""
-    spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+    """Write a small JSON marker file (used to record completed stages).
+
+    Written through the Hadoop file system of ``path`` in one call, so it
+    works on any shared store and costs no Spark job.
+    """
+    fs, hpath = _fs(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(json.dumps(payload, sort_keys=True).encode("utf-8")))
+    finally:
+        stream.close()
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """Read a marker written by :func:`write_marker`, or None when absent."""
     if not exists(spark, path):
         return None
-    rows = spark.read.text(path).collect()
-    return json.loads(rows[0][0]) if rows else None
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return json.loads(reader.readLine())
+    finally:
+        stream.close()
