@@ -40,6 +40,28 @@ def safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def global_row_number(df: DataFrame, order: list, name: str) -> DataFrame:
+    """Add 1-based positions in a total ``order`` without a one-task window.
+
+    Rows are range-partitioned on the order and sorted within partitions;
+    a row's position is its index inside its partition plus the row count
+    of all earlier partitions, taken from a per-partition count table of
+    at most one row per partition (broadcast). The order must be total, so
+    that the positions are deterministic.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_in_part", F.monotonically_increasing_id()))
+    local = F.col("_in_part") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_rows").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
+            .drop("_pid", "_in_part", "_offset"))
+
+
 def store_performance(clean: DataFrame, stores: DataFrame) -> DataFrame:
     """Sales and units per store row, best-selling first."""
     per_store = clean.groupBy("store_id").agg(F.sum("net_sales").alias("_s"),
@@ -130,16 +152,16 @@ def store_month_sales(clean: DataFrame) -> DataFrame:
 def product_performance(clean: DataFrame) -> DataFrame:
     """Sales, units and selling days per product, with a gap-free rank.
 
-    Rows are first reduced to one per (product, date). The rank orders one
-    row per product, a set bounded by the product catalogue.
+    Rows are first reduced to one per (product, date), then per product;
+    the rank is assigned by a distributed global ordering.
     """
     per_day = clean.groupBy("product_id", "date").agg(F.sum("net_sales").alias("_s"),
                                                       F.sum("units_sold").alias("_u"))
     per_product = per_day.groupBy("product_id").agg(
         F.sum("_s").cast(MONEY).alias("sales"), F.sum("_u").cast("bigint").alias("units"),
         F.count("date").alias("days_sold"))
-    order = Window.orderBy(F.desc_nulls_last("sales"), F.asc_nulls_first("product_id"))
-    return per_product.withColumn("sales_rank", F.row_number().over(order).cast("bigint"))
+    order = [F.desc_nulls_last("sales"), F.asc_nulls_first("product_id")]
+    return global_row_number(per_product, order, "sales_rank")
 
 
 def top_stores_per_region(store_perf: DataFrame, k: int = 3) -> DataFrame:

@@ -50,3 +50,4 @@ def test_superseded_is_multiset_difference(spark):
     df = _fact(spark, rows)
     out = dedup.superseded_rows(df, dedup.keep_latest(df)).collect()
     assert sorted(r.net_sales for r in out) == [Decimal("5.00"), Decimal("10.00"), Decimal("10.00")]
+
