@@ -242,16 +242,28 @@ def coverage_gap(clean: DataFrame, calendar: DataFrame, stores: DataFrame,
                  products: DataFrame) -> DataFrame:
     """Clean rows and revenue that each report join leaves out.
 
-    Clean rows are reduced per key before each anti join, and the three
-    branches share one deduplication shuffle.
+    One pass: every clean row is flagged by left joins against the distinct
+    keys of the three dimensions (small sets that adaptive execution
+    broadcasts after checking their size), then one aggregate counts the
+    rows and revenue missing from each. A row may count under several
+    reasons.
     """
-    def missing(key, dim, reason):
-        per_key = clean.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum("net_sales").alias("_s"))
-        lost = per_key.join(dim.select(key).distinct(), key, "left_anti")
-        return lost.agg(F.lit(reason).alias("reason"),
-                        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-                        F.coalesce(F.sum("_s"), F.lit(Decimal("0.00"))).cast(MONEY).alias("net_sales"))
-
-    return (missing("date", calendar, "date_not_in_calendar")
-            .unionByName(missing("store_id", stores, "store_not_in_dimension"))
-            .unionByName(missing("product_id", products, "product_not_in_dimension")))
+    def flag(df, dim, key, name):
+        keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
+        return df.join(keys, key, "left")
+
+    flagged = flag(flag(flag(clean.select("date", "store_id", "product_id", "net_sales"),
+                             calendar, "date", "_in_calendar"),
+                        stores, "store_id", "_in_stores"),
+                   products, "product_id", "_in_products")
+    zero = F.lit(Decimal("0.00"))
+    parts = []
+    for reason, name in (("date_not_in_calendar", "_in_calendar"), ("store_not_in_dimension", "_in_stores"),
+                         ("product_not_in_dimension", "_in_products")):
+        lost = F.col(name).isNull()
+        parts.append((reason, F.count_if(lost).cast("bigint"),
+                      F.coalesce(F.sum(F.when(lost, F.col("net_sales"))), zero).cast(MONEY)))
+    agg = flagged.agg(*[c.alias(f"{r}_{i}") for r, rows, sales in parts for i, c in enumerate((rows, sales))])
+    return agg.select(F.inline(F.array(*[
+        F.struct(F.lit(r).alias("reason"), F.col(f"{r}_0").alias("rows"), F.col(f"{r}_1").alias("net_sales"))
+        for r, _, _ in parts])))

@@ -43,6 +43,12 @@ def _scored(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     return anomaly.anomaly_results(dedup.keep_latest(fact), cal, run_ts)
 
 
+def _staged_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Deduplicate once into a staged table for queries that read clean rows
+    several times; the read-back cuts the lineage."""
+    return _stored(spark, _clean(spark, base), "clean_stage")
+
+
 def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
     path = f"{fresh_location(spark, name)}/{name}.parquet"
     io.replace_table(df, path, partition_by)
@@ -212,9 +218,9 @@ def discount_depth(spark, base):
 
 
 def top_contributor(spark, base):
-    fact, _, store, prod = _inputs(spark, base)
-    clean = dedup.keep_latest(fact)
-    revenue = reconcile.summary(reconcile.totals(fact))
+    _, _, store, prod = _inputs(spark, base)
+    clean = _staged_clean(spark, base)
+    revenue = clean.agg(F.sum("net_sales").cast("decimal(38,2)").alias("total_revenue"))
     return reports.top_contributor(reports.category_breakdown(clean, prod),
                                    reports.region_breakdown(clean, store), revenue)
 
@@ -350,7 +356,7 @@ def clean_and_score(spark, base, run_ts=DEFAULT_RUN_TS):
 def dashboard_export(spark, base, run_ts=DEFAULT_RUN_TS):
     """The dashboard document, written as JSON and read back."""
     fact, cal, store, prod = _inputs(spark, base)
-    clean = dedup.keep_latest(fact)
+    clean = _staged_clean(spark, base)
     scored = anomaly.anomaly_results(clean, cal, run_ts)
     record = jobs.dashboard_record(fact, clean, scored, store, prod, run_ts)
     path = f"{fresh_location(spark, 'dashboard')}/dashboard.json"
@@ -429,8 +435,8 @@ INCREMENTAL_CUT = datetime(2025, 6, 1, 0, 0, 0)
 
 def spike_drivers(spark, base, run_ts=DEFAULT_RUN_TS):
     """Categories ranked by their move from baseline on each flagged day."""
-    fact, cal, _, prod = _inputs(spark, base)
-    clean = dedup.keep_latest(fact)
+    _, cal, _, prod = _inputs(spark, base)
+    clean = _staged_clean(spark, base)
     return history.spike_drivers(clean, cal, prod, anomaly.anomaly_results(clean, cal, run_ts))
 
 
