@@ -33,9 +33,32 @@ def keep_latest(df: DataFrame, key=BUSINESS_KEY, order=VERSION_ORDER) -> DataFra
             .select(*df.columns))
 
 
-def superseded_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Raw rows minus kept rows, as multisets: what deduplication discards."""
-    return raw.exceptAll(clean.select(*raw.columns))
+COPY_CHUNK = 100_000
+
+
+def superseded_rows(raw: DataFrame, clean: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Raw rows minus kept rows, as multisets: what deduplication discards.
+
+    Identical raw rows are counted per distinct row (partial aggregation);
+    the kept copy is subtracted through a null-safe join with the clean
+    rows. Each remaining count is cut into chunks of at most ``chunk`` rows
+    that are spread over tasks before being expanded, so a row repeated a
+    huge number of times is written by many tasks, not one.
+    """
+    cols = raw.columns
+    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    kept = clean.select(*[F.col(c).alias(f"_k_{c}") for c in cols]).withColumn("_kept", F.lit(1))
+    same = [copies[c].eqNullSafe(kept[f"_k_{c}"]) for c in cols]
+    surplus = (copies.join(kept, same, "left")
+               .select(*cols, (F.col("_n") - F.coalesce(F.col("_kept"), F.lit(0))).alias("_surplus"))
+               .where(F.col("_surplus") > 0))
+    pieces = F.sequence(F.lit(0), F.expr(f"CAST((_surplus - 1) DIV {chunk} AS INT)"))
+    chunks = (surplus.select(*cols, "_surplus", F.explode(pieces).alias("_piece"))
+              .withColumn("_rows", F.least(F.lit(chunk), F.col("_surplus") - F.col("_piece") * chunk)))
+    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(n, *cols, "_piece")
+    return spread.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_rows").cast("int"))).alias("_copy")) \
+        .select(*cols)
 
 
 def correction_audit(raw: DataFrame, key=BUSINESS_KEY, order=VERSION_ORDER) -> DataFrame:

@@ -51,3 +51,12 @@ def test_superseded_is_multiset_difference(spark):
     out = dedup.superseded_rows(df, dedup.keep_latest(df)).collect()
     assert sorted(r.net_sales for r in out) == [Decimal("5.00"), Decimal("10.00"), Decimal("10.00")]
 
+
+
+def test_superseded_copies_are_split_into_chunks(spark):
+    rows = [(D, 1, 1, 1, Decimal("10.00"), 1, datetime(2025, 1, 31))] * 25 + \
+           [(D, 1, 1, 1, Decimal("5.00"), None, None)] * 3 + [(None, None, None, None, None, None, None)] * 2
+    df = _fact(spark, rows)
+    out = dedup.superseded_rows(df, dedup.keep_latest(df), chunk=4).collect()
+    assert sorted((r.net_sales is None, r.net_sales or 0) for r in out) == \
+        sorted([(False, Decimal("10.00"))] * 24 + [(False, Decimal("5.00"))] * 3 + [(True, 0)])
