@@ -267,3 +267,26 @@ def coverage_gap(clean: DataFrame, calendar: DataFrame, stores: DataFrame,
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(r).alias("reason"), F.col(f"{r}_0").alias("rows"), F.col(f"{r}_1").alias("net_sales"))
         for r, _, _ in parts])))
+
+
+def store_opening_gaps(clean: DataFrame, stores: DataFrame) -> DataFrame:
+    """Stores with clean sales dated before their recorded opening day.
+
+    One row per distinct (store_id, store_open_date) of the store table
+    with a known opening day and at least one earlier sale: first sale day,
+    rows and revenue before opening. Clean rows are reduced per store and
+    day before the join.
+    """
+    per_day = (clean.where(F.col("store_id").isNotNull() & F.col("date").isNotNull())
+               .groupBy("store_id", "date")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("net_sales").alias("_s")))
+    opened = (stores.where(F.col("store_open_date").isNotNull())
+              .select("store_id", "store_open_date").distinct())
+    joined = per_day.join(opened, "store_id")
+    early = F.col("date") < F.col("store_open_date")
+    agg = joined.groupBy("store_id", "store_open_date").agg(
+        F.min("date").alias("first_sale_date"),
+        F.sum(F.when(early, F.col("_n")).otherwise(0)).cast("bigint").alias("rows_before_open"),
+        F.coalesce(F.sum(F.when(early, F.col("_s"))), F.lit(Decimal("0.00"))).cast(MONEY)
+        .alias("sales_before_open"))
+    return agg.where(F.col("rows_before_open") > 0)

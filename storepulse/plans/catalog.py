@@ -463,3 +463,9 @@ def learned_anomaly_baseline(spark, base):
 def sales_forecast(spark, base, horizon: int = 28):
     """Daily clean sales forecast, overall and per store."""
     return forecast.forecast(forecast.daily_series(_clean(spark, base)), horizon)
+
+
+def store_opening_gaps(spark, base):
+    """Stores with clean sales dated before their recorded opening day."""
+    fact, _, store, _ = _inputs(spark, base)
+    return reports.store_opening_gaps(dedup.keep_latest(fact), store)

@@ -668,3 +668,16 @@ SQL_BY_QUERY.update({
     "resume_sales_refresh": REFRESH_SUMMARY_SQL,
     "dashboard_export": DASHBOARD_DOCUMENT_SQL,
 })
+
+STORE_OPENING_GAPS_SQL = "WITH " + CLEAN_ROWS_CTE + """,
+opened AS (SELECT DISTINCT store_id, store_open_date FROM dim_store WHERE store_open_date IS NOT NULL)
+SELECT o.store_id, o.store_open_date, MIN(c.date) AS first_sale_date,
+       COUNT(*) FILTER (WHERE c.date < o.store_open_date) AS rows_before_open,
+       CAST(COALESCE(SUM(c.net_sales) FILTER (WHERE c.date < o.store_open_date), 0) AS DECIMAL(38,2))
+         AS sales_before_open
+FROM clean c JOIN opened o ON c.store_id = o.store_id
+WHERE c.date IS NOT NULL
+GROUP BY o.store_id, o.store_open_date
+HAVING COUNT(*) FILTER (WHERE c.date < o.store_open_date) > 0"""
+
+SQL_BY_QUERY["store_opening_gaps"] = STORE_OPENING_GAPS_SQL
