@@ -19,7 +19,7 @@ from storepulse.operators import anomaly, approx, dedup, forecast, quality, reco
 from storepulse.plans import history, jobs
 from storepulse.sources import feed
 from storepulse.streaming import sales_stream
-from storepulse.session import apply_defaults, fresh_location
+from storepulse.session import apply_defaults, fresh_location, size_partitions
 from storepulse.sources import tables as io
 
 # Run time stamped on scored rows when the caller gives none: the scheduled
@@ -27,14 +27,19 @@ from storepulse.sources import tables as io
 DEFAULT_RUN_TS = datetime(2025, 7, 1, 6, 0, 0)
 
 
-def _inputs(spark: SparkSession, base: str):
+def _prepare(spark: SparkSession, base: str) -> None:
     apply_defaults(spark)
+    size_partitions(spark, [io.table_path(base, name) for name in schemas.STAR_TABLES])
+
+
+def _inputs(spark: SparkSession, base: str):
+    _prepare(spark, base)
     return (io.read_fact(spark, base), io.read_dim_date(spark, base),
             io.read_dim_store(spark, base), io.read_dim_product(spark, base))
 
 
 def _clean(spark: SparkSession, base: str) -> DataFrame:
-    apply_defaults(spark)
+    _prepare(spark, base)
     return dedup.keep_latest(io.read_fact(spark, base))
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import anomaly, dedup, quality, reconcile, reports
+from storepulse.session import size_partitions
 from storepulse.sources import feed
 from storepulse.sources import tables as io
 
@@ -324,6 +325,7 @@ def sales_refresh(spark: SparkSession, source: str, warehouse: str, run_ts: date
         io.write_marker(spark, _stage_marker(warehouse, run_ts, stage), {"stage": stage,
                                                                           "run_ts": run_ts.isoformat()})
 
+    size_partitions(spark, [io.table_path(source, name) for name in schemas.STAR_TABLES])
     if not done("ingest"):
         ingest_star_schema(spark, source, warehouse, run_ts)
         mark("ingest")

@@ -62,3 +62,38 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared root for one run's outputs."""
     return f"{shared_root(spark)}/storepulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+SHUFFLE_TARGET_BYTES = 1 << 30
+SCAN_SPLIT_BYTES = 256 << 20
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total size of the files below ``paths`` (missing paths count as 0)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def size_partitions(spark: SparkSession, paths, shuffle_target: int = SHUFFLE_TARGET_BYTES,
+                    scan_split: int = SCAN_SPLIT_BYTES) -> int:
+    """Size shuffles and scan splits for the inputs of a job.
+
+    Shuffle partitions are raised to about one per ``shuffle_target`` bytes
+    of input (never lowered, so a smaller explicit setting for small data
+    stays); adaptive execution then coalesces partitions that turn out
+    small and splits skewed ones. Scan splits are ``scan_split`` bytes.
+    Returns the shuffle partition count in effect.
+    """
+    wanted = -(-input_bytes(spark, paths) // shuffle_target)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(scan_split))
+    return max(wanted, current)

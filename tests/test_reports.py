@@ -13,3 +13,14 @@ def test_global_row_number_matches_a_single_window(spark):
     got = {r.id: r.pos for r in global_row_number(df, order, "pos").collect()}
     want = {r.id: r.pos for r in df.withColumn("pos", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_partition_sizing_never_lowers_the_setting(spark, tmp_path):
+    from storepulse.session import input_bytes, size_partitions
+    path = str(tmp_path / "t")
+    spark.range(1000).write.parquet(path)
+    before = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert input_bytes(spark, [path, str(tmp_path / "missing")]) > 0
+    assert size_partitions(spark, [path]) == before
+    assert size_partitions(spark, [path], shuffle_target=1) > before
+    spark.conf.set("spark.sql.shuffle.partitions", str(before))
