@@ -160,3 +160,21 @@ def merge_source(accepted: DataFrame) -> DataFrame:
             .select(*DECLARED))
 
 
+
+
+def read_delivered_files(spark, path: str) -> DataFrame:
+    """Delivered CSV files at ``path`` (a folder or glob) as one row per line.
+
+    Returns (file_name, line_no, line, received_at) like the stored feed
+    table: the base file name, 1-based line numbers, the line without its
+    terminator and the file's modification time. Each file is read whole;
+    drop files hold at most a few hundred rows. The terminator of the last
+    line does not create an extra empty line.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+                     F.regexp_replace("value", r"\r?\n\z", "").alias("_text")))
+    return files.select("file_name", "received_at",
+                        F.posexplode(F.split("_text", r"\r?\n")).alias("_pos", "line")) \
+        .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "received_at")

@@ -86,3 +86,18 @@ def test_verdicts_quarantine_and_drift(lines):
     assert drift["a.csv"].reordered and drift["a.csv"].extra_columns == ["channel"]
     assert drift["b.csv"].missing_columns == ["transaction_count"] and not drift["b.csv"].reordered
     assert drift["c.csv"].data_lines == 2
+
+
+def test_delivered_files_round_trip(spark, tmp_path):
+    base = data_dir("sf0.001")
+    rows = duckdb.execute(f"SELECT file_name, line_no, line FROM read_parquet('{base}/sales_feed_lines.parquet') "
+                          "ORDER BY file_name, line_no").fetchall()
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    files = {}
+    for f, n, line in rows:
+        files.setdefault(f, []).append(line)
+    for f, lines in files.items():
+        (folder / f).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = feed.read_delivered_files(spark, str(folder)).select("file_name", "line_no", "line").collect()
+    assert sorted(map(tuple, got)) == sorted(rows)
