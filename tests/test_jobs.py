@@ -28,6 +28,8 @@ def test_refresh_rerun_and_resume(spark):
     assert spark.read.parquet(io.table_path(wh, jobs.AUDIT)).count() == 8
     resumed = jobs.sales_refresh(spark, base, wh, T, resume=True).collect()
     assert resumed == first
+    marker = io.read_marker(spark, jobs._stage_marker(wh, T, "export"))
+    assert marker == {"stage": "export", "run_ts": T.isoformat()}
     doc_dir = io.table_path(wh, jobs.DOCUMENT).replace(".parquet", ".json")
     part = [f for f in os.listdir(doc_dir) if f.startswith("part-")][0]
     doc = json.loads(open(os.path.join(doc_dir, part)).readline())
