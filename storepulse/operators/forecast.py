@@ -95,3 +95,61 @@ def forecast(series: DataFrame, horizon: int = 28, level_days: int = LEVEL_ROWS,
     return out.select("series", "store_id", "forecast_date",
                       F.date_format("forecast_date", "EEEE").alias("weekday"),
                       F.round(F.col("level") * factor, 2).cast("decimal(38,2)").alias("forecast_sales"))
+
+
+def backtest(series: DataFrame, horizon: int = 28, origins: int = 8, step_days: int = 7,
+             level_days: int = LEVEL_ROWS, profile_days: int = 364) -> DataFrame:
+    """Rolling-origin accuracy of :func:`forecast`, per series and horizon day.
+
+    Origins lie ``step_days`` apart, the latest ``horizon`` days before a
+    series' last day, so every forecast has actuals. Each daily row is
+    fanned out to the origins whose look-back window holds it (at most
+    ``origins`` copies), level and weekday profile are aggregated per
+    origin, and forecasts are joined to actuals (days without sales count
+    as zero). Returns errors of the forecast and of the flat recent level.
+    """
+    keys = ["series", "store_id"]
+    last = series.groupBy(*keys).agg(F.max("date").alias("_last"), F.min("date").alias("_first"))
+    ks = F.explode(F.sequence(F.lit(0), F.lit(origins - 1))).alias("k")
+    origin_rows = (last.select(*keys, "_first", "_last", ks)
+                   .withColumn("origin", F.date_sub(F.date_add(F.col("_last"), -horizon), F.col("k") * step_days))
+                   .where(F.col("origin") >= F.col("_first")))
+    look_back = max(level_days, profile_days)
+    lb = origin_rows.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "k", "origin")
+    hist_cond = ((F.col("series") == F.col("_o_series")) & F.col("store_id").eqNullSafe(F.col("_o_store_id"))
+                 & (F.col("date") <= F.col("origin")) & (F.datediff("origin", "date") < look_back))
+    hist = series.join(F.broadcast(lb), hist_cond)
+    hist = hist.withColumn("_age", F.datediff("origin", "date")).withColumn("_dow", F.dayofweek("date"))
+    sales = F.coalesce(F.col("sales").cast("double"), F.lit(0.0))
+    per_origin = hist.groupBy(*keys, "k", "origin").agg(
+        (F.sum(F.when(F.col("_age") < level_days, sales).otherwise(0.0)) / level_days).alias("level"),
+        (F.sum(F.when(F.col("_age") < profile_days, sales).otherwise(0.0)) / profile_days).alias("_mean"))
+    per_dow = hist.where(F.col("_age") < profile_days).groupBy(*keys, "k", "_dow").agg(
+        (F.sum(sales) / (profile_days / 7)).alias("_dow_mean"))
+    ahead = per_origin.select(*keys, "k", "level", "_mean",
+                              F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"),
+                              "origin")
+    ahead = ahead.withColumn("date", F.date_add("origin", F.col("horizon_day"))) \
+        .withColumn("_dow", F.dayofweek("date"))
+    prof = per_dow.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col("k").alias("_p_k"),
+                          F.col("_dow").alias("_p_dow"), "_dow_mean")
+    cond = ((F.col("series") == F.col("_p_series")) & F.col("store_id").eqNullSafe(F.col("_p_store_id"))
+            & (F.col("k") == F.col("_p_k")) & (F.col("_dow") == F.col("_p_dow")))
+    ahead = ahead.join(prof, cond, "left")
+    factor = F.coalesce(_ratio(F.col("_dow_mean"), F.col("_mean")), F.lit(1.0))
+    ahead = ahead.withColumn("forecast", F.col("level") * factor)
+    actual = series.select(*[F.col(k).alias(f"_a_{k}") for k in keys], F.col("date").alias("_a_date"),
+                           F.col("sales").cast("double").alias("actual"))
+    acond = ((F.col("series") == F.col("_a_series")) & F.col("store_id").eqNullSafe(F.col("_a_store_id"))
+             & (F.col("date") == F.col("_a_date")))
+    scored = ahead.join(actual, acond, "left").withColumn("actual", F.coalesce("actual", F.lit(0.0)))
+    err = F.abs(F.col("actual") - F.col("forecast"))
+    flat_err = F.abs(F.col("actual") - F.col("level"))
+    out = scored.groupBy(*keys, "horizon_day").agg(
+        F.count(F.lit(1)).alias("origins"),
+        F.avg(err).alias("mae"), F.avg(flat_err).alias("mae_flat"),
+        F.sum("actual").alias("_actual"), F.sum(err).alias("_err"), F.sum(flat_err).alias("_flat"))
+    return out.select(*keys, "horizon_day", "origins", F.round("mae", 2).alias("mae"),
+                      F.round("mae_flat", 2).alias("mae_flat"),
+                      F.round(_ratio(F.col("_err") * 100, F.col("_actual")), 4).alias("wape_pct"),
+                      F.round(_ratio(F.col("_flat") * 100, F.col("_actual")), 4).alias("wape_flat_pct"))

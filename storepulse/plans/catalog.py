@@ -474,3 +474,8 @@ def store_opening_gaps(spark, base):
     """Stores with clean sales dated before their recorded opening day."""
     fact, _, store, _ = _inputs(spark, base)
     return reports.store_opening_gaps(dedup.keep_latest(fact), store)
+
+
+def sales_forecast_accuracy(spark, base, horizon: int = 28, origins: int = 8):
+    """Rolling-origin error of the daily forecast, per series and horizon day."""
+    return forecast.backtest(forecast.daily_series(_clean(spark, base)), horizon, origins)

@@ -37,3 +37,16 @@ def test_learned_baseline_labels_every_scored_day(spark):
     factors = out.select("weekday", "weekday_factor").distinct().collect()
     assert len(factors) == 7
     assert abs(sum(r.weekday_factor for r in factors) / 7 - 1.0) < 1e-3
+
+
+def test_backtest_matches_a_forecast_from_the_origin(spark):
+    clean = dedup.keep_latest(io.read_fact(spark, data_dir("sf0.01")))
+    series = forecast.daily_series(clean).where(F.col("series") == "overall").cache()
+    last = series.agg(F.max("date")).first()[0]
+    origin = last - dt.timedelta(days=14)
+    bt = {r.horizon_day: r.mae for r in forecast.backtest(series, horizon=14, origins=1).collect()}
+    pred = forecast.forecast(series.where(F.col("date") <= origin), horizon=14).collect()
+    actual = {r.date: float(r.sales) for r in series.collect()}
+    for p in pred:
+        h = (p.forecast_date - origin).days
+        assert abs(bt[h] - abs(actual.get(p.forecast_date, 0.0) - float(p.forecast_sales))) <= 0.02
