@@ -76,8 +76,7 @@ def typed(scanned: DataFrame) -> DataFrame:
     bad = F.filter(F.array(*[F.when(~blank(F.col(c)) & values[c].isNull(), F.lit(c)) for c in DECLARED]),
                    lambda x: x.isNotNull())
     return scanned.select("file_name", "line_no", "line", "has_all",
-                          *[v.alias(c) for c, v in values.items()], bad.alias("bad_columns"),
-                          *[F.col(c).alias(f"_text_{c}") for c in DECLARED])
+                          *[v.alias(c) for c, v in values.items()], bad.alias("bad_columns"))
 
 
 def typed_load(lines: DataFrame) -> DataFrame:
