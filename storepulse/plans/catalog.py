@@ -479,3 +479,16 @@ def store_opening_gaps(spark, base):
 def sales_forecast_accuracy(spark, base, horizon: int = 28, origins: int = 8):
     """Rolling-origin error of the daily forecast, per series and horizon day."""
     return forecast.backtest(forecast.daily_series(_clean(spark, base)), horizon, origins)
+
+
+def flagged_day_breadth(spark, base, run_ts=DEFAULT_RUN_TS):
+    """Stores and categories moving with each flagged day."""
+    _, cal, _, prod = _inputs(spark, base)
+    clean = _staged_clean(spark, base)
+    joined = clean.join(F.broadcast(cal.select("date")), "date")
+    stores = anomaly.score_by(joined, "store_id", "store_id")
+    per_cat = (clean.groupBy("product_id", "date").agg(F.sum("net_sales").alias("net_sales"))
+               .join(F.broadcast(cal.select("date")), "date")
+               .join(prod.select("product_id", "category"), "product_id"))
+    cats = anomaly.score_by(per_cat, "category", "cat")
+    return history.flagged_day_breadth(anomaly.anomaly_results(clean, cal, run_ts), stores, cats)

@@ -681,3 +681,32 @@ GROUP BY o.store_id, o.store_open_date
 HAVING COUNT(*) FILTER (WHERE c.date < o.store_open_date) > 0"""
 
 SQL_BY_QUERY["store_opening_gaps"] = STORE_OPENING_GAPS_SQL
+
+
+def _renamed_scoring(series_cols: str, source: str, tag: str) -> str:
+    return _scored_cte(series_cols, source, base_kind="DECIMAL(38,2)", dev_kind="DECIMAL(38,4)").replace(
+        "framed AS", f"{tag}_framed AS").replace("FROM framed", f"FROM {tag}_framed").replace(
+        "scored AS", f"{tag}_scored AS")
+
+
+FLAGGED_DAY_BREADTH_SQL = SCORED_DAYS_PREFIX + """,
+st AS (SELECT c.store_id AS series, c.date, SUM(c.net_sales) AS daily_sales
+       FROM clean c JOIN dim_date d ON c.date = d.date GROUP BY ALL),""" + _renamed_scoring("series", "st", "st") + """,
+ct AS (SELECT p.category AS series, c.date, SUM(c.net_sales) AS daily_sales
+       FROM clean c JOIN dim_date d ON c.date = d.date JOIN dim_product p ON c.product_id = p.product_id
+       GROUP BY ALL),""" + _renamed_scoring("series", "ct", "ct") + """,
+sd AS (SELECT date, COUNT(*) AS n, COUNT(*) FILTER (WHERE anomaly_type = 'SPIKE') AS sp,
+              COUNT(*) FILTER (WHERE anomaly_type = 'DROP') AS dr FROM st_scored GROUP BY date),
+cd AS (SELECT date, COUNT(*) AS n, COUNT(*) FILTER (WHERE anomaly_type = 'SPIKE') AS sp,
+              COUNT(*) FILTER (WHERE anomaly_type = 'DROP') AS dr FROM ct_scored GROUP BY date)
+SELECT s.date AS sale_date, s.anomaly_type,
+       COALESCE(sd.n, 0) AS stores_scored,
+       COALESCE(CASE WHEN s.anomaly_type = 'SPIKE' THEN sd.sp ELSE sd.dr END, 0) AS stores_same,
+       COALESCE(CASE WHEN s.anomaly_type = 'SPIKE' THEN sd.dr ELSE sd.sp END, 0) AS stores_opposite,
+       COALESCE(cd.n, 0) AS categories_scored,
+       COALESCE(CASE WHEN s.anomaly_type = 'SPIKE' THEN cd.sp ELSE cd.dr END, 0) AS categories_same,
+       COALESCE(CASE WHEN s.anomaly_type = 'SPIKE' THEN cd.dr ELSE cd.sp END, 0) AS categories_opposite
+FROM scored s LEFT JOIN sd ON sd.date = s.date LEFT JOIN cd ON cd.date = s.date
+WHERE s.anomaly_type <> 'NORMAL'"""
+
+SQL_BY_QUERY["flagged_day_breadth"] = FLAGGED_DAY_BREADTH_SQL

@@ -161,3 +161,33 @@ def point_in_time(raw: DataFrame, calendar: DataFrame, run_hour: int = 6,
     return (reported.join(final, "sale_date", "full")
             .select("sale_date", "reported_sales", "reported_type", "final_sales", "final_type",
                     (~F.col("reported_type").eqNullSafe(F.col("final_type"))).alias("changed")))
+
+
+def flagged_day_breadth(scored: DataFrame, store_scores: DataFrame, category_scores: DataFrame) -> DataFrame:
+    """How widely each SPIKE or DROP day moved across stores and categories.
+
+    Per flagged day: series scored that day in each breakdown, and how many
+    carry the same label as the day or the opposite one. Series scores are
+    reduced per day first, so the join sees one row per day and breakdown.
+    """
+    opposite = F.when(F.col("anomaly_type") == anomaly.SPIKE, F.lit(anomaly.DROP)).otherwise(F.lit(anomaly.SPIKE))
+    days = scored.where(F.col("anomaly_type") != anomaly.NORMAL).select(
+        "sale_date", "anomaly_type", opposite.alias("_opposite"))
+
+    def per_day(series: DataFrame, prefix: str) -> DataFrame:
+        return series.groupBy("sale_date").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_scored"),
+            F.count_if(F.col("anomaly_type") == anomaly.SPIKE).alias(f"_{prefix}_spike"),
+            F.count_if(F.col("anomaly_type") == anomaly.DROP).alias(f"_{prefix}_drop"))
+
+    joined = (days.join(per_day(store_scores, "stores"), "sale_date", "left")
+              .join(per_day(category_scores, "categories"), "sale_date", "left"))
+
+    def counts(prefix):
+        spike, drop = F.coalesce(F.col(f"_{prefix}_spike"), F.lit(0)), F.coalesce(F.col(f"_{prefix}_drop"), F.lit(0))
+        same = F.when(F.col("anomaly_type") == anomaly.SPIKE, spike).otherwise(drop)
+        other = F.when(F.col("anomaly_type") == anomaly.SPIKE, drop).otherwise(spike)
+        return [F.coalesce(F.col(f"{prefix}_scored"), F.lit(0)).cast("bigint").alias(f"{prefix}_scored"),
+                same.cast("bigint").alias(f"{prefix}_same"), other.cast("bigint").alias(f"{prefix}_opposite")]
+
+    return joined.select("sale_date", "anomaly_type", *counts("stores"), *counts("categories"))
