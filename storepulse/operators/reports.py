@@ -290,3 +290,23 @@ def store_opening_gaps(clean: DataFrame, stores: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(early, F.col("_s"))), F.lit(Decimal("0.00"))).cast(MONEY)
         .alias("sales_before_open"))
     return agg.where(F.col("rows_before_open") > 0)
+
+
+def store_discount_depth(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store and month: realised revenue against list price times units.
+
+    Same rules as the category discount depth (rows with units, sales and a
+    price; repeated product rows multiply), grouped by store and month.
+    Clean rows are reduced per (store, product, month) before the join.
+    """
+    priced = clean.where(F.col("units_sold").isNotNull() & F.col("net_sales").isNotNull())
+    per_cell = priced.groupBy("store_id", "product_id", month_of().alias("month")).agg(
+        F.sum("units_sold").alias("_u"), F.sum("net_sales").alias("_s"))
+    listed = products.where(F.col("price").isNotNull()).select("product_id", "price")
+    agg = per_cell.join(listed, "product_id").groupBy("store_id", "month").agg(
+        F.sum("_u").cast("bigint").alias("units"),
+        F.sum(F.col("_u") * F.col("price")).cast(MONEY).alias("list_value"),
+        F.sum("_s").cast(MONEY).alias("net_sales"))
+    ratio = F.col("net_sales").cast("double") / F.col("list_value").cast("double")
+    return agg.select("store_id", "month", "units", "list_value", "net_sales",
+                      F.when(F.col("list_value") != 0, (F.lit(1.0) - ratio) * 100).alias("discount_pct"))

@@ -492,3 +492,9 @@ def flagged_day_breadth(spark, base, run_ts=DEFAULT_RUN_TS):
                .join(prod.select("product_id", "category"), "product_id"))
     cats = anomaly.score_by(per_cat, "category", "cat")
     return history.flagged_day_breadth(anomaly.anomaly_results(clean, cal, run_ts), stores, cats)
+
+
+def store_discount_depth(spark, base):
+    """Discount depth per store and month."""
+    fact, _, _, prod = _inputs(spark, base)
+    return reports.store_discount_depth(dedup.keep_latest(fact), prod)

@@ -710,3 +710,17 @@ FROM scored s LEFT JOIN sd ON sd.date = s.date LEFT JOIN cd ON cd.date = s.date
 WHERE s.anomaly_type <> 'NORMAL'"""
 
 SQL_BY_QUERY["flagged_day_breadth"] = FLAGGED_DAY_BREADTH_SQL
+
+STORE_DISCOUNT_DEPTH_SQL = "WITH " + CLEAN_ROWS_CTE + """,
+g AS (SELECT c.store_id, strftime(c.date, '%Y-%m') AS month, SUM(c.units_sold) AS units,
+             SUM(c.units_sold * p.price) AS list_value, SUM(c.net_sales) AS net_sales
+      FROM clean c JOIN dim_product p ON c.product_id = p.product_id
+      WHERE p.price IS NOT NULL AND c.units_sold IS NOT NULL AND c.net_sales IS NOT NULL
+      GROUP BY 1, 2)
+SELECT store_id, month, CAST(units AS BIGINT) AS units, CAST(list_value AS DECIMAL(38,2)) AS list_value,
+       CAST(net_sales AS DECIMAL(38,2)) AS net_sales,
+       CASE WHEN list_value <> 0 THEN (1 - CAST(net_sales AS DOUBLE) / CAST(list_value AS DOUBLE)) * 100 END
+         AS discount_pct
+FROM g"""
+
+SQL_BY_QUERY["store_discount_depth"] = STORE_DISCOUNT_DEPTH_SQL
