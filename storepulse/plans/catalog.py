@@ -498,3 +498,9 @@ def store_discount_depth(spark, base):
     """Discount depth per store and month."""
     fact, _, _, prod = _inputs(spark, base)
     return reports.store_discount_depth(dedup.keep_latest(fact), prod)
+
+
+def late_load_impact(spark, base, run_hour: int = 6):
+    """Per month: days relabelled or left unreported by late loads, and revisions."""
+    fact, cal, _, _ = _inputs(spark, base)
+    return history.late_load_impact(history.point_in_time(fact, cal, run_hour))

@@ -724,3 +724,17 @@ SELECT store_id, month, CAST(units AS BIGINT) AS units, CAST(list_value AS DECIM
 FROM g"""
 
 SQL_BY_QUERY["store_discount_depth"] = STORE_DISCOUNT_DEPTH_SQL
+
+LATE_LOAD_IMPACT_SQL = "WITH replay AS (" + POINT_IN_TIME_SQL + """)
+SELECT strftime(sale_date, '%Y-%m') AS month, COUNT(*) AS days,
+       COUNT(*) FILTER (WHERE changed) AS relabelled,
+       COUNT(*) FILTER (WHERE reported_type IS NULL) AS unreported,
+       CAST(COALESCE(SUM(final_sales - reported_sales)
+            FILTER (WHERE final_sales IS NOT NULL AND reported_sales IS NOT NULL), 0) AS DECIMAL(38,2))
+         AS revised_sales,
+       CAST(COALESCE(SUM(abs(final_sales - reported_sales))
+            FILTER (WHERE final_sales IS NOT NULL AND reported_sales IS NOT NULL), 0) AS DECIMAL(38,2))
+         AS abs_revised_sales
+FROM replay WHERE final_type IS NOT NULL GROUP BY 1"""
+
+SQL_BY_QUERY["late_load_impact"] = LATE_LOAD_IMPACT_SQL

@@ -191,3 +191,24 @@ def flagged_day_breadth(scored: DataFrame, store_scores: DataFrame, category_sco
                 same.cast("bigint").alias(f"{prefix}_same"), other.cast("bigint").alias(f"{prefix}_opposite")]
 
     return joined.select("sale_date", "anomaly_type", *counts("stores"), *counts("categories"))
+
+
+def late_load_impact(replay: DataFrame) -> DataFrame:
+    """Per month of sale days: how much later loads revised what runs reported.
+
+    ``replay`` is the output of :func:`point_in_time`. days: days with a
+    final score; relabelled: days whose label changed; unreported: days the
+    daily run had no row for; revised_sales: final minus reported totals
+    over days with both; abs_revised_sales: the same in absolute value.
+    """
+    both = F.col("reported_sales").isNotNull() & F.col("final_sales").isNotNull()
+    delta = F.col("final_sales") - F.col("reported_sales")
+    zero = F.lit(Decimal("0.00"))
+    return (replay.where(F.col("final_type").isNotNull())
+            .groupBy(F.date_format("sale_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.count_if(F.col("changed")).cast("bigint").alias("relabelled"),
+                 F.count_if(F.col("reported_type").isNull()).cast("bigint").alias("unreported"),
+                 F.coalesce(F.sum(F.when(both, delta)), zero).cast("decimal(38,2)").alias("revised_sales"),
+                 F.coalesce(F.sum(F.when(both, F.abs(delta))), zero).cast("decimal(38,2)")
+                 .alias("abs_revised_sales")))
