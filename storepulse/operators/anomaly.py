@@ -189,3 +189,22 @@ def calendar_frame_scores(clean: DataFrame, calendar: DataFrame, days: int = 7,
     return framed.select(F.col("date").alias("sale_date"), "weekday",
                          F.col("daily_sales").cast("decimal(15,2)").alias("daily_sales"),
                          *[c.alias(k) for k, c in cols.items()])
+
+
+def streaks(series_scores: DataFrame, series_col: str) -> DataFrame:
+    """Runs of consecutive scored rows with the same SPIKE or DROP label.
+
+    Rows are consecutive within a series' own scored days (rows, not
+    calendar days). Islands are found by the difference of two row numbers
+    (within the series, and within the series and label); windows are per
+    series, bounded by its days.
+    """
+    by_series = Window.partitionBy(series_col).orderBy("sale_date")
+    by_label = Window.partitionBy(series_col, "anomaly_type").orderBy("sale_date")
+    marked = series_scores.withColumn("_island", F.row_number().over(by_series) - F.row_number().over(by_label))
+    flagged_rows = marked.where(F.col("anomaly_type") != NORMAL)
+    return (flagged_rows.groupBy(series_col, "anomaly_type", "_island")
+            .agg(F.min("sale_date").alias("start_date"), F.max("sale_date").alias("end_date"),
+                 F.count(F.lit(1)).alias("days"),
+                 F.sum(F.col("daily_sales") - F.col("rolling_7day")).cast("decimal(38,2)").alias("gap_sales"))
+            .drop("_island"))

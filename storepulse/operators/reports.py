@@ -310,3 +310,27 @@ def store_discount_depth(clean: DataFrame, products: DataFrame) -> DataFrame:
     ratio = F.col("net_sales").cast("double") / F.col("list_value").cast("double")
     return agg.select("store_id", "month", "units", "list_value", "net_sales",
                       F.when(F.col("list_value") != 0, (F.lit(1.0) - ratio) * 100).alias("discount_pct"))
+
+
+def region_share_shift(clean: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each region's share of monthly revenue and its change from the month before.
+
+    Revenue per (region, month) comes from clean rows joined to the store
+    table (reduced per store and month first); the share divides by the
+    month's total over regions. prev_share_pct is the share in the previous
+    calendar month (null if the region had no row then).
+    """
+    per_store = clean.where(F.col("date").isNotNull()).groupBy("store_id", month_of().alias("month")) \
+        .agg(F.sum("net_sales").alias("_s"))
+    grouped = (per_store.join(stores.select("store_id", "region"), "store_id")
+               .groupBy("region", "month").agg(F.sum("_s").cast(MONEY).alias("sales")))
+    total = F.sum("sales").over(Window.partitionBy("month"))
+    shares = grouped.withColumn("share_pct", safe_ratio(F.col("sales") * 100, total))
+    prev = shares.select(
+        F.col("region").alias("_p_region"),
+        F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM").alias("_p_month"),
+        F.col("share_pct").alias("prev_share_pct"))
+    cond = F.col("region").eqNullSafe(F.col("_p_region")) & (F.col("month") == F.col("_p_month"))
+    return (shares.join(prev, cond, "left")
+            .select("region", "month", "sales", "share_pct", "prev_share_pct",
+                    (F.col("share_pct") - F.col("prev_share_pct")).alias("share_change_pts")))

@@ -504,3 +504,16 @@ def late_load_impact(spark, base, run_hour: int = 6):
     """Per month: days relabelled or left unreported by late loads, and revisions."""
     fact, cal, _, _ = _inputs(spark, base)
     return history.late_load_impact(history.point_in_time(fact, cal, run_hour))
+
+
+def store_anomaly_streaks(spark, base):
+    """Runs of consecutive flagged days in each store's own series."""
+    fact, cal, _, _ = _inputs(spark, base)
+    joined = dedup.keep_latest(fact).join(F.broadcast(cal.select("date")), "date")
+    return anomaly.streaks(anomaly.score_by(joined, "store_id", "store_id"), "store_id")
+
+
+def region_share_shift(spark, base):
+    """Monthly revenue share per region and its change from the month before."""
+    fact, _, store, _ = _inputs(spark, base)
+    return reports.region_share_shift(dedup.keep_latest(fact), store)

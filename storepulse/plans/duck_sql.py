@@ -738,3 +738,27 @@ SELECT strftime(sale_date, '%Y-%m') AS month, COUNT(*) AS days,
 FROM replay WHERE final_type IS NOT NULL GROUP BY 1"""
 
 SQL_BY_QUERY["late_load_impact"] = LATE_LOAD_IMPACT_SQL
+
+STORE_STREAKS_SQL = "WITH s AS (" + STORE_SERIES_SQL + """),
+m AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY store_id ORDER BY sale_date)
+               - ROW_NUMBER() OVER (PARTITION BY store_id, anomaly_type ORDER BY sale_date) AS island
+      FROM s)
+SELECT store_id, anomaly_type, MIN(sale_date) AS start_date, MAX(sale_date) AS end_date, COUNT(*) AS days,
+       CAST(SUM(daily_sales - rolling_7day) AS DECIMAL(38,2)) AS gap_sales
+FROM m WHERE anomaly_type <> 'NORMAL' GROUP BY store_id, anomaly_type, island"""
+
+SQL_BY_QUERY["store_anomaly_streaks"] = STORE_STREAKS_SQL
+
+REGION_SHARE_SHIFT_SQL = "WITH " + CLEAN_ROWS_CTE + """,
+g AS (SELECT s.region, strftime(c.date, '%Y-%m') AS month, SUM(c.net_sales) AS sales
+      FROM clean c JOIN dim_store s ON c.store_id = s.store_id WHERE c.date IS NOT NULL GROUP BY ALL),
+sh AS (SELECT *, CASE WHEN SUM(sales) OVER (PARTITION BY month) <> 0
+                      THEN CAST(sales AS DOUBLE) * 100 / CAST(SUM(sales) OVER (PARTITION BY month) AS DOUBLE)
+                 END AS share_pct
+       FROM g)
+SELECT a.region, a.month, CAST(a.sales AS DECIMAL(38,2)) AS sales, a.share_pct, b.share_pct AS prev_share_pct,
+       a.share_pct - b.share_pct AS share_change_pts
+FROM sh a LEFT JOIN sh b ON a.region IS NOT DISTINCT FROM b.region
+ AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+SQL_BY_QUERY["region_share_shift"] = REGION_SHARE_SHIFT_SQL
