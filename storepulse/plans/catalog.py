@@ -517,3 +517,9 @@ def region_share_shift(spark, base):
     """Monthly revenue share per region and its change from the month before."""
     fact, _, store, _ = _inputs(spark, base)
     return reports.region_share_shift(dedup.keep_latest(fact), store)
+
+
+def feed_returns(spark, base):
+    """Returns found in delivered lines, per store and month."""
+    apply_defaults(spark)
+    return feed.returns(feed.typed_load(io.read_feed_lines(spark, base)))

@@ -762,3 +762,18 @@ FROM sh a LEFT JOIN sh b ON a.region IS NOT DISTINCT FROM b.region
  AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
 
 SQL_BY_QUERY["region_share_shift"] = REGION_SHARE_SHIFT_SQL
+
+FEED_RETURNS_SQL = "WITH " + TYPED_LINES_CTE + """,
+r AS (SELECT *, (units_sold < 0 OR net_sales < 0) AS is_return FROM typed
+      WHERE date IS NOT NULL AND store_id IS NOT NULL),
+g AS (SELECT store_id, strftime(date, '%Y-%m') AS month,
+             COUNT(*) FILTER (WHERE is_return) AS return_lines,
+             CAST(COALESCE(SUM(abs(units_sold)) FILTER (WHERE is_return), 0) AS BIGINT) AS returned_units,
+             CAST(COALESCE(SUM(abs(net_sales)) FILTER (WHERE is_return), 0) AS DECIMAL(38,2)) AS returned_sales,
+             CAST(COALESCE(SUM(net_sales) FILTER (WHERE is_return IS NOT TRUE), 0) AS DECIMAL(38,2)) AS gross_sales
+      FROM r GROUP BY 1, 2)
+SELECT *, CASE WHEN gross_sales <> 0 THEN CAST(returned_sales AS DOUBLE) * 100 / CAST(gross_sales AS DOUBLE) END
+            AS return_share_pct
+FROM g"""
+
+SQL_BY_QUERY["feed_returns"] = FEED_RETURNS_SQL

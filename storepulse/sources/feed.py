@@ -177,3 +177,25 @@ def read_delivered_files(spark, path: str) -> DataFrame:
     return files.select("file_name", "received_at",
                         F.posexplode(F.split("_text", r"\r?\n")).alias("_pos", "line")) \
         .select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line", "received_at")
+
+
+def returns(typed_rows: DataFrame) -> DataFrame:
+    """Returns in delivered lines (negative units or sales) per store and month.
+
+    Over typed lines of every file with a readable date and store: return
+    lines and their units and sales (as positive amounts), gross sales of
+    the other lines, and the returned share of gross sales.
+    """
+    rows = typed_rows.where(F.col("date").isNotNull() & F.col("store_id").isNotNull())
+    is_return = F.coalesce(F.col("units_sold") < 0, F.lit(False)) | F.coalesce(F.col("net_sales") < 0, F.lit(False))
+    agg = rows.groupBy("store_id", F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count_if(is_return).cast("bigint").alias("return_lines"),
+        F.coalesce(F.sum(F.when(is_return, F.abs("units_sold"))), F.lit(0)).cast("bigint").alias("returned_units"),
+        F.coalesce(F.sum(F.when(is_return, F.abs("net_sales"))), F.lit(0)).cast("decimal(38,2)")
+        .alias("returned_sales"),
+        F.coalesce(F.sum(F.when(~is_return, F.col("net_sales"))), F.lit(0)).cast("decimal(38,2)")
+        .alias("gross_sales"))
+    share = F.when(F.col("gross_sales") != 0,
+                   F.col("returned_sales").cast("double") * 100 / F.col("gross_sales").cast("double"))
+    return agg.select("store_id", "month", "return_lines", "returned_units", "returned_sales", "gross_sales",
+                      share.alias("return_share_pct"))
