@@ -59,7 +59,7 @@ def key_profile(raw: DataFrame, key=BUSINESS_KEY) -> DataFrame:
 
 def duplicate_pct(rows: Column, distinct_keys: Column) -> Column:
     """Surplus rows on the key as a percentage of all rows; null for none."""
-    return F.when(rows > 0, ((rows - distinct_keys) * 100 / rows).cast("double"))
+    return F.when(rows > 0, ((rows - distinct_keys) * 100).cast("double") / rows.cast("double"))
 
 
 def gate_report(raw: DataFrame, min_rows: int = MIN_ROWS, bound=LOWER_BOUND,

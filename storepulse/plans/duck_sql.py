@@ -215,7 +215,7 @@ g AS (SELECT p.category AS cat, strftime(c.date, '%Y-%m') AS month, SUM(c.net_sa
       FROM clean c JOIN dim_product p ON c.product_id = p.product_id GROUP BY ALL)
 SELECT cat, month, CAST(sales AS DECIMAL(38,2)) AS sales,
        CASE WHEN SUM(sales) OVER (PARTITION BY month) <> 0
-            THEN CAST(sales AS DOUBLE) * 100 / CAST(SUM(sales) OVER (PARTITION BY month) AS DOUBLE) END
+            THEN CAST(sales * 100 AS DOUBLE) / CAST(SUM(sales) OVER (PARTITION BY month) AS DOUBLE) END
          AS share_pct
 FROM g"""
 
@@ -277,7 +277,7 @@ reg AS (SELECT s.region AS member, SUM(c.net_sales) AS sales
         ORDER BY sales DESC NULLS LAST, member NULLS FIRST LIMIT 1),
 u AS (SELECT 'category' AS dimension, * FROM cat UNION ALL SELECT 'region', * FROM reg)
 SELECT dimension, member, CAST(sales AS DECIMAL(38,2)) AS sales,
-       CASE WHEN rev.r <> 0 THEN CAST(sales AS DOUBLE) * 100 / CAST(rev.r AS DOUBLE) END AS share_pct
+       CASE WHEN rev.r <> 0 THEN CAST(sales * 100 AS DOUBLE) / CAST(rev.r AS DOUBLE) END AS share_pct
 FROM u, rev"""
 
 LATE_ARRIVALS_SQL = """
@@ -327,8 +327,9 @@ WITH t AS (SELECT COUNT(*) AS rows,
                     AS distinct_keys
            FROM fact_daily_sales)
 SELECT rows, distinct_keys, rows - distinct_keys AS surplus_rows,
-       CASE WHEN rows > 0 THEN (rows - distinct_keys) * 100.0 / rows END AS duplicate_pct,
-       COALESCE(CASE WHEN rows > 0 THEN (rows - distinct_keys) * 100.0 / rows END <= 5, false) AS passed
+       CASE WHEN rows > 0 THEN CAST((rows - distinct_keys) * 100 AS DOUBLE) / CAST(rows AS DOUBLE) END AS duplicate_pct,
+       COALESCE(CASE WHEN rows > 0 THEN CAST((rows - distinct_keys) * 100 AS DOUBLE) / CAST(rows AS DOUBLE) END <= 5, false)
+         AS passed
 FROM t"""
 
 ORPHANS_SQL = """
@@ -374,8 +375,8 @@ UNION ALL SELECT 6, 'not_null', 'net_sales', n5, 0.0, n5 = 0 FROM t
 UNION ALL SELECT 7, 'min_value', 'units_sold', mu, 0.0, COALESCE(mu >= 0, false) FROM t
 UNION ALL SELECT 8, 'min_value', 'net_sales', ms, 0.0, COALESCE(ms >= 0, false) FROM t
 UNION ALL SELECT 9, 'max_duplicate_rate', 'date,store_id,product_id',
-       CASE WHEN rows > 0 THEN (rows - k) * 100.0 / rows END, 5.0,
-       COALESCE(CASE WHEN rows > 0 THEN (rows - k) * 100.0 / rows END <= 5, false) FROM t"""
+       CASE WHEN rows > 0 THEN CAST((rows - k) * 100 AS DOUBLE) / CAST(rows AS DOUBLE) END, 5.0,
+       COALESCE(CASE WHEN rows > 0 THEN CAST((rows - k) * 100 AS DOUBLE) / CAST(rows AS DOUBLE) END <= 5, false) FROM t"""
 
 # Query name -> DuckDB SQL stating its result.
 SQL_BY_QUERY = {
@@ -753,7 +754,7 @@ REGION_SHARE_SHIFT_SQL = "WITH " + CLEAN_ROWS_CTE + """,
 g AS (SELECT s.region, strftime(c.date, '%Y-%m') AS month, SUM(c.net_sales) AS sales
       FROM clean c JOIN dim_store s ON c.store_id = s.store_id WHERE c.date IS NOT NULL GROUP BY ALL),
 sh AS (SELECT *, CASE WHEN SUM(sales) OVER (PARTITION BY month) <> 0
-                      THEN CAST(sales AS DOUBLE) * 100 / CAST(SUM(sales) OVER (PARTITION BY month) AS DOUBLE)
+                      THEN CAST(sales * 100 AS DOUBLE) / CAST(SUM(sales) OVER (PARTITION BY month) AS DOUBLE)
                  END AS share_pct
        FROM g)
 SELECT a.region, a.month, CAST(a.sales AS DECIMAL(38,2)) AS sales, a.share_pct, b.share_pct AS prev_share_pct,

@@ -25,11 +25,14 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+EXACT_DOUBLES = os.environ.get("COMPARE_EXACT_DOUBLES") == "1"
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else (v if EXACT_DOUBLES else round(v, 6))
     if isinstance(v, Decimal):
         return Decimal(v).normalize()
     if isinstance(v, dict):

@@ -23,6 +23,7 @@ FACT_ROWS = [
 
 
 def _source(spark, folder):
+    # Stores, products and sales are made up for the test.
     cal = [(date(2025, 1, 30), 2025, 1, 30, "Thursday"), (date(2025, 1, 31), 2025, 1, 31, "Friday"),
            (date(2025, 2, 1), 2025, 2, 1, "Saturday")]
     stores = [(1, "One", "North", "A", None), (2, "Two", "South", "B", None)]
