@@ -15,7 +15,7 @@ from storepulse.functions.exact import WHOLE, div_half_away, scaled, unscale
 from storepulse.operators import anomaly, dedup, reports
 from storepulse.plans import jobs
 from storepulse.sources import tables as io
-from storepulse.streaming.sales_stream import upsert_latest
+from storepulse.streaming.sales_stream import on_dates, upsert_latest
 
 FRAME = 7
 
@@ -72,8 +72,7 @@ def incremental_refresh(spark: SparkSession, raw: DataFrame, calendar: DataFrame
     dates = upsert_latest(spark, io.table_path(warehouse, jobs.CLEAN), raw.where(~loaded))
     stored = spark.read.parquet(scores_path).select(*[c for c, _ in schemas.ANOMALY])
     clean = spark.read.parquet(io.table_path(warehouse, jobs.CLEAN))
-    fresh = anomaly.daily_totals(clean.join(dates.where(F.col("date").isNotNull()), "date", "left_semi"),
-                                 calendar)
+    fresh = anomaly.daily_totals(clean.where(on_dates([d for d in dates if d is not None])), calendar)
     kept = (stored.select(F.col("sale_date").alias("date"), "weekday", "daily_sales")
             .join(fresh.select("date"), "date", "left_anti"))
     series = kept.unionByName(fresh.select("date", "weekday",

@@ -56,20 +56,34 @@ def run_until_drained(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def upsert_latest(spark: SparkSession, clean_path: str, rows: DataFrame) -> DataFrame:
+def touched_dates(rows: DataFrame) -> list:
+    """Distinct sale dates of ``rows`` (None for a null date).
+
+    The list is bounded by the calendar, not by the rows, and lets later
+    reads prune the date partitions they do not need.
+    """
+    return [r[0] for r in rows.select("date").distinct().collect()]
+
+
+def on_dates(dates: list) -> F.Column:
+    """A partition-pruning filter for the given dates (None matches null)."""
+    known = [d for d in dates if d is not None]
+    cond = F.col("date").isin(known) if known else F.lit(False)
+    return cond | F.col("date").isNull() if None in dates else cond
+
+
+def upsert_latest(spark: SparkSession, clean_path: str, rows: DataFrame) -> list:
     """Merge raw rows into the clean table; returns the touched dates.
 
-    Only partitions of dates present in ``rows`` are read and rewritten,
-    null dates included. The merged rows are staged before the overwrite.
+    Only partitions of dates present in ``rows`` are read (pruned by an
+    ``isin`` filter on the partition column) and rewritten, null dates
+    included. The merged rows are staged before the overwrite.
     """
     rows = rows.select(*schemas.FACT_COLUMNS)
-    dates_path = clean_path.rstrip("/") + "_touched"
-    io.replace_table(rows.select("date").distinct(), dates_path)
-    dates = spark.read.parquet(dates_path)
+    dates = touched_dates(rows)
     if io.exists(spark, clean_path):
         target = spark.read.parquet(clean_path).select(*schemas.FACT_COLUMNS)
-        touched = target.join(dates, target["date"].eqNullSafe(dates["date"]), "left_semi")
-        rows = touched.unionByName(rows)
+        rows = target.where(on_dates(dates)).unionByName(rows)
     stage = clean_path.rstrip("/") + "_stage"
     io.replace_table(dedup.keep_latest(rows), stage)
     staged = spark.read.parquet(stage).select(*schemas.FACT_COLUMNS)
@@ -80,7 +94,7 @@ def upsert_latest(spark: SparkSession, clean_path: str, rows: DataFrame) -> Data
     return dates
 
 
-def refresh_totals(spark: SparkSession, warehouse: str, calendar: DataFrame, dates: DataFrame,
+def refresh_totals(spark: SparkSession, warehouse: str, calendar: DataFrame, dates: list,
                    batch_id: int) -> DataFrame:
     """Recompute totals of the touched calendar days from the clean table.
 
@@ -89,7 +103,7 @@ def refresh_totals(spark: SparkSession, warehouse: str, calendar: DataFrame, dat
     current totals.
     """
     clean = spark.read.parquet(io.table_path(warehouse, jobs.CLEAN))
-    touched = clean.join(dates.where(F.col("date").isNotNull()), "date", "left_semi")
+    touched = clean.where(on_dates([d for d in dates if d is not None]))
     fresh = anomaly.daily_totals(touched, calendar)
     io.append_table(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                     io.table_path(warehouse, TOTALS_UPDATES))
