@@ -329,7 +329,8 @@ def load_audit(spark, base, load_ts=DEFAULT_RUN_TS):
     apply_defaults(spark)
     warehouse = fresh_location(spark, "load_audit")
     jobs.load_sales_files(spark, io.read_feed_lines(spark, base), warehouse, load_ts)
-    return spark.read.parquet(io.table_path(warehouse, jobs.FEED_AUDIT))
+    return io.read_table(spark, warehouse, jobs.FEED_AUDIT,
+                         (("file_name", "string"),) + schemas.LOAD_LOG[1:])
 
 
 def merge_feed_into_fact(spark, base, load_ts=DEFAULT_RUN_TS):

@@ -78,27 +78,35 @@ def ingest_star_schema(spark: SparkSession, source: str, warehouse: str, load_ts
     return _audit_frame(spark, done)
 
 
-def load_sales_files(spark: SparkSession, lines: DataFrame, warehouse: str, load_ts: datetime) -> DataFrame:
+def load_sales_files(spark: SparkSession, lines: DataFrame, warehouse: str, load_ts: datetime,
+                     load_id: str | None = None) -> DataFrame:
     """Load delivered files into raw sales, rejecting bad files whole.
 
-    Files already loaded successfully under the same name are skipped. Typed
-    lines are staged once in the warehouse and both the per-file verdicts and
-    the accepted rows are read from that stage. Accepted rows are appended to
-    ``fact_daily_sales`` and one audit row per file to ``data_load_log``.
+    Files loaded successfully by an earlier load are skipped, so a file
+    name is never loaded twice. Typed lines are staged once and both the
+    per-file verdicts and the accepted rows are read from that stage.
+    Accepted rows go to ``fact_daily_sales`` and one audit row per file to
+    ``feed_load_log``; both tables are partitioned by ``load_id`` and each
+    load overwrites only its own partition, so replaying a load after a
+    crash (same ``load_id``) leaves every table as one successful run would.
     Returns the accepted rows with file_name and line_no.
     """
+    load_id = load_id or f"{load_ts:%Y%m%dT%H%M%S}"
     audit_path = _path(warehouse, FEED_AUDIT)
     if io.exists(spark, audit_path):
-        loaded = (spark.read.parquet(audit_path).where(F.col("load_status") == "SUCCESS")
+        loaded = (spark.read.parquet(audit_path)
+                  .where((F.col("load_status") == "SUCCESS") & (F.col("load_id") != load_id))
                   .select("file_name").distinct())
         lines = lines.join(loaded, "file_name", "left_anti")
-    stage = _path(warehouse, f"_stage_feed_{load_ts:%Y%m%d%H%M%S}")
+    stage = _path(warehouse, f"_stage_feed_{load_id}")
     io.replace_table(feed.typed(feed.scan(lines)), stage)
     typed_rows = spark.read.parquet(stage)
     verdicts = feed.file_verdicts(lines, typed_rows)
     accepted = feed.accepted_rows(typed_rows, verdicts)
-    io.append_table(accepted.select(*schemas.FACT_COLUMNS), _path(warehouse, "fact_daily_sales"))
-    io.append_table(feed.audit_rows(verdicts, load_ts), audit_path)
+    tag = F.lit(load_id).alias("load_id")
+    io.replace_partitions(accepted.select(*schemas.FACT_COLUMNS, tag), _path(warehouse, "fact_daily_sales"),
+                          ["load_id"])
+    io.replace_partitions(feed.audit_rows(verdicts, load_ts).select("*", tag), audit_path, ["load_id"])
     return accepted
 
 

@@ -182,15 +182,17 @@ def stream_feed_ingest(spark: SparkSession, source: str, warehouse: str, load_ts
                        max_files: int | None = None) -> DataFrame:
     """Load delivered files continuously, as the batch file load does.
 
-    Each micro-batch holds whole files; files already loaded successfully
-    are skipped by the loader, so a replayed batch loads nothing twice.
+    Each micro-batch holds whole files and is loaded under its own load id:
+    files loaded by earlier batches are skipped, and a replayed batch
+    overwrites only its own partitions, so nothing is lost or loaded twice.
     Returns the raw sales rows loaded, with file_name and line_no.
     """
     loaded_path = io.table_path(warehouse, "feed_rows")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        accepted = jobs.load_sales_files(batch.sparkSession, batch, warehouse, load_ts)
-        io.append_table(accepted, loaded_path)
+        load_id = f"{load_ts:%Y%m%dT%H%M%S}-{batch_id}"
+        accepted = jobs.load_sales_files(batch.sparkSession, batch, warehouse, load_ts, load_id)
+        io.replace_partitions(accepted.withColumn("load_id", F.lit(load_id)), loaded_path, ["load_id"])
 
     run_until_drained(stream_source(spark, source, schemas.FEED_LINES, max_files), apply,
                       f"{warehouse}/_checkpoints/feed")

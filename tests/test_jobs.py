@@ -65,7 +65,14 @@ def test_missing_column_is_audited(spark, tmp_path):
 def test_file_load_never_loads_a_name_twice(spark):
     base, wh = data_dir("sf0.01"), _warehouse()
     lines = spark.read.parquet(io.table_path(base, "sales_feed_lines"))
+    raw = lambda: spark.read.parquet(io.table_path(wh, "fact_daily_sales")).count()
     first = jobs.load_sales_files(spark, lines, wh, T).count()
-    second = jobs.load_sales_files(spark, lines, wh, T).count()
-    assert first > 0 and second == 0
-    assert spark.read.parquet(io.table_path(wh, "fact_daily_sales")).count() == first
+    assert first > 0 and raw() == first
+    # Replaying the same load (as after a crash) rewrites only its own partitions.
+    assert jobs.load_sales_files(spark, lines, wh, T).count() == first
+    assert raw() == first
+    later = datetime(2025, 7, 2, 6, 0)
+    assert jobs.load_sales_files(spark, lines, wh, later).count() == 0
+    assert raw() == first
+    audit = spark.read.parquet(io.table_path(wh, jobs.FEED_AUDIT))
+    assert audit.where("load_id = '20250701T060000'").count() == lines.select("file_name").distinct().count()

@@ -43,3 +43,22 @@ def test_dedup_and_labels_survive_a_restart(spark):
     assert diff(stored_clean.collect(), clean.collect()) == ""
     changes = spark.read.parquet(io.table_path(wh, sales_stream.LABEL_CHANGES))
     assert changes.select("batch_id").distinct().count() >= 2
+
+
+def test_feed_stream_loads_every_file_once_across_a_restart(spark):
+    from storepulse.plans import jobs
+    base = data_dir("sf0.001")
+    lines = io.read_feed_lines(spark, base)
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in"
+    wh, batch_wh = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    half = len(names) // 2
+    for part in (names[:half], names[half:]):
+        lines.where(F.col("file_name").isin(part)).coalesce(1).write.mode("append").parquet(src)
+        streamed = sales_stream.stream_feed_ingest(spark, src, wh, T, max_files=1)
+    expected = jobs.load_sales_files(spark, lines, batch_wh, T)
+    assert diff(streamed.collect(), expected.collect()) == ""
+    raw = spark.read.parquet(io.table_path(wh, "fact_daily_sales"))
+    assert raw.count() == expected.count()
+    audit = spark.read.parquet(io.table_path(wh, jobs.FEED_AUDIT))
+    assert audit.count() == len(names) and audit.select("file_name").distinct().count() == len(names)
