@@ -98,15 +98,16 @@ def refresh_totals(spark: SparkSession, warehouse: str, calendar: DataFrame, dat
                    batch_id: int) -> DataFrame:
     """Recompute totals of the touched calendar days from the clean table.
 
-    The changed rows are appended to the updates log with the batch id, and
-    the small per-day totals table is rewritten with them. Returns the
+    The changed rows are written to the updates log under the batch id (a
+    replayed batch rewrites its own partition), and the small per-day
+    totals table is rewritten with them. Returns the
     current totals.
     """
     clean = spark.read.parquet(io.table_path(warehouse, jobs.CLEAN))
     touched = clean.where(on_dates([d for d in dates if d is not None]))
     fresh = anomaly.daily_totals(touched, calendar)
-    io.append_table(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                    io.table_path(warehouse, TOTALS_UPDATES))
+    io.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                          io.table_path(warehouse, TOTALS_UPDATES), ["batch_id"])
     path = io.table_path(warehouse, TOTALS)
     if io.exists(spark, path):
         kept = spark.read.parquet(path).join(fresh.select("date"), "date", "left_anti")
@@ -164,8 +165,8 @@ def relabel_days(spark: SparkSession, warehouse: str, totals: DataFrame, batch_i
             ~F.col("anomaly_type").eqNullSafe(F.col("_before"))).drop("_before")
     else:
         changed = scored
-    io.append_table(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                    io.table_path(warehouse, LABEL_CHANGES))
+    io.replace_partitions(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                          io.table_path(warehouse, LABEL_CHANGES), ["batch_id"])
     stage = path + "_stage"
     io.replace_table(scored, stage)
     io.replace_table(spark.read.parquet(stage), path)
