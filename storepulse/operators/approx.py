@@ -78,3 +78,27 @@ def top_items(rows: DataFrame, item: str, weight: str, k: int = 100, counters: i
     return (merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("rank").cast("int"), F.col("item").alias(item),
                     F.round("estimate").cast("bigint").alias("approx_units")))
+
+
+def load_delay_profile(raw: DataFrame, run_hour: int = 6, accuracy: int = 10000) -> DataFrame:
+    """Per store: how long after the end of the sale day its rows load.
+
+    delay_hours = hours from the end of the sale day (midnight) to the
+    load time, over raw rows with a date and a load time. Exact: rows,
+    share loaded after the daily run (``run_hour`` on the next day) and
+    the largest delay; approximate: p50, p90 and p99 (rank error at most
+    rows / accuracy; values are actual delays).
+    """
+    timed = raw.where(F.col("date").isNotNull() & F.col("load_timestamp").isNotNull())
+    day_end = F.to_timestamp_ntz(F.date_add("date", 1).cast("string"))
+    delay = ((F.unix_micros(F.col("load_timestamp").cast("timestamp_ltz"))
+              - F.unix_micros(day_end.cast("timestamp_ltz"))) / 3.6e9).alias("delay_hours")
+    rows = timed.select("store_id", delay)
+    q = F.percentile_approx("delay_hours", [0.5, 0.9, 0.99], accuracy)
+    agg = rows.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("delay_hours") > run_hour).cast("double")).alias("_after"),
+        F.max("delay_hours").alias("max_delay_hours"), q.alias("_q"))
+    return agg.select("store_id", "rows", (F.col("_after") * 100).alias("after_run_pct"),
+                      F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"),
+                      F.col("_q")[2].alias("p99_hours"), "max_delay_hours")

@@ -524,3 +524,9 @@ def feed_returns(spark, base):
     """Returns found in delivered lines, per store and month."""
     apply_defaults(spark)
     return feed.returns(feed.typed_load(io.read_feed_lines(spark, base)))
+
+
+def load_delay_profile(spark, base, run_hour: int = 6):
+    """Per store: delay between the end of the sale day and the load time."""
+    apply_defaults(spark)
+    return approx.load_delay_profile(io.read_fact(spark, base), run_hour)

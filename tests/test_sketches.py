@@ -50,3 +50,22 @@ def test_top_products_bounds(spark):
     for p, u in exact.items():
         if u > kth + 0.04 * n:
             assert p in got
+
+
+def test_load_delay_profile_against_exact_delays(spark):
+    import datetime as dt
+    fact = io.read_fact(spark, data_dir("odd"))
+    delays = {}
+    timed = fact.where(F.col("date").isNotNull() & F.col("load_timestamp").isNotNull())
+    for r in timed.select("store_id", "date", "load_timestamp").collect():
+        end = dt.datetime.combine(r.date + dt.timedelta(days=1), dt.time())
+        delays.setdefault(r.store_id, []).append((r.load_timestamp - end).total_seconds() / 3600)
+    for r in approx.load_delay_profile(fact).collect():
+        v = sorted(delays[r.store_id])
+        assert r.rows == len(v)
+        assert abs(r.max_delay_hours - v[-1]) < 1e-6
+        assert abs(r.after_run_pct - 100 * sum(x > 6 for x in v) / len(v)) < 1e-9
+        for q, got in ((0.5, r.p50_hours), (0.9, r.p90_hours), (0.99, r.p99_hours)):
+            target = math.ceil(q * len(v))
+            ranks = [i + 1 for i, x in enumerate(v) if abs(x - got) < 1e-6]
+            assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * len(v))
