@@ -778,3 +778,22 @@ SELECT *, CASE WHEN gross_sales <> 0 THEN CAST(returned_sales AS DOUBLE) * 100 /
 FROM g"""
 
 SQL_BY_QUERY["feed_returns"] = FEED_RETURNS_SQL
+
+FILE_LOAD_AUDIT_SQL = "WITH " + FILE_VERDICT_CTE + f""",
+miss AS (SELECT f.file_name,
+                list_filter({_DECLARED_LIST}, lambda x: NOT list_contains(COALESCE(h.header, []), x)) AS missing
+         FROM (SELECT DISTINCT file_name FROM sales_feed_lines) f LEFT JOIN hdr h ON f.file_name = h.file_name),
+firstbad AS (SELECT file_name, arg_min(bad_columns[1], line_no) AS col, MIN(line_no) AS line_no
+             FROM typed WHERE len(bad_columns) > 0 GROUP BY file_name),
+cnt AS (SELECT file_name, COUNT(*) AS n FROM typed GROUP BY file_name),
+v AS (SELECT m.file_name, COALESCE(c.n, 0) AS data_lines,
+             CASE WHEN len(m.missing) > 0 THEN 'missing column ' || array_to_string(m.missing, ', ')
+                  WHEN b.line_no IS NOT NULL
+                  THEN 'unreadable value in line ' || CAST(b.line_no AS VARCHAR) || ' column ' || b.col END AS cause
+      FROM miss m LEFT JOIN cnt c ON m.file_name = c.file_name LEFT JOIN firstbad b ON m.file_name = b.file_name)
+SELECT file_name, {RUN_TS} AS load_timestamp,
+       CAST(CASE WHEN cause IS NULL THEN data_lines ELSE 0 END AS BIGINT) AS row_count,
+       CASE WHEN cause IS NULL THEN 'SUCCESS' ELSE substring('FAILED: ' || cause, 1, 200) END AS load_status
+FROM v"""
+
+SQL_BY_QUERY["load_audit"] = FILE_LOAD_AUDIT_SQL
