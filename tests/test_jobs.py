@@ -76,3 +76,20 @@ def test_file_load_never_loads_a_name_twice(spark):
     assert raw() == first
     audit = spark.read.parquet(io.table_path(wh, jobs.FEED_AUDIT))
     assert audit.where("load_id = '20250701T060000'").count() == lines.select("file_name").distinct().count()
+
+
+def test_resume_after_a_stop_mid_run(spark):
+    from datetime import date
+    from decimal import Decimal
+    from storepulse import schemas
+    base, wh, fresh_wh = data_dir("sf0.001"), _warehouse(), _warehouse()
+    jobs.ingest_star_schema(spark, base, wh, T)
+    io.write_marker(spark, jobs._stage_marker(wh, T, "ingest"), {"stage": "ingest", "run_ts": T.isoformat()})
+    # A half-written clean table left by the stopped attempt (made up for the test).
+    spark.createDataFrame([(date(2025, 1, 1), 1, 1, 1, Decimal("1.00"), 1, T)], schemas.ddl(schemas.FACT)) \
+        .write.parquet(io.table_path(wh, jobs.CLEAN))
+    resumed = jobs.sales_refresh(spark, base, wh, T, resume=True).collect()
+    assert resumed == jobs.sales_refresh(spark, base, fresh_wh, T).collect()
+    clean = lambda w: sorted(map(tuple, spark.read.parquet(io.table_path(w, jobs.CLEAN)).collect()))
+    assert clean(wh) == clean(fresh_wh)
+    assert spark.read.parquet(io.table_path(wh, jobs.AUDIT)).count() == 4
