@@ -93,26 +93,32 @@ def daily_totals(spark, base):
 
 
 def anomaly_impact(spark, base):
+    """Per SPIKE or DROP label: flagged days and signed sales above or below baseline."""
     return anomaly.impact(_scored(spark, base))
 
 
 def anomaly_headline(spark, base):
+    """Spike days, drop days and their impacts in one row (0 when a label never occurs)."""
     return anomaly.headline(_scored(spark, base))
 
 
 def flagged_days(spark, base):
+    """Days labelled SPIKE or DROP, in date order, with totals, baselines and deviations."""
     return anomaly.flagged(_scored(spark, base))
 
 
 def timeline(spark, base):
+    """Every scored day in date order, named as in the dashboard timeline."""
     return anomaly.timeline(_scored(spark, base))
 
 
 def weekday_profile(spark, base):
+    """Scored, spike and drop days per weekday, with the mean deviation."""
     return anomaly.weekday_profile(_scored(spark, base))
 
 
 def calendar_frame_anomalies(spark, base):
+    """Days scored against the last seven calendar days, missing sales counting as zero."""
     fact, cal, _, _ = _inputs(spark, base)
     return anomaly.calendar_frame_scores(dedup.keep_latest(fact), cal)
 
@@ -154,75 +160,91 @@ def region_anomalies(spark, base):
 # ---- reconciliation -------------------------------------------------------
 
 def reconcile_totals(spark, base):
+    """Row counts and revenue of raw and clean sales, side by side."""
     return reconcile.reconcile_rows(reconcile.totals(io.read_fact(spark, base)))
 
 
 def revenue_inflation(spark, base):
+    """How much repeated and superseded rows inflate revenue, as a percentage of clean revenue."""
     return reconcile.inflation(reconcile.totals(io.read_fact(spark, base)))
 
 
 def run_summary(spark, base):
+    """Raw rows, clean rows, removed duplicates and clean revenue in one row."""
     return reconcile.summary(reconcile.totals(io.read_fact(spark, base)))
 
 
 # ---- reports --------------------------------------------------------------
 
 def store_performance(spark, base):
+    """Clean sales and units per store row, best-selling first."""
     fact, _, store, _ = _inputs(spark, base)
     return reports.store_performance(dedup.keep_latest(fact), store)
 
 
 def category_breakdown(spark, base):
+    """Clean sales and units per product category, largest first."""
     fact, _, _, prod = _inputs(spark, base)
     return reports.category_breakdown(dedup.keep_latest(fact), prod)
 
 
 def region_breakdown(spark, base):
+    """Clean sales per store region, largest first."""
     fact, _, store, _ = _inputs(spark, base)
     return reports.region_breakdown(dedup.keep_latest(fact), store)
 
 
 def monthly_trend(spark, base):
+    """Clean sales per month over all clean rows, in month order."""
     return reports.monthly_trend(_clean(spark, base))
 
 
 def monthly_growth(spark, base):
+    """Month-over-month change of clean revenue."""
     return reports.monthly_growth(reports.monthly_trend(_clean(spark, base)))
 
 
 def category_month_trend(spark, base):
+    """Clean sales per category and month, with the category's share of the month."""
     fact, _, _, prod = _inputs(spark, base)
     return reports.category_month_trend(dedup.keep_latest(fact), prod)
 
 
 def sales_cube(spark, base):
+    """Clean sales and units for every subset of region, category and month."""
     fact, _, store, prod = _inputs(spark, base)
     return reports.sales_cube(dedup.keep_latest(fact), store, prod)
 
 
 def store_month_sales(spark, base):
+    """Rows, sales, units and transactions per store and month, unknown stores included."""
     return reports.store_month_sales(_clean(spark, base))
 
 
 def product_performance(spark, base):
+    """Sales, units and selling days per product, ranked by sales."""
     return reports.product_performance(_clean(spark, base))
 
 
 def top_stores_per_region(spark, base, k: int = 3):
+    """The k best-selling stores of every region."""
     fact, _, store, _ = _inputs(spark, base)
     return reports.top_stores_per_region(reports.store_performance(dedup.keep_latest(fact), store), k)
 
 
 def basket_size_by_store(spark, base):
+    """Average revenue and units per transaction for each store."""
     return reports.basket_size_by_store(_clean(spark, base))
 
 
 def discount_depth(spark, base):
+    """Per category: realised revenue against list price times units."""
     fact, _, _, prod = _inputs(spark, base)
     return reports.discount_depth(dedup.keep_latest(fact), prod)
 
 
 def top_contributor(spark, base):
+    """The best-selling category and region, each with its share of clean revenue."""
     _, _, store, prod = _inputs(spark, base)
     clean = _staged_clean(spark, base)
     revenue = clean.agg(F.sum("net_sales").cast("decimal(38,2)").alias("total_revenue"))
@@ -231,15 +253,18 @@ def top_contributor(spark, base):
 
 
 def late_arrivals(spark, base):
+    """Per sale day: rows, null load times and rows loaded after the next day."""
     return reports.late_arrivals(io.read_fact(spark, base))
 
 
 def calendar_gap_days(spark, base):
+    """Calendar days without any raw sales row."""
     fact, cal, _, _ = _inputs(spark, base)
     return reports.calendar_gap_days(cal, fact)
 
 
 def report_coverage_gap(spark, base):
+    """Clean rows and revenue that the calendar, store and product joins leave out."""
     fact, cal, store, prod = _inputs(spark, base)
     return reports.coverage_gap(dedup.keep_latest(fact), cal, store, prod)
 
@@ -247,37 +272,45 @@ def report_coverage_gap(spark, base):
 # ---- quality --------------------------------------------------------------
 
 def dq_row_count(spark, base, min_rows: int = quality.MIN_ROWS):
+    """Whether raw sales hold at least ``min_rows`` rows."""
     return quality.row_count_check(io.read_fact(spark, base), min_rows)
 
 
 def dq_not_null(spark, base):
+    """Null count of each required raw sales column."""
     return quality.not_null_check(io.read_fact(spark, base))
 
 
 def dq_lower_bound(spark, base, bound=quality.LOWER_BOUND):
+    """Minimum units and sales against an inclusive lower bound."""
     return quality.lower_bound_check(io.read_fact(spark, base), bound)
 
 
 def dq_duplicate_rate(spark, base, max_pct=quality.MAX_DUPLICATE_PCT):
+    """Surplus rows on the business key as a percentage of all rows, against a limit."""
     return quality.duplicate_rate_check(io.read_fact(spark, base), max_pct)
 
 
 def dq_strict_bound(spark, base):
+    """The documented strictly-positive rule for units and sales, with offending rows."""
     return quality.strict_bound_check(io.read_fact(spark, base))
 
 
 def dq_orphans(spark, base):
+    """Raw rows whose store or product is missing from its dimension."""
     fact, _, store, prod = _inputs(spark, base)
     return quality.orphans(fact, store, prod)
 
 
 def dimension_quality(spark, base):
+    """Rows, null, distinct, repeated and conflicting keys of each dimension."""
     _, cal, store, prod = _inputs(spark, base)
     return quality.dimension_quality({"dim_date": (cal, "date"), "dim_store": (store, "store_id"),
                                       "dim_product": (prod, "product_id")})
 
 
 def approx_duplicate_rate(spark, base):
+    """Duplicate rate from a one-pass distinct-key estimate."""
     return quality.approx_duplicate_rate(io.read_fact(spark, base))
 
 
