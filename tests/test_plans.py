@@ -32,3 +32,24 @@ def test_scoring_stays_in_the_jvm(spark):
     scored = anomaly.anomaly_results(clean, io.read_dim_date(spark, base), "2025-07-01 06:00:00")
     plan = _plan(scored)
     assert "EvalPython" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_daily_job_shuffles_raw_sales_once_for_gate_and_dedup(spark):
+    from storepulse.operators import quality
+    from storepulse.plans import jobs
+    raw = io.read_fact(spark, data_dir("sf0.001"))
+    plan = _plan(jobs.key_versions(raw))
+    assert plan.count("Exchange hashpartitioning(date") == 1
+    versions = jobs.key_versions(raw)
+    report = quality.report_from_profile(quality.fold_key_stats(versions))
+    assert _plan(report).count("Exchange hashpartitioning(date") == 1
+
+
+def test_coverage_gap_deduplicates_once(spark):
+    base = data_dir("sf0.001")
+    clean = dedup.keep_latest(io.read_fact(spark, base))
+    gap = reports.coverage_gap(clean, io.read_dim_date(spark, base), io.read_dim_store(spark, base),
+                               io.read_dim_product(spark, base))
+    import re
+    dedup_exchanges = re.findall(r"hashpartitioning\(date#\d+, store_id#\d+L, product_id#\d+L", _plan(gap))
+    assert len(dedup_exchanges) == 1
