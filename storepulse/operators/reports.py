@@ -334,3 +334,30 @@ def region_share_shift(clean: DataFrame, stores: DataFrame) -> DataFrame:
     return (shares.join(prev, cond, "left")
             .select("region", "month", "sales", "share_pct", "prev_share_pct",
                     (F.col("share_pct") - F.col("prev_share_pct")).alias("share_change_pts")))
+
+
+def category_mix_shift(clean: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's share of revenue within its region and month, and its change.
+
+    Clean rows are reduced per (store, product, month), joined to both
+    dimensions (repeated rows multiply) and grouped by region, category
+    and month; the share divides by the region's total that month and
+    prev_share_pct is the share in the previous calendar month.
+    """
+    per_cell = (clean.where(F.col("date").isNotNull())
+                .groupBy("store_id", "product_id", month_of().alias("month"))
+                .agg(F.sum("net_sales").alias("_s")))
+    grouped = (per_cell.join(stores.select("store_id", "region"), "store_id")
+               .join(products.select("product_id", "category"), "product_id")
+               .groupBy("region", "category", "month").agg(F.sum("_s").cast(MONEY).alias("sales")))
+    total = F.sum("sales").over(Window.partitionBy("region", "month"))
+    shares = grouped.withColumn("share_pct", safe_ratio(F.col("sales") * 100, total))
+    prev = shares.select(
+        F.col("region").alias("_p_region"), F.col("category").alias("_p_category"),
+        F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM").alias("_p_month"),
+        F.col("share_pct").alias("prev_share_pct"))
+    cond = (F.col("region").eqNullSafe(F.col("_p_region")) & F.col("category").eqNullSafe(F.col("_p_category"))
+            & (F.col("month") == F.col("_p_month")))
+    return (shares.join(prev, cond, "left")
+            .select("region", "category", "month", "sales", "share_pct", "prev_share_pct",
+                    (F.col("share_pct") - F.col("prev_share_pct")).alias("share_change_pts")))

@@ -563,3 +563,9 @@ def load_delay_profile(spark, base, run_hour: int = 6):
     """Per store: delay between the end of the sale day and the load time."""
     apply_defaults(spark)
     return approx.load_delay_profile(io.read_fact(spark, base), run_hour)
+
+
+def category_mix_shift(spark, base):
+    """Category share of revenue within each region and month, and its change."""
+    fact, _, store, prod = _inputs(spark, base)
+    return reports.category_mix_shift(dedup.keep_latest(fact), store, prod)

@@ -797,3 +797,18 @@ SELECT file_name, {RUN_TS} AS load_timestamp,
 FROM v"""
 
 SQL_BY_QUERY["load_audit"] = FILE_LOAD_AUDIT_SQL
+
+CATEGORY_MIX_SHIFT_SQL = "WITH " + CLEAN_ROWS_CTE + """,
+g AS (SELECT s.region, p.category, strftime(c.date, '%Y-%m') AS month, SUM(c.net_sales) AS sales
+      FROM clean c JOIN dim_store s ON c.store_id = s.store_id JOIN dim_product p ON c.product_id = p.product_id
+      WHERE c.date IS NOT NULL GROUP BY ALL),
+sh AS (SELECT *, CASE WHEN SUM(sales) OVER (PARTITION BY region, month) <> 0
+                      THEN CAST(sales * 100 AS DOUBLE) / CAST(SUM(sales) OVER (PARTITION BY region, month) AS DOUBLE)
+                 END AS share_pct
+       FROM g)
+SELECT a.region, a.category, a.month, CAST(a.sales AS DECIMAL(38,2)) AS sales, a.share_pct,
+       b.share_pct AS prev_share_pct, a.share_pct - b.share_pct AS share_change_pts
+FROM sh a LEFT JOIN sh b ON a.region IS NOT DISTINCT FROM b.region AND a.category IS NOT DISTINCT FROM b.category
+ AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
+
+SQL_BY_QUERY["category_mix_shift"] = CATEGORY_MIX_SHIFT_SQL
