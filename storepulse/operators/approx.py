@@ -68,12 +68,17 @@ def top_items(rows: DataFrame, item: str, weight: str, k: int = 100, counters: i
 
     Partition summaries are merged by summing counts per item; each
     estimate undercounts by at most the sum of amounts taken, which is at
-    most total weight / (counters + 1). Weights must be non-negative.
+    most the total non-negative weight / (counters + 1). Negative weights
+    (returns, rare) are summed exactly per item and added to the estimates.
     """
     pairs = rows.select(F.col(item).cast("bigint").alias("item"),
                         F.coalesce(F.col(weight), F.lit(0)).cast("double").alias("weight"))
-    summaries = pairs.mapInPandas(_misra_gries(counters), "item bigint, count double, taken double")
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("estimate"))
+    positive = pairs.where(F.col("weight") >= 0)
+    summaries = positive.mapInPandas(_misra_gries(counters), "item bigint, count double, taken double")
+    negative = (pairs.where((F.col("weight") < 0) & F.col("item").isNotNull())
+                .groupBy("item").agg(F.sum("weight").alias("count")))
+    merged = (summaries.select("item", "count").unionByName(negative)
+              .groupBy("item").agg(F.sum("count").alias("estimate")))
     order = Window.orderBy(F.desc("estimate"), F.asc("item"))
     return (merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("rank").cast("int"), F.col("item").alias(item),

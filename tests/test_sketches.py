@@ -69,3 +69,13 @@ def test_load_delay_profile_against_exact_delays(spark):
             target = math.ceil(q * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if abs(x - got) < 1e-6]
             assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * len(v))
+
+
+def test_top_products_with_negative_units(spark):
+    # Made-up rows for the test: item 3 has returns that cut its total.
+    rows = [(1, 10)] * 30 + [(2, 10)] * 20 + [(3, 10)] * 25 + [(3, -10)] * 10 + [(4, 1)] * 5
+    df = spark.createDataFrame(rows, "product_id bigint, units_sold bigint").repartition(3)
+    top = approx.top_items(df, "product_id", "units_sold", 3, counters=3).collect()
+    assert [r.product_id for r in top][:2] == [1, 2]
+    est = {r.product_id: r.approx_units for r in top}
+    assert est.get(3, 150) <= 150
