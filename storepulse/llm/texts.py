@@ -13,13 +13,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from storepulse.session import fresh_location
 
 SAMPLE_GRAIN = 1_000_000
+#: Texts vary in length a thousandfold, so batches for Python are bounded by bytes too.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+                  "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def text_function(schema: str, rows_of: Callable[[list], list[tuple]]) -> Callable[..., Column]:
     """A column function that maps batches of texts to one struct per text.
 
     ``rows_of`` gets the values of a batch and returns one tuple of the
-    fields in ``schema`` for each. Nulls arrive as None.
+    fields in ``schema`` for each. Nulls arrive as None. The function counts as
+    non-deterministic, which keeps Spark from running it again for every filter
+    on its result.
     """
     def apply(column: Column) -> Column:
         arrow = to_arrow_type(T._parse_datatype_string(schema))
@@ -31,7 +36,9 @@ def text_function(schema: str, rows_of: Callable[[list], list[tuple]]) -> Callab
             return pa.StructArray.from_arrays(arrays, [field.name for field in arrow])
 
         run.__annotations__ = {"values": pa.Array, "return": pa.Array}
-        return F.arrow_udf(run, schema)(column)
+        for key, value in BATCH_SETTINGS.items():
+            SparkSession.active().conf.set(key, value)
+        return F.arrow_udf(run, schema).asNondeterministic()(column)
 
     return apply
 
