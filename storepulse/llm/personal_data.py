@@ -45,8 +45,10 @@ DIGIT_WORDS = {
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
 _DOT = r"(?:\x20*[(\[{<]\x20*(?:dot|punkt|point|punto|\.)\x20*[)\]}>]\x20*|\x20+dot\x20+)"
 _AT = r"\x20*[(\[{<]\x20*(?:at|@|arroba)\x20*[)\]}>]\x20*"
-#: A bare " at " stands for the sign only before a domain with a disguised dot.
-_BARE_AT = rf"\x20+at\x20+(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*{_DOT})"
+#: A bare " at " stands for the sign only before a domain with a disguised dot and
+#: one of these usual endings; in prose it is just a word.
+_ENDINGS = "(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es)"
+_BARE_AT = rf"\x20+at\x20+(?=[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*{_DOT}{_ENDINGS}\b)"
 #: What makes a text worth rewriting; plain texts stop here.
 DISGUISED = re.compile(
     rf"{_AT}|\x20dot\x20|[(\[{{<]\x20*(?:dot|punkt|point|punto|\.)\x20*[)\]}}>]"

@@ -85,9 +85,13 @@ class Splitter:
 
 
 def train_splitter(hosts: DataFrame) -> Splitter:
-    """Learn from the parts of the distinct hosts; a part counts once for each host."""
+    """Learn from the parts of the distinct hosts; a part counts once for each host.
+
+    Parts that hold a longer topic word are no words of their own but are split.
+    """
+    topics = "|".join(w for w in TOPIC_WORDS if len(w) > 3)
     parts = (hosts.select(F.explode(F.regexp_extract_all("host", F.lit("([a-z]+)"), 1)).alias("word"))
-             .where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
+             .where(F.length("word").between(2, LONGEST_WORD) & ~F.col("word").rlike(topics)).groupBy("word").count()
              .orderBy(F.desc("count"), "word").limit(VOCABULARY).collect())
     counts = {r["word"]: r["count"] for r in parts}
     listed = 1 + max(counts.values(), default=0)
