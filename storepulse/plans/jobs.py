@@ -20,6 +20,7 @@ repeats the stage it was in.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import anomaly, dedup, quality, reconcile, reports
-from storepulse.session import size_partitions
+from storepulse.session import fresh_location, size_partitions
 from storepulse.sources import feed
 from storepulse.sources import tables as io
 
@@ -54,20 +55,32 @@ def _failure_status(error: Exception) -> str:
 
 # ---- loading --------------------------------------------------------------
 
+def _new_load_id(kind: str, load_ts: datetime) -> str:
+    """An id no other load has, even one with the same load time."""
+    return f"{kind}-{load_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def ingest_star_schema(spark: SparkSession, source: str, warehouse: str, load_ts: datetime) -> DataFrame:
     """Replace calendar, stores, products and raw sales, in that order.
 
     Each table is conformed to its declared schema (a missing column fails
     the load), written with overwrite, and counted while it is written. One
     audit row per table is appended; on failure a FAILED row names the table,
-    later tables stay untouched and the error is raised again.
+    later tables stay untouched and the error is raised again. Raw sales are
+    stored as one load of the table that :func:`load_sales_files` adds to, so
+    a refresh replaces delivered rows too; their files can then load again.
     """
     done = []
     for name, columns in schemas.STAR_TABLES.items():
         try:
             df = io.read_table(spark, source, name, columns)
             seen = Observation(f"rows_{name}")
-            io.replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), _path(warehouse, name))
+            counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+            if name == "fact_daily_sales":
+                io.replace_table(counted.withColumn("load_id", F.lit(_new_load_id("refresh", load_ts))),
+                                 _path(warehouse, name), ["load_id"])
+            else:
+                io.replace_table(counted, _path(warehouse, name))
             done.append((name, load_ts, int(seen.get["rows"]), "SUCCESS"))
         except Exception as error:
             failed = _audit_frame(spark, [(name, load_ts, 0, _failure_status(error))])
@@ -82,21 +95,22 @@ def load_sales_files(spark: SparkSession, lines: DataFrame, warehouse: str, load
                      load_id: str | None = None) -> DataFrame:
     """Load delivered files into raw sales, rejecting bad files whole.
 
-    Files loaded successfully by an earlier load are skipped, so a file
-    name is never loaded twice. Typed lines are staged once and both the
+    Files whose rows an earlier load left in raw sales are skipped, so a file
+    name is never loaded twice. Every load gets an id of its own. Typed lines are staged once and both the
     per-file verdicts and the accepted rows are read from that stage.
     Accepted rows go to ``fact_daily_sales`` and one audit row per file to
     ``feed_load_log``; both tables are partitioned by ``load_id`` and each
     load overwrites only its own partition, so replaying a load after a
-    crash (same ``load_id``) leaves every table as one successful run would.
+    crash (pass its ``load_id``) leaves every table as one successful run would.
     Returns the accepted rows with file_name and line_no.
     """
-    load_id = load_id or f"{load_ts:%Y%m%dT%H%M%S}"
-    audit_path = _path(warehouse, FEED_AUDIT)
-    if io.exists(spark, audit_path):
+    load_id = load_id or _new_load_id("files", load_ts)
+    audit_path, raw_path = _path(warehouse, FEED_AUDIT), _path(warehouse, "fact_daily_sales")
+    if io.exists(spark, audit_path) and io.exists(spark, raw_path):
+        present = spark.read.parquet(raw_path).select("load_id").distinct()
         loaded = (spark.read.parquet(audit_path)
                   .where((F.col("load_status") == "SUCCESS") & (F.col("load_id") != load_id))
-                  .select("file_name").distinct())
+                  .join(present, "load_id", "left_semi").select("file_name").distinct())
         lines = lines.join(loaded, "file_name", "left_anti")
     stage = _path(warehouse, f"_stage_feed_{load_id}")
     io.replace_table(feed.typed(feed.scan(lines)), stage)
@@ -104,8 +118,7 @@ def load_sales_files(spark: SparkSession, lines: DataFrame, warehouse: str, load
     verdicts = feed.file_verdicts(lines, typed_rows)
     accepted = feed.accepted_rows(typed_rows, verdicts)
     tag = F.lit(load_id).alias("load_id")
-    io.replace_partitions(accepted.select(*schemas.FACT_COLUMNS, tag), _path(warehouse, "fact_daily_sales"),
-                          ["load_id"])
+    io.replace_partitions(accepted.select(*schemas.FACT_COLUMNS, tag), raw_path, ["load_id"])
     io.replace_partitions(feed.audit_rows(verdicts, load_ts).select("*", tag), audit_path, ["load_id"])
     return accepted
 
@@ -324,14 +337,27 @@ def sales_refresh(spark: SparkSession, source: str, warehouse: str, run_ts: date
     the gate fails. With ``resume``, stages completed for ``run_ts``
     (recorded by a marker after their outputs are fully written) are
     skipped; an unfinished stage is redone with overwrite, so no table holds
-    rows twice.
+    rows twice. A run without ``resume`` starts a new attempt, and markers of
+    earlier attempts no longer count. The reduced rows are staged outside the
+    warehouse.
     """
+    attempt_path = _stage_marker(warehouse, run_ts, "attempt")
+    if resume:
+        attempt = (io.read_marker(spark, attempt_path) or {}).get("attempt")
+    else:
+        attempt = uuid.uuid4().hex
+        io.write_marker(spark, attempt_path, {"attempt": attempt})
+
+    def marker(stage):
+        found = io.read_marker(spark, _stage_marker(warehouse, run_ts, stage)) if resume else None
+        return found if found and found.get("attempt") == attempt else None
+
     def done(stage):
-        return resume and io.exists(spark, _stage_marker(warehouse, run_ts, stage))
+        return marker(stage) is not None
 
-    def mark(stage):
-        io.write_marker(spark, _stage_marker(warehouse, run_ts, stage), {"stage": stage,
-                                                                          "run_ts": run_ts.isoformat()})
+    def mark(stage, **more):
+        io.write_marker(spark, _stage_marker(warehouse, run_ts, stage),
+                        {"stage": stage, "run_ts": run_ts.isoformat(), "attempt": attempt, **more})
 
     size_partitions(spark, [io.table_path(source, name) for name in schemas.STAR_TABLES])
     if not done("ingest"):
@@ -342,10 +368,11 @@ def sales_refresh(spark: SparkSession, source: str, warehouse: str, run_ts: date
     stores = io.read_table(spark, warehouse, "dim_store", schemas.DIM_STORE)
     products = io.read_table(spark, warehouse, "dim_product", schemas.DIM_PRODUCT)
 
-    versions_path = _path(warehouse, "_stage_key_versions")
-    if not done("keys"):
+    versions_path = (marker("keys") or {}).get("path")
+    if versions_path is None or not io.exists(spark, versions_path):
+        versions_path = fresh_location(spark, "key_versions")
         io.replace_table(key_versions(raw), versions_path)
-        mark("keys")
+        mark("keys", path=versions_path)
     versions = spark.read.parquet(versions_path)
     if not done("gate"):
         report = quality.report_from_profile(quality.fold_key_stats(versions), min_rows, bound, max_pct)

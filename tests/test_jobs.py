@@ -29,7 +29,7 @@ def test_refresh_rerun_and_resume(spark):
     resumed = jobs.sales_refresh(spark, base, wh, T, resume=True).collect()
     assert resumed == first
     marker = io.read_marker(spark, jobs._stage_marker(wh, T, "export"))
-    assert marker == {"stage": "export", "run_ts": T.isoformat()}
+    assert (marker["stage"], marker["run_ts"]) == ("export", T.isoformat())
     doc_dir = io.table_path(wh, jobs.DOCUMENT).replace(".parquet", ".json")
     part = [f for f in os.listdir(doc_dir) if f.startswith("part-")][0]
     doc = json.loads(open(os.path.join(doc_dir, part)).readline())
@@ -66,16 +66,47 @@ def test_file_load_never_loads_a_name_twice(spark):
     base, wh = data_dir("sf0.01"), _warehouse()
     lines = spark.read.parquet(io.table_path(base, "sales_feed_lines"))
     raw = lambda: spark.read.parquet(io.table_path(wh, "fact_daily_sales")).count()
-    first = jobs.load_sales_files(spark, lines, wh, T).count()
+    first = jobs.load_sales_files(spark, lines, wh, T, "first").count()
     assert first > 0 and raw() == first
     # Replaying the same load (as after a crash) rewrites only its own partitions.
-    assert jobs.load_sales_files(spark, lines, wh, T).count() == first
+    assert jobs.load_sales_files(spark, lines, wh, T, "first").count() == first
     assert raw() == first
     later = datetime(2025, 7, 2, 6, 0)
     assert jobs.load_sales_files(spark, lines, wh, later).count() == 0
     assert raw() == first
     audit = spark.read.parquet(io.table_path(wh, jobs.FEED_AUDIT))
-    assert audit.where("load_id = '20250701T060000'").count() == lines.select("file_name").distinct().count()
+    assert audit.where("load_id = 'first'").count() == lines.select("file_name").distinct().count()
+
+
+def test_refresh_and_file_loads_share_raw_sales(spark):
+    base, wh = data_dir("sf0.001"), _warehouse()
+    lines = spark.read.parquet(io.table_path(base, "sales_feed_lines"))
+    names = [r[0] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
+    parts = [lines.where(lines.file_name.isin(names[i::2])) for i in (0, 1)]
+    raw = lambda: spark.read.parquet(io.table_path(wh, "fact_daily_sales")).count()
+    refreshed = io.read_fact(spark, base).count()
+    for turn in (1, 2):  # the second refresh replaces the loaded rows, so all files load again
+        jobs.ingest_star_schema(spark, base, wh, T)
+        assert raw() == refreshed
+        loaded = sum(jobs.load_sales_files(spark, part, wh, T).count() for part in parts)
+        assert loaded > 0 and raw() == refreshed + loaded
+        audit = spark.read.parquet(io.table_path(wh, jobs.FEED_AUDIT))
+        assert audit.count() == turn * len(names)
+
+
+def test_resume_ignores_markers_of_earlier_attempts(spark, monkeypatch):
+    base, wh = data_dir("sf0.001"), _warehouse()
+    jobs.sales_refresh(spark, base, wh, T).collect()
+    changed = _warehouse()
+    for name in ("dim_date", "dim_store", "dim_product"):
+        spark.read.parquet(io.table_path(base, name)).write.parquet(io.table_path(changed, name))
+    io.read_fact(spark, base).where("store_id > 1").write.parquet(io.table_path(changed, "fact_daily_sales"))
+    with monkeypatch.context() as stop:
+        stop.setattr(jobs, "key_versions", lambda raw: 1 / 0)  # stops the second run after its load
+        with pytest.raises(ZeroDivisionError):
+            jobs.sales_refresh(spark, changed, wh, T)
+    resumed = jobs.sales_refresh(spark, changed, wh, T, resume=True).collect()
+    assert resumed == jobs.sales_refresh(spark, changed, _warehouse(), T).collect()
 
 
 def test_resume_after_a_stop_mid_run(spark):
