@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field followed by its comma: a quoted field ("..." with "" escapes) or
-# a run of non-comma characters. A comma is appended to the line so that
-# every field, the last included, matches once.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+# One field followed by its comma: plain characters and quoted stretches in any
+# order, or, where a quote is never closed, a run of non-comma characters. A
+# comma is appended to the line so that every field, the last included, matches
+# once. Possessive repeats never step back, so a field may be of any length.
+FIELD_PATTERN = r'((?:[^,"]*+"[^"]*+")*+[^,"]*+|[^,]*+),'
+QUOTED_FIELD = r'^"(?:[^"]*+"")*+[^"]*+"$'
 
 
 def unquote(field: Column) -> Column:

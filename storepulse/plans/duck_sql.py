@@ -501,7 +501,7 @@ def _field(col: str) -> str:
     return (f"CASE WHEN h.pos_{col} > 0 THEN d.fields[h.pos_{col}] END AS {col}")
 
 
-_SPLIT = ("list_transform(regexp_extract_all({line} || ',', '(\"(?:[^\"]|\"\")*\"|[^,]*),', 1), "
+_SPLIT = ("list_transform(regexp_extract_all({line} || ',', '((?:[^,\"]*\"[^\"]*\")*[^,\"]*|[^,]*),', 1), "
           "lambda f: CASE WHEN regexp_full_match(f, '\"(?:[^\"]|\"\")*\"') "
           "THEN replace(substring(f, 2, length(f) - 2), '\"\"', '\"') ELSE f END)")
 

@@ -1,5 +1,6 @@
 """Delivered CSV lines against Python's csv module and hand-built files."""
 
+from pyspark.sql import functions as F
 import csv
 from datetime import datetime
 from decimal import Decimal
@@ -101,3 +102,13 @@ def test_delivered_files_round_trip(spark, tmp_path):
         (folder / f).write_text("\n".join(lines) + "\n", encoding="utf-8")
     got = feed.read_delivered_files(spark, str(folder)).select("file_name", "line_no", "line").collect()
     assert sorted(map(tuple, got)) == sorted(rows)
+
+
+def test_quotes_anywhere_and_very_long_fields(spark):
+    from storepulse.functions.csv import split_fields
+    long = "x," * 500_000 + '""' * 1000  # made up: one quoted field of a million characters
+    lines = [f'a,"{long}",b', ' "1,234.00",2', 'open"quote,2', '"a ""b"", c",', ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, line string")
+    got = {r.i: list(r.f) for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
+    assert got == {0: ["a", long.replace('""', '"'), "b"], 1: [' "1,234.00"', "2"], 2: ['open"quote', "2"],
+                   3: ['a "b", c', ""], 4: [""]}
