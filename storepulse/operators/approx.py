@@ -73,7 +73,7 @@ def top_items(rows: DataFrame, item: str, weight: str, k: int = 100, counters: i
     """
     pairs = rows.select(F.col(item).cast("bigint").alias("item"),
                         F.coalesce(F.col(weight), F.lit(0)).cast("double").alias("weight"))
-    positive = pairs.where(F.col("weight") >= 0)
+    positive = pairs.where((F.col("weight") >= 0) & F.col("item").isNotNull())
     summaries = positive.mapInPandas(_misra_gries(counters), "item bigint, count double, taken double")
     negative = (pairs.where((F.col("weight") < 0) & F.col("item").isNotNull())
                 .groupBy("item").agg(F.sum("weight").alias("count")))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.anomaly import DROP, NORMAL, SPIKE
+from storepulse.operators.reports import with_scalars
 
 LEVEL_ROWS = 28
 
@@ -61,49 +62,40 @@ def daily_series(clean: DataFrame) -> DataFrame:
             .unionByName(per_store.select(F.lit("store").alias("series"), "store_id", "date", "sales")))
 
 
-def forecast(series: DataFrame, horizon: int = 28, level_days: int = LEVEL_ROWS,
-             profile_days: int = 364) -> DataFrame:
-    """Daily forecasts for ``horizon`` days after each series' last day.
+def forecast(series: DataFrame, horizon: int = 28, level_days: int = LEVEL_ROWS) -> DataFrame:
+    """Daily forecasts for ``horizon`` days after the last day of all series.
 
     Forecast = recent level (mean of the last ``level_days`` calendar days)
-    times the series' weekday profile over the last ``profile_days`` days.
-    Days without sales inside those spans count as zero.
+    times the weekday's share of the series' whole history, relative to an
+    even share. Days without sales count as zero. Series without sales among
+    the level days are inactive and get no forecast.
     """
     keys = ["series", "store_id"]
-    s = series.withColumn("_last", F.max("date").over(Window.partitionBy(*keys)))
-    s = s.withColumn("_age", F.datediff("_last", "date")).withColumn("_dow", F.dayofweek("date"))
-    level = (s.where(F.col("_age") < level_days).groupBy(*keys, "_last")
-             .agg((F.coalesce(F.sum("sales").cast("double"), F.lit(0.0)) / level_days).alias("level")))
-    recent = s.where(F.col("_age") < profile_days)
-    per_dow = recent.groupBy(*keys, "_dow").agg(
-        (F.coalesce(F.sum("sales").cast("double"), F.lit(0.0)) / (profile_days / 7)).alias("_dow_mean"))
-    overall = recent.groupBy(*keys).agg(
-        (F.coalesce(F.sum("sales").cast("double"), F.lit(0.0)) / profile_days).alias("_mean"))
-    overall = overall.select(F.col("series").alias("_o_series"), F.col("store_id").alias("_o_store"), "_mean")
-    same_series = ((F.col("series") == F.col("_o_series")) & F.col("store_id").eqNullSafe(F.col("_o_store")))
-    profile = per_dow.join(overall, same_series).select(
-        *keys, "_dow", _ratio(F.col("_dow_mean"), F.col("_mean")).alias("weekday_factor"))
+    s = with_scalars(series, series.agg(F.max("date").alias("_last")))
+    sales = F.coalesce(F.sum("sales").cast("double"), F.lit(0.0))
+    level = (s.where(F.datediff("_last", "date") < level_days).groupBy(*keys, "_last")
+             .agg((sales / level_days).alias("level")))
+    per_day = s.groupBy(*keys, F.dayofweek("date").alias("_dow")).agg(sales.alias("_sales"))
+    total = F.sum("_sales").over(Window.partitionBy(*keys))
+    profile = per_day.select(F.col("series").alias("_p_series"), F.col("store_id").alias("_p_store"),
+                             F.col("_dow").alias("_p_dow"), _ratio(F.col("_sales") * 7, total).alias("weekday_factor"))
     ahead = level.select(*keys, "level", F.explode(F.sequence(F.date_add("_last", 1),
                                                               F.date_add("_last", horizon))).alias("forecast_date"))
-    ahead = ahead.withColumn("_dow", F.dayofweek("forecast_date"))
-    prof = profile.select(F.col("series").alias("_p_series"), F.col("store_id").alias("_p_store"),
-                          F.col("_dow").alias("_p_dow"), "weekday_factor")
     cond = ((F.col("series") == F.col("_p_series")) & F.col("store_id").eqNullSafe(F.col("_p_store"))
-            & (F.col("_dow") == F.col("_p_dow")))
-    out = ahead.join(prof, cond, "left")
+            & (F.dayofweek("forecast_date") == F.col("_p_dow")))
     factor = F.coalesce(F.col("weekday_factor"), F.lit(1.0))
-    return out.select("series", "store_id", "forecast_date",
-                      F.date_format("forecast_date", "EEEE").alias("weekday"),
-                      F.round(F.col("level") * factor, 2).cast("decimal(38,2)").alias("forecast_sales"))
+    return ahead.join(profile, cond, "left").select(
+        "series", "store_id", "forecast_date", F.date_format("forecast_date", "EEEE").alias("weekday"),
+        F.round(F.col("level") * factor, 2).cast("decimal(38,2)").alias("forecast_sales"))
 
 
 def backtest(series: DataFrame, horizon: int = 28, origins: int = 8, step_days: int = 7,
-             level_days: int = LEVEL_ROWS, profile_days: int = 364) -> DataFrame:
+             level_days: int = LEVEL_ROWS) -> DataFrame:
     """Rolling-origin accuracy of :func:`forecast`, per series and horizon day.
 
     Origins lie ``step_days`` apart, the latest ``horizon`` days before a
     series' last day, so every forecast has actuals. Each daily row is
-    fanned out to the origins whose look-back window holds it (at most
+    fanned out to the origins that it precedes (at most
     ``origins`` copies), level and weekday profile are aggregated per
     origin, and forecasts are joined to actuals (days without sales count
     as zero). Returns errors of the forecast and of the flat recent level.
@@ -114,18 +106,16 @@ def backtest(series: DataFrame, horizon: int = 28, origins: int = 8, step_days:
     origin_rows = (last.select(*keys, "_first", "_last", ks)
                    .withColumn("origin", F.date_sub(F.date_add(F.col("_last"), -horizon), F.col("k") * step_days))
                    .where(F.col("origin") >= F.col("_first")))
-    look_back = max(level_days, profile_days)
     lb = origin_rows.select(*[F.col(k).alias(f"_o_{k}") for k in keys], "k", "origin")
     hist_cond = ((F.col("series") == F.col("_o_series")) & F.col("store_id").eqNullSafe(F.col("_o_store_id"))
-                 & (F.col("date") <= F.col("origin")) & (F.datediff("origin", "date") < look_back))
-    hist = series.join(F.broadcast(lb), hist_cond)
+                 & (F.col("date") <= F.col("origin")))
+    hist = series.join(lb, hist_cond)
     hist = hist.withColumn("_age", F.datediff("origin", "date")).withColumn("_dow", F.dayofweek("date"))
     sales = F.coalesce(F.col("sales").cast("double"), F.lit(0.0))
     per_origin = hist.groupBy(*keys, "k", "origin").agg(
         (F.sum(F.when(F.col("_age") < level_days, sales).otherwise(0.0)) / level_days).alias("level"),
-        (F.sum(F.when(F.col("_age") < profile_days, sales).otherwise(0.0)) / profile_days).alias("_mean"))
-    per_dow = hist.where(F.col("_age") < profile_days).groupBy(*keys, "k", "_dow").agg(
-        (F.sum(sales) / (profile_days / 7)).alias("_dow_mean"))
+        (F.sum(sales) / 7).alias("_mean"))
+    per_dow = hist.groupBy(*keys, "k", "_dow").agg(F.sum(sales).alias("_dow_mean"))
     ahead = per_origin.select(*keys, "k", "level", "_mean",
                               F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"),
                               "origin")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.exact import pct_change_half_away
+from storepulse.session import fresh_location
 
 MONEY = "decimal(38,2)"
 
@@ -27,8 +28,7 @@ def month_of(col: str = "date") -> Column:
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row of ``df``.
 
-    Planned as a broadcast hash join on a constant key; the broadcast side is
-    a single aggregate row.
+    The broadcast side is a single aggregate row, so the join costs one pass.
     """
     return (df.withColumn("_one", F.lit(1))
             .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
@@ -46,13 +46,17 @@ def global_row_number(df: DataFrame, order: list, name: str) -> DataFrame:
     Rows are range-partitioned on the order and sorted within partitions;
     a row's position is its index inside its partition plus the row count
     of all earlier partitions, taken from a per-partition count table of
-    at most one row per partition (broadcast). The order must be total, so
-    that the positions are deterministic.
+    at most one row per partition (broadcast). Range bounds come from a
+    sample, so the partitioned rows are stored once and both the counts and
+    the result are read from that copy.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_in_part", F.monotonically_increasing_id()))
+    stage = fresh_location(df.sparkSession, "ordered")
+    ranged.write.parquet(stage)
+    ranged = df.sparkSession.read.parquet(stage)
     local = F.col("_in_part") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_rows").over(

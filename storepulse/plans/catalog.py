@@ -38,11 +38,23 @@ def _inputs(spark: SparkSession, base: str):
             io.read_dim_store(spark, base), io.read_dim_product(spark, base))
 
 
+def _fact(spark: SparkSession, base: str) -> DataFrame:
+    """Raw sales, with shuffles sized for the tables in ``base``."""
+    _prepare(spark, base)
+    return io.read_fact(spark, base)
+
+
 def _clean(spark: SparkSession, base: str) -> DataFrame:
     _prepare(spark, base)
     return dedup.keep_latest(io.read_fact(spark, base))
 
 
+def _calendar_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Clean sales of calendar days; a mistyped date can't move a series' end."""
+    dates = io.read_dim_date(spark, base).select("date").distinct()
+    return _clean(spark, base).join(dates, "date", "left_semi")
+
+
 def _scored(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     fact, cal, _, _ = _inputs(spark, base)
     return anomaly.anomaly_results(dedup.keep_latest(fact), cal, run_ts)
@@ -69,13 +81,13 @@ def dedup_latest(spark, base):
 
 def superseded_rows(spark, base):
     """Raw rows that deduplication discards, repeated copies included."""
-    fact = io.read_fact(spark, base)
+    fact = _fact(spark, base)
     return dedup.superseded_rows(fact, dedup.keep_latest(fact))
 
 
 def correction_audit(spark, base):
     """Versions of every business key loaded more than once."""
-    return dedup.correction_audit(io.read_fact(spark, base))
+    return dedup.correction_audit(_fact(spark, base))
 
 
 # ---- scoring --------------------------------------------------------------
@@ -161,17 +173,17 @@ def region_anomalies(spark, base):
 
 def reconcile_totals(spark, base):
     """Row counts and revenue of raw and clean sales, side by side."""
-    return reconcile.reconcile_rows(reconcile.totals(io.read_fact(spark, base)))
+    return reconcile.reconcile_rows(reconcile.totals(_fact(spark, base)))
 
 
 def revenue_inflation(spark, base):
     """How much repeated and superseded rows inflate revenue, as a percentage of clean revenue."""
-    return reconcile.inflation(reconcile.totals(io.read_fact(spark, base)))
+    return reconcile.inflation(reconcile.totals(_fact(spark, base)))
 
 
 def run_summary(spark, base):
     """Raw rows, clean rows, removed duplicates and clean revenue in one row."""
-    return reconcile.summary(reconcile.totals(io.read_fact(spark, base)))
+    return reconcile.summary(reconcile.totals(_fact(spark, base)))
 
 
 # ---- reports --------------------------------------------------------------
@@ -254,7 +266,7 @@ def top_contributor(spark, base):
 
 def late_arrivals(spark, base):
     """Per sale day: rows, null load times and rows loaded after the next day."""
-    return reports.late_arrivals(io.read_fact(spark, base))
+    return reports.late_arrivals(_fact(spark, base))
 
 
 def calendar_gap_days(spark, base):
@@ -273,27 +285,27 @@ def report_coverage_gap(spark, base):
 
 def dq_row_count(spark, base, min_rows: int = quality.MIN_ROWS):
     """Whether raw sales hold at least ``min_rows`` rows."""
-    return quality.row_count_check(io.read_fact(spark, base), min_rows)
+    return quality.row_count_check(_fact(spark, base), min_rows)
 
 
 def dq_not_null(spark, base):
     """Null count of each required raw sales column."""
-    return quality.not_null_check(io.read_fact(spark, base))
+    return quality.not_null_check(_fact(spark, base))
 
 
 def dq_lower_bound(spark, base, bound=quality.LOWER_BOUND):
     """Minimum units and sales against an inclusive lower bound."""
-    return quality.lower_bound_check(io.read_fact(spark, base), bound)
+    return quality.lower_bound_check(_fact(spark, base), bound)
 
 
 def dq_duplicate_rate(spark, base, max_pct=quality.MAX_DUPLICATE_PCT):
     """Surplus rows on the business key as a percentage of all rows, against a limit."""
-    return quality.duplicate_rate_check(io.read_fact(spark, base), max_pct)
+    return quality.duplicate_rate_check(_fact(spark, base), max_pct)
 
 
 def dq_strict_bound(spark, base):
     """The documented strictly-positive rule for units and sales, with offending rows."""
-    return quality.strict_bound_check(io.read_fact(spark, base))
+    return quality.strict_bound_check(_fact(spark, base))
 
 
 def dq_orphans(spark, base):
@@ -311,13 +323,13 @@ def dimension_quality(spark, base):
 
 def approx_duplicate_rate(spark, base):
     """Duplicate rate from a one-pass distinct-key estimate."""
-    return quality.approx_duplicate_rate(io.read_fact(spark, base))
+    return quality.approx_duplicate_rate(_fact(spark, base))
 
 
 def quality_gate(spark, base, min_rows=quality.MIN_ROWS, bound=quality.LOWER_BOUND,
                  max_pct=quality.MAX_DUPLICATE_PCT):
     """Write the nine-rule report, then fail on the first failed rule."""
-    report = quality.gate_report(io.read_fact(spark, base), min_rows, bound, max_pct)
+    report = quality.gate_report(_fact(spark, base), min_rows, bound, max_pct)
     stored = _stored(spark, report, "quality_report")
     quality.enforce(stored)
     return stored
@@ -370,7 +382,7 @@ def merge_feed_into_fact(spark, base, load_ts=DEFAULT_RUN_TS):
     """Clean sales with the accepted delivered rows merged in, latest wins."""
     apply_defaults(spark)
     warehouse = fresh_location(spark, "merge_feed_into_fact")
-    jobs.store_clean(spark, io.read_fact(spark, base), warehouse, by_date=True)
+    jobs.store_clean(spark, _fact(spark, base), warehouse, by_date=True)
     feed_wh = fresh_location(spark, "merge_feed_source")
     accepted = jobs.load_sales_files(spark, io.read_feed_lines(spark, base), feed_wh, load_ts)
     clean_path = io.table_path(warehouse, jobs.CLEAN)
@@ -453,7 +465,7 @@ def streaming_feed_ingest(spark, base, load_ts=DEFAULT_RUN_TS):
 def approx_store_product_reach(spark, base):
     """Estimated distinct products sold per store."""
     apply_defaults(spark)
-    return approx.store_product_reach(io.read_fact(spark, base))
+    return approx.store_product_reach(_fact(spark, base))
 
 
 def store_day_sales_quantiles(spark, base):
@@ -501,7 +513,7 @@ def learned_anomaly_baseline(spark, base):
 
 def sales_forecast(spark, base, horizon: int = 28):
     """Daily clean sales forecast, overall and per store."""
-    return forecast.forecast(forecast.daily_series(_clean(spark, base)), horizon)
+    return forecast.forecast(forecast.daily_series(_calendar_sales(spark, base)), horizon)
 
 
 def store_opening_gaps(spark, base):
@@ -512,7 +524,7 @@ def store_opening_gaps(spark, base):
 
 def sales_forecast_accuracy(spark, base, horizon: int = 28, origins: int = 8):
     """Rolling-origin error of the daily forecast, per series and horizon day."""
-    return forecast.backtest(forecast.daily_series(_clean(spark, base)), horizon, origins)
+    return forecast.backtest(forecast.daily_series(_calendar_sales(spark, base)), horizon, origins)
 
 
 def flagged_day_breadth(spark, base, run_ts=DEFAULT_RUN_TS):
@@ -562,7 +574,7 @@ def feed_returns(spark, base):
 def load_delay_profile(spark, base, run_hour: int = 6):
     """Per store: delay between the end of the sale day and the load time."""
     apply_defaults(spark)
-    return approx.load_delay_profile(io.read_fact(spark, base), run_hour)
+    return approx.load_delay_profile(_fact(spark, base), run_hour)
 
 
 def category_mix_shift(spark, base):

@@ -24,3 +24,11 @@ def test_partition_sizing_never_lowers_the_setting(spark, tmp_path):
     assert size_partitions(spark, [path]) == before
     assert size_partitions(spark, [path], shuffle_target=1) > before
     spark.conf.set("spark.sql.shuffle.partitions", str(before))
+
+
+def test_global_positions_have_no_gaps(spark):
+    from pyspark.sql import functions as F
+    from storepulse.operators.reports import global_row_number
+    rows = spark.range(200_000).select("id", F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("extra"))
+    out = global_row_number(rows, [F.col("k"), F.col("id")], "rank")
+    assert out.agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()[0:3] == (1, 200_000, 200_000)
