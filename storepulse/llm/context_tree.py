@@ -2,17 +2,19 @@
 
 Text is modelled as lower-case words, each closed by a space, and an empty word
 closes the text. Every byte is eight binary decisions, and each decision has a
-tree of contexts: the last 0, 1, ... ``DEPTH`` bytes of the word. A node of the
+tree of contexts: the last 0, 1, ... ``DEPTH`` bytes. They reach into the word
+before, as far as its last ``LEAD`` bytes, which tell much about the language
+and the endings that words agree on. A node of the
 tree counts the zeros and ones seen in its context (Krichevsky-Trofimov
 estimate), and weighting mixes the estimates of all depths by how well each
 explains the training text. The result is a code length for every byte.
 
 Everything learned is a distributed table that grows with the corpus: word
 counts, byte n-grams made from them, and the tree, built depth by depth with
-joins and sums. Bytes depend only on their own word, so a word is scored once,
-however often it occurs. Documents then add up the scores of their words:
-frequent words come from a broadcast table of bounded size, rare ones from a
-join.
+joins and sums. Bytes depend only on their unit, a word with the end of the one
+before, so a unit is scored once, however often it occurs. Documents then add up
+the scores of their units: frequent ones come from a broadcast table of bounded
+size, rare ones from a join.
 """
 
 from __future__ import annotations
@@ -30,10 +32,12 @@ from pyspark.sql import functions as F
 from storepulse.llm.texts import staged, text_function
 
 DEPTH = 5
-#: Distinct words a task counts before it hands them on.
-COUNTED_WORDS = 300_000
-#: Frequent words broadcast for scoring documents.
-FREQUENT_WORDS = 400_000
+#: Bytes of the word before that a word's contexts can reach.
+LEAD = 2
+#: Distinct units a task counts before it hands them on.
+COUNTED_UNITS = 300_000
+#: Frequent units broadcast for scoring documents.
+FREQUENT_UNITS = 400_000
 #: N-grams broadcast at a time for scoring words.
 GRAM_BLOCK = 4_000_000
 
@@ -43,40 +47,54 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), b""]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def units_of(text: bytes | None) -> list[bytes]:
+    """Every word of a text after the last bytes of the word before and a space."""
+    words = words_of(text)
+    return [before[-LEAD:] + b" " + word for before, word in zip([b"", *words], words)]
+
+
+def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     learned: Counter = Counter()
     other: Counter = Counter()
 
     def rows() -> pa.RecordBatch:
-        words = list(learned.keys() | other.keys())
+        units = list(learned.keys() | other.keys())
         return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), pa.array([learned[w] for w in words], pa.int64()),
-             pa.array([learned[w] + other[w] for w in words], pa.int64())], ["word", "n", "n_all"])
+            [pa.array(units, pa.binary()), pa.array([u.index(b" ") for u in units], pa.int32()),
+             pa.array([learned[u] for u in units], pa.int64()), pa.array([learned[u] + other[u] for u in units], pa.int64())], ["unit", "lead", "n", "n_all"])
 
     for batch in batches:
         for text, held_out in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist()):
-            (other if held_out else learned).update(words_of(text))
-            if len(learned) + len(other) > COUNTED_WORDS:
+            (other if held_out else learned).update(units_of(text))
+            if len(learned) + len(other) > COUNTED_UNITS:
                 yield rows()
                 learned.clear(), other.clear()
     yield rows()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word``, ``n`` (in training texts) and ``n_all``, from ``text`` and ``held_out``."""
+def unit_counts(docs: DataFrame) -> DataFrame:
+    """``unit``, ``lead`` (bytes before its space), ``n`` (in training texts) and ``n_all``, from ``text`` and ``held_out``."""
     return (docs.select(F.col("text").cast("binary").alias("text"), "held_out")
-            .mapInArrow(_count_words, "word binary, n bigint, n_all bigint")
-            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")))
+            .mapInArrow(_count_units, "unit binary, lead int, n bigint, n_all bigint")
+            .groupBy("unit", "lead").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")))
+
+
+def with_words(units: DataFrame) -> DataFrame:
+    """Add ``n_word``, how often the unit's word occurs in training texts, after any word."""
+    units = units.withColumn("word", F.expr("substring(unit, lead + 2)"))
+    words = units.groupBy("word").agg(F.sum("n").alias("n_word"))
+    return units.join(words, "word")
 
 
-def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word, its closing space included: the ``DEPTH`` bytes
-    before it and itself as one number. Also returns where each word starts."""
+def grams_of(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every unit's word, its closing space included: the ``DEPTH``
+    bytes before it and itself as one number. Also returns where each word starts."""
     pad = b" " * DEPTH
-    data = np.frombuffer(b"".join(pad + w + b" " for w in words), np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    data = np.frombuffer(b"".join(pad + u + b" " for u in units), np.uint8).astype(np.int64)
+    lengths = np.fromiter(map(len, units), np.int64, len(units)) + 1
+    sizes = lengths - np.fromiter((u.index(b" ") + 1 for u in units), np.int64, len(units))
     starts = np.cumsum(sizes) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(np.arange(1, len(words) + 1) * DEPTH, sizes)
+    at = np.arange(sizes.sum()) + np.repeat(np.cumsum(lengths + DEPTH) - sizes - starts, sizes)
     grams = np.zeros(len(at), np.int64)
     for back in range(DEPTH, -1, -1):
         grams = grams << 8 | data[at - back]
@@ -86,9 +104,8 @@ def grams_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            words = batch["word"].to_pylist()
-            grams, _ = grams_of(words)
-            sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+            grams, starts = grams_of(batch["unit"].to_pylist())
+            sizes = np.diff(starts, append=len(grams))
             found, place = np.unique(grams, return_inverse=True)
             n = np.zeros(len(found), np.int64)
             np.add.at(n, place, np.repeat(batch["n"].to_numpy(), sizes))
@@ -164,35 +181,35 @@ def _blocks(scores: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams[order], values[order].astype(np.float32)
 
 
-def _add_up(words: list[bytes], grams: np.ndarray, values: np.ndarray) -> list[tuple[float]]:
-    if not words:
+def _add_up(units: list[bytes], grams: np.ndarray, values: np.ndarray) -> list[tuple[float]]:
+    if not units:
         return []
-    wanted, starts = grams_of(words)
+    wanted, starts = grams_of(units)
     at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
     found = np.where(grams[at] == wanted, values[at], 0.0)
     return [(s,) for s in np.add.reduceat(found.astype(np.float64), starts).tolist()]
 
 
-def score_words(counts: DataFrame) -> DataFrame:
-    """Add ``score``, the model's log10 probability of each word and its end."""
-    grams = (counts.select("word", "n").mapInArrow(_count_grams, "gram bigint, n bigint")
+def score_units(counts: DataFrame) -> DataFrame:
+    """Add ``score``, the model's log10 probability of each unit's word and its end."""
+    grams = (counts.select("unit", "n").mapInArrow(_count_grams, "gram bigint, n bigint")
              .groupBy("gram").agg(F.sum("n").alias("n")))
     scores = staged(gram_scores(staged(grams, "tree-grams")), "tree-scores")
     scored = counts.withColumn("score", F.lit(0.0))
     for block in _blocks(scores):
         shared = counts.sparkSession.sparkContext.broadcast(block)
-        add_up = text_function("score double", lambda words, s=shared: _add_up(words, *s.value))
-        scored = staged(scored.withColumn("score", F.col("score") + add_up(F.col("word"))["score"]), "tree-words")
+        add_up = text_function("score double", lambda units, s=shared: _add_up(units, *s.value))
+        scored = staged(scored.withColumn("score", F.col("score") + add_up(F.col("unit"))["score"]), "tree-units")
     return scored
 
 
-def _frequent(words: DataFrame) -> int:
-    """Occurrences from which a word counts as frequent; at most ``FREQUENT_WORDS`` do."""
-    steps = words.groupBy(F.floor(F.log2("n_all") * 8).alias("step")).count().orderBy(F.desc("step")).collect()
+def _frequent(units: DataFrame) -> int:
+    """Occurrences from which a unit counts as frequent; at most ``FREQUENT_UNITS`` do."""
+    steps = units.groupBy(F.floor(F.log2("n_all") * 8).alias("step")).count().orderBy(F.desc("step")).collect()
     total, least = 0, float("inf")
     for row in steps:
         total += row["count"]
-        if total > FREQUENT_WORDS:
+        if total > FREQUENT_UNITS:
             break
         least = row["step"]
     return least
@@ -205,10 +222,10 @@ def _score_texts(texts: list[bytes | None], table) -> list[tuple]:
     places, known, base, score = table
     out = []
     for text in texts:
-        words = words_of(text)
-        at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
-        out.append((len(words), int(known[at].sum()), float(base[at].sum()), float(score[at].sum()),
-                    list(compress(words, at < 0))))
+        units = units_of(text)
+        at = np.fromiter(map(places.get, units, repeat(-1)), np.int64, len(units))
+        out.append((len(units), int(known[at].sum()), float(base[at].sum()), float(score[at].sum()),
+                    list(compress(units, at < 0))))
     return out
 
 
@@ -222,22 +239,24 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     """
     held = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"),
                        held_out.alias("held_out"))
-    words = score_words(staged(word_counts(held), "tree-counts"))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    counts = staged(with_words(staged(unit_counts(held), "tree-counts")), "tree-counts")
+    units = score_units(counts)
+    total = units.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    distinct = units.where("n_word > 0").select("word").distinct().count()
     step = F.floor(F.log2("n_all") * 8)
-    least = _frequent(words)
-    top = words.where(step >= F.lit(least)).select("word", "n", "score").toArrow()
-    n = top["n"].to_numpy()
-    table = ({w: i for i, w in enumerate(top["word"].to_pylist())}, np.append(n > 0, False),
+    least = _frequent(units)
+    top = units.where(step >= F.lit(least)).select("unit", "n_word", "score").toArrow()
+    n = top["n_word"].to_numpy()
+    table = ({u: i for i, u in enumerate(top["unit"].to_pylist())}, np.append(n > 0, False),
              np.append(np.log10(n + 1.0), 0.0), np.append(top["score"].to_numpy(), 0.0))
     shared = docs.sparkSession.sparkContext.broadcast(table)
     take = text_function(PARTIAL, lambda texts: _score_texts(texts, shared.value))
     parts = staged(held.withColumn("part", take(F.col("text"))).select("doc_id", "held_out", "part.*")
                    .withColumn("row", F.monotonically_increasing_id()), "tree-documents")
-    rare = (parts.select("row", F.explode("rare").alias("word"))
-            .join(words.where(step < F.lit(least)), "word")
-            .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"),
-                                F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"),
+    rare = (parts.select("row", F.explode("rare").alias("unit"))
+            .join(units.where(step < F.lit(least)).select("unit", "n_word", "score"), "unit")
+            .groupBy("row").agg(F.count_if(F.col("n_word") > 0).alias("more_known"),
+                                F.sum(F.log10(F.col("n_word") + 1.0)).alias("more_base"),
                                 F.sum("score").alias("more_score")))
     with_rare = lambda c, more: F.col(c) + F.coalesce(F.col(more), F.lit(0))
     return parts.join(rare, "row", "left").select(
