@@ -11,10 +11,12 @@ explains the training text. The result is a code length for every byte.
 
 Everything learned is a distributed table that grows with the corpus: word
 counts, byte n-grams made from them, and the tree, built depth by depth with
-joins and sums. Bytes depend only on their unit, a word with the end of the one
-before, so a unit is scored once, however often it occurs. Documents then add up
-the scores of their units: frequent ones come from a broadcast table of bounded
-size, rare ones from a join.
+joins and sums. Only the first bytes of a word can see the word before. So a word
+is scored as two units: its start, after the end of the word before, and the word
+itself for the bytes that follow. There are few different starts, and a unit is
+scored once, however often it occurs. Documents then add up the scores of their
+units: frequent ones come from a broadcast table of bounded size, rare ones from
+a join.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ from storepulse.llm.texts import staged, text_function
 DEPTH = 5
 #: Bytes of the word before that a word's contexts can reach.
 LEAD = 2
+#: Bytes of a word whose contexts reach beyond it.
+START = DEPTH - 1
 #: Distinct units a task counts before it hands them on.
 COUNTED_UNITS = 300_000
 #: Frequent units broadcast for scoring documents.
@@ -47,10 +51,12 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), b""]
 
 
-def units_of(text: bytes | None) -> list[bytes]:
-    """Every word of a text after the last bytes of the word before and a space."""
-    words = words_of(text)
-    return [before[-LEAD:] + b" " + word for before, word in zip([b"", *words], words)]
+def starts_of(words: list[bytes]) -> list[bytes]:
+    """For every word, the last bytes of the word before, a space and its own first bytes.
+
+    Starts hold a space and words don't, so both can share one table.
+    """
+    return [before[-LEAD:] + b" " + (word + b" ")[:START] for before, word in zip([b"", *words], words)]
 
 
 def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,12 +66,14 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
         units = list(learned.keys() | other.keys())
         return pa.RecordBatch.from_arrays(
-            [pa.array(units, pa.binary()), pa.array([u.index(b" ") for u in units], pa.int32()),
-             pa.array([learned[u] for u in units], pa.int64()), pa.array([learned[u] + other[u] for u in units], pa.int64())], ["unit", "lead", "n", "n_all"])
+            [pa.array(units, pa.binary()), pa.array([b" " not in u for u in units]),
+             pa.array([learned[u] for u in units], pa.int64()),
+             pa.array([learned[u] + other[u] for u in units], pa.int64())], ["unit", "is_word", "n", "n_all"])
 
     for batch in batches:
         for text, held_out in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist()):
-            (other if held_out else learned).update(units_of(text))
+            words = words_of(text)
+            (other if held_out else learned).update(words + starts_of(words))
             if len(learned) + len(other) > COUNTED_UNITS:
                 yield rows()
                 learned.clear(), other.clear()
@@ -73,39 +81,32 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def unit_counts(docs: DataFrame) -> DataFrame:
-    """``unit``, ``lead`` (bytes before its space), ``n`` (in training texts) and ``n_all``, from ``text`` and ``held_out``."""
+    """``unit``, ``is_word`` (not a start), ``n`` (in training texts) and ``n_all``, from ``text`` and ``held_out``."""
     return (docs.select(F.col("text").cast("binary").alias("text"), "held_out")
-            .mapInArrow(_count_units, "unit binary, lead int, n bigint, n_all bigint")
-            .groupBy("unit", "lead").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")))
-
-
-def with_words(units: DataFrame) -> DataFrame:
-    """Add ``n_word``, how often the unit's word occurs in training texts, after any word."""
-    units = units.withColumn("word", F.expr("substring(unit, lead + 2)"))
-    words = units.groupBy("word").agg(F.sum("n").alias("n_word"))
-    return units.join(words, "word")
+            .mapInArrow(_count_units, "unit binary, is_word boolean, n bigint, n_all bigint")
+            .groupBy("unit", "is_word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")))
 
 
 def grams_of(units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every unit's word, its closing space included: the ``DEPTH``
-    bytes before it and itself as one number. Also returns where each word starts."""
+    """For every byte that a unit accounts for: the ``DEPTH`` bytes before it and itself
+    as one number. Also returns how many bytes each unit has; short words have none."""
     pad = b" " * DEPTH
-    data = np.frombuffer(b"".join(pad + u + b" " for u in units), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, units), np.int64, len(units)) + 1
-    sizes = lengths - np.fromiter((u.index(b" ") + 1 for u in units), np.int64, len(units))
-    starts = np.cumsum(sizes) - sizes
-    at = np.arange(sizes.sum()) + np.repeat(np.cumsum(lengths + DEPTH) - sizes - starts, sizes)
+    spaces = np.fromiter((u.find(b" ") for u in units), np.int64, len(units))
+    data = np.frombuffer(b"".join(pad + (u if at >= 0 else u + b" ") for u, at in zip(units, spaces.tolist())),
+                         np.uint8).astype(np.int64)
+    lengths = np.fromiter(map(len, units), np.int64, len(units)) + (spaces < 0)
+    sizes = lengths - np.where(spaces < 0, np.minimum(START, lengths), spaces + 1)
+    at = np.arange(sizes.sum()) + np.repeat(np.cumsum(lengths + DEPTH) - np.cumsum(sizes), sizes)
     grams = np.zeros(len(at), np.int64)
     for back in range(DEPTH, -1, -1):
         grams = grams << 8 | data[at - back]
-    return grams, starts
+    return grams, sizes
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            grams, starts = grams_of(batch["unit"].to_pylist())
-            sizes = np.diff(starts, append=len(grams))
+            grams, sizes = grams_of(batch["unit"].to_pylist())
             found, place = np.unique(grams, return_inverse=True)
             n = np.zeros(len(found), np.int64)
             np.add.at(n, place, np.repeat(batch["n"].to_numpy(), sizes))
@@ -184,14 +185,15 @@ def _blocks(scores: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _add_up(units: list[bytes], grams: np.ndarray, values: np.ndarray) -> list[tuple[float]]:
     if not units:
         return []
-    wanted, starts = grams_of(units)
+    wanted, sizes = grams_of(units)
     at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
     found = np.where(grams[at] == wanted, values[at], 0.0)
-    return [(s,) for s in np.add.reduceat(found.astype(np.float64), starts).tolist()]
+    sums, ends = np.append(0.0, np.cumsum(found, dtype=np.float64)), np.cumsum(sizes)
+    return [(s,) for s in (sums[ends] - sums[ends - sizes]).tolist()]
 
 
 def score_units(counts: DataFrame) -> DataFrame:
-    """Add ``score``, the model's log10 probability of each unit's word and its end."""
+    """Add ``score``, the model's log10 probability of the bytes each unit accounts for."""
     grams = (counts.select("unit", "n").mapInArrow(_count_grams, "gram bigint, n bigint")
              .groupBy("gram").agg(F.sum("n").alias("n")))
     scores = staged(gram_scores(staged(grams, "tree-grams")), "tree-scores")
@@ -222,9 +224,10 @@ def _score_texts(texts: list[bytes | None], table) -> list[tuple]:
     places, known, base, score = table
     out = []
     for text in texts:
-        units = units_of(text)
+        words = words_of(text)
+        units = words + starts_of(words)
         at = np.fromiter(map(places.get, units, repeat(-1)), np.int64, len(units))
-        out.append((len(units), int(known[at].sum()), float(base[at].sum()), float(score[at].sum()),
+        out.append((len(words), int(known[at].sum()), float(base[at].sum()), float(score[at].sum()),
                     list(compress(units, at < 0))))
     return out
 
@@ -239,14 +242,13 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     """
     held = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"),
                        held_out.alias("held_out"))
-    counts = staged(with_words(staged(unit_counts(held), "tree-counts")), "tree-counts")
-    units = score_units(counts)
-    total = units.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    distinct = units.where("n_word > 0").select("word").distinct().count()
+    units = score_units(staged(unit_counts(held), "tree-counts"))
+    total, distinct = units.where("is_word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    units = units.withColumn("n", F.expr("if(is_word, n, 0)"))  # starts only add to the score
     step = F.floor(F.log2("n_all") * 8)
     least = _frequent(units)
-    top = units.where(step >= F.lit(least)).select("unit", "n_word", "score").toArrow()
-    n = top["n_word"].to_numpy()
+    top = units.where(step >= F.lit(least)).select("unit", "n", "score").toArrow()
+    n = top["n"].to_numpy()
     table = ({u: i for i, u in enumerate(top["unit"].to_pylist())}, np.append(n > 0, False),
              np.append(np.log10(n + 1.0), 0.0), np.append(top["score"].to_numpy(), 0.0))
     shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -254,9 +256,9 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     parts = staged(held.withColumn("part", take(F.col("text"))).select("doc_id", "held_out", "part.*")
                    .withColumn("row", F.monotonically_increasing_id()), "tree-documents")
     rare = (parts.select("row", F.explode("rare").alias("unit"))
-            .join(units.where(step < F.lit(least)).select("unit", "n_word", "score"), "unit")
-            .groupBy("row").agg(F.count_if(F.col("n_word") > 0).alias("more_known"),
-                                F.sum(F.log10(F.col("n_word") + 1.0)).alias("more_base"),
+            .join(units.where(step < F.lit(least)).select("unit", "n", "score"), "unit")
+            .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"),
+                                F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"),
                                 F.sum("score").alias("more_score")))
     with_rare = lambda c, more: F.col(c) + F.coalesce(F.col(more), F.lit(0))
     return parts.join(rare, "row", "left").select(
