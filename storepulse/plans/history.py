@@ -55,21 +55,28 @@ def spike_drivers(clean: DataFrame, calendar: DataFrame, products: DataFrame, sc
 
 def incremental_refresh(spark: SparkSession, raw: DataFrame, calendar: DataFrame, warehouse: str,
                         cut: datetime, run_ts: datetime) -> DataFrame:
-    """Bring stored scores up to date after rows loaded later than ``cut``.
-
-    The state is the clean table and the anomaly table (partitioned by sale
-    date) built from rows loaded at or before ``cut``. New rows are upserted
-    into the touched date partitions of the clean table; only those days'
-    totals are recomputed, the day series (one row per day) is rescored,
-    and only days whose values changed are rewritten.
-    """
+    """Build clean and scored tables as of ``cut``, then add the rows loaded later."""
     loaded = F.col("load_timestamp").isNotNull() & (F.col("load_timestamp") <= F.lit(cut))
     clean = jobs.store_clean(spark, raw.where(loaded), warehouse, by_date=True)
     scores_path = io.table_path(warehouse, jobs.SCORED)
     state = io.conform(anomaly.anomaly_results(clean, calendar, run_ts), schemas.ANOMALY)
     io.replace_table(state, scores_path, ["sale_date"])
 
-    dates = upsert_latest(spark, io.table_path(warehouse, jobs.CLEAN), raw.where(~loaded))
+    return refresh_scores(spark, raw.where(~loaded), calendar, warehouse, run_ts)
+
+
+def refresh_scores(spark: SparkSession, new_rows: DataFrame, calendar: DataFrame, warehouse: str,
+                   run_ts: datetime) -> DataFrame:
+    """Bring the stored clean and anomaly tables up to date with new raw rows.
+
+    New rows are upserted into the touched date partitions of the clean
+    table; only those days' totals are recomputed, the day series (one row
+    per day) is rescored, and only days whose values changed are rewritten.
+    After a stop, call it again with the same rows.
+    """
+    scores_path = io.table_path(warehouse, jobs.SCORED)
+    io.finish_replace(spark, scores_path)
+    dates = upsert_latest(spark, io.table_path(warehouse, jobs.CLEAN), new_rows)
     stored = spark.read.parquet(scores_path).select(*[c for c, _ in schemas.ANOMALY])
     clean = spark.read.parquet(io.table_path(warehouse, jobs.CLEAN))
     fresh = anomaly.daily_totals(clean.where(on_dates([d for d in dates if d is not None])), calendar)
@@ -84,10 +91,7 @@ def incremental_refresh(spark: SparkSession, raw: DataFrame, calendar: DataFrame
         same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
     changed = (rescored.alias("n").join(stored.alias("o"), "sale_date", "left")
                .where(~same).select("sale_date", *[F.col(f"n.{c}").alias(c) for c in value_cols]))
-    stage = scores_path + "_changes"
-    io.replace_table(changed.select(*[c for c, _ in schemas.ANOMALY]), stage)
-    io.replace_partitions(spark.read.parquet(stage).select(*[c for c, _ in schemas.ANOMALY]),
-                          scores_path, ["sale_date"])
+    io.replace_safely(changed.select(*[c for c, _ in schemas.ANOMALY]), scores_path, ["sale_date"])
     return spark.read.parquet(scores_path).select(*[c for c, _ in schemas.ANOMALY])
 
 

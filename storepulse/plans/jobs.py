@@ -129,18 +129,16 @@ def merge_feed(spark: SparkSession, clean_path: str, source: DataFrame) -> None:
     The clean table is partitioned by date. Only dates the source touches
     (a list bounded by the calendar, used as a partition filter) are read,
     merged under the latest-version rule and rewritten; other partitions
-    are left as they are. The merged rows are staged first so a
-    partition is never overwritten while it is being read.
+    are left as they are. A merge stopped while it overwrites partitions
+    is completed by the next one.
     """
+    io.finish_replace(spark, clean_path)
     src = feed.merge_source(source)
     dates = [r[0] for r in src.select("date").distinct().collect()]
     known = F.col("date").isin(dates) if dates else F.lit(False)
     target = spark.read.parquet(clean_path).select(*schemas.FACT_COLUMNS)
     merged = dedup.keep_latest(target.where(known).unionByName(src))
-    stage = clean_path.rstrip("/") + "_merge_stage"
-    io.replace_table(merged, stage)
-    io.replace_partitions(by_date_ranges(spark.read.parquet(stage).select(*schemas.FACT_COLUMNS)),
-                          clean_path, ["date"])
+    io.replace_safely(merged, clean_path, ["date"], schemas.BUSINESS_KEY)
 
 
 # ---- transform ------------------------------------------------------------

@@ -68,6 +68,41 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_safely(df: DataFrame, path: str, partition_by=None, order=None) -> None:
+    """Replace the table at ``path``, or the partitions ``df`` holds rows for, so that a stop loses nothing.
+
+    The rows are staged first, and a marker beside the table names the stage
+    until the table holds them. Callers run :func:`finish_replace` before they
+    read the table, which completes a write that was stopped halfway. ``order``
+    names columns to range-partition the rows by.
+    """
+    stage = path.rstrip("/") + "_stage"
+    replace_table(df, stage)
+    write_marker(df.sparkSession, _pending(path),
+                 {"stage": stage, "partition_by": list(partition_by or ()), "order": list(order or ())})
+    finish_replace(df.sparkSession, path)
+
+
+def finish_replace(spark: SparkSession, path: str) -> None:
+    """Complete a write of :func:`replace_safely` that was stopped; nothing to do otherwise."""
+    pending = read_marker(spark, _pending(path)) or {}
+    if not pending.get("stage"):
+        return
+    rows = spark.read.parquet(pending["stage"])
+    if pending["order"]:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(n, *pending["order"])
+    if pending["partition_by"]:
+        replace_partitions(rows, path, pending["partition_by"])
+    else:
+        replace_table(rows, path)
+    write_marker(spark, _pending(path), {"stage": None})
+
+
+def _pending(path: str) -> str:
+    return path.rstrip("/") + "_pending.json"
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Add the rows of ``df`` to the table at ``path`` (created if absent)."""
     df.write.mode("append").parquet(path)
@@ -100,7 +135,7 @@ def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
 
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
-    """Read a marker written by :func:`write_marker`, or None when absent."""
+    """Read a marker written by :func:`write_marker`, or None when absent or cut short."""
     if not exists(spark, path):
         return None
     fs, hpath = _fs(spark, path)
@@ -108,6 +143,8 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
             spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return json.loads(reader.readLine())
+        return json.loads(reader.readLine() or "null")
+    except ValueError:
+        return None
     finally:
         stream.close()

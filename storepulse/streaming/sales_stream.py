@@ -77,20 +77,15 @@ def upsert_latest(spark: SparkSession, clean_path: str, rows: DataFrame) -> list
 
     Only partitions of dates present in ``rows`` are read (pruned by an
     ``isin`` filter on the partition column) and rewritten, null dates
-    included. The merged rows are staged before the overwrite.
+    included. A write stopped halfway is completed before the table is read.
     """
+    io.finish_replace(spark, clean_path)
     rows = rows.select(*schemas.FACT_COLUMNS)
     dates = touched_dates(rows)
     if io.exists(spark, clean_path):
         target = spark.read.parquet(clean_path).select(*schemas.FACT_COLUMNS)
         rows = target.where(on_dates(dates)).unionByName(rows)
-    stage = clean_path.rstrip("/") + "_stage"
-    io.replace_table(dedup.keep_latest(rows), stage)
-    staged = spark.read.parquet(stage).select(*schemas.FACT_COLUMNS)
-    if io.exists(spark, clean_path):
-        io.replace_partitions(jobs.by_date_ranges(staged), clean_path, ["date"])
-    else:
-        io.replace_table(jobs.by_date_ranges(staged), clean_path, ["date"])
+    io.replace_safely(dedup.keep_latest(rows), clean_path, ["date"], schemas.BUSINESS_KEY)
     return dates
 
 
@@ -109,12 +104,11 @@ def refresh_totals(spark: SparkSession, warehouse: str, calendar: DataFrame, dat
     io.replace_partitions(fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                           io.table_path(warehouse, TOTALS_UPDATES), ["batch_id"])
     path = io.table_path(warehouse, TOTALS)
+    io.finish_replace(spark, path)
     if io.exists(spark, path):
         kept = spark.read.parquet(path).join(fresh.select("date"), "date", "left_anti")
         fresh = kept.unionByName(fresh)
-    stage = path + "_stage"
-    io.replace_table(fresh, stage)
-    io.replace_table(spark.read.parquet(stage), path)
+    io.replace_safely(fresh, path)
     return spark.read.parquet(path)
 
 
@@ -159,6 +153,7 @@ def relabel_days(spark: SparkSession, warehouse: str, totals: DataFrame, batch_i
                            F.col("daily_sales").cast("decimal(15,2)").alias("daily_sales"),
                            "rolling_7day", "pct_deviation", "anomaly_type")
     path = io.table_path(warehouse, LABELS)
+    io.finish_replace(spark, path)
     if io.exists(spark, path):
         before = spark.read.parquet(path).select("sale_date", F.col("anomaly_type").alias("_before"))
         changed = scored.join(before, "sale_date", "left").where(
@@ -167,9 +162,7 @@ def relabel_days(spark: SparkSession, warehouse: str, totals: DataFrame, batch_i
         changed = scored
     io.replace_partitions(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                           io.table_path(warehouse, LABEL_CHANGES), ["batch_id"])
-    stage = path + "_stage"
-    io.replace_table(scored, stage)
-    io.replace_table(spark.read.parquet(stage), path)
+    io.replace_safely(scored, path)
 
 
 def stream_anomaly_monitor(spark: SparkSession, source: str, calendar: DataFrame, warehouse: str,
