@@ -42,8 +42,8 @@ START = DEPTH - 1
 COUNTED_UNITS = 300_000
 #: Frequent units broadcast for scoring documents.
 FREQUENT_UNITS = 400_000
-#: N-grams broadcast at a time for scoring words.
-GRAM_BLOCK = 4_000_000
+#: Bytes of the longest unit that is broadcast.
+LONGEST_FREQUENT = 64
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -172,37 +172,23 @@ def gram_scores(grams: DataFrame) -> DataFrame:
     return decided.join(mixed, "node").groupBy("gram").agg(F.sum(bit).alias("score"))
 
 
-def _blocks(scores: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted n-grams and their scores, in blocks that fit a broadcast."""
-    count = scores.count() // GRAM_BLOCK + 1
-    for i in range(count):
-        own = scores.where(F.pmod(F.xxhash64("gram"), F.lit(count)) == i).toArrow().combine_chunks()
-        grams, values = own["gram"].to_numpy(), own["score"].to_numpy()
-        order = np.argsort(grams)
-        yield grams[order], values[order].astype(np.float32)
-
-
-def _add_up(units: list[bytes], grams: np.ndarray, values: np.ndarray) -> list[tuple[float]]:
-    if not units:
-        return []
-    wanted, sizes = grams_of(units)
-    at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
-    found = np.where(grams[at] == wanted, values[at], 0.0)
-    sums, ends = np.append(0.0, np.cumsum(found, dtype=np.float64)), np.cumsum(sizes)
-    return [(s,) for s in (sums[ends] - sums[ends - sizes]).tolist()]
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            grams, sizes = grams_of(batch["unit"].to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch["row"].to_numpy(), sizes)), pa.array(grams)], ["row", "gram"])
 
 
 def score_units(counts: DataFrame) -> DataFrame:
     """Add ``score``, the model's log10 probability of the bytes each unit accounts for."""
-    grams = (counts.select("unit", "n").mapInArrow(_count_grams, "gram bigint, n bigint")
+    units = staged(counts.withColumn("row", F.monotonically_increasing_id()), "tree-counts")
+    grams = (units.select("unit", "n").mapInArrow(_count_grams, "gram bigint, n bigint")
              .groupBy("gram").agg(F.sum("n").alias("n")))
-    scores = staged(gram_scores(staged(grams, "tree-grams")), "tree-scores")
-    scored = counts.withColumn("score", F.lit(0.0))
-    for block in _blocks(scores):
-        shared = counts.sparkSession.sparkContext.broadcast(block)
-        add_up = text_function("score double", lambda units, s=shared: _add_up(units, *s.value))
-        scored = staged(scored.withColumn("score", F.col("score") + add_up(F.col("unit"))["score"]), "tree-units")
-    return scored
+    scores = gram_scores(staged(grams, "tree-grams"))
+    sums = (units.select("row", "unit").mapInArrow(_list_grams, "row bigint, gram bigint")
+            .join(scores, "gram").groupBy("row").agg(F.sum("score").alias("score")))
+    return staged(units.join(sums, "row", "left").drop("row").fillna(0.0, "score"), "tree-units")
 
 
 def _frequent(units: DataFrame) -> int:
@@ -242,12 +228,12 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     """
     held = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"),
                        held_out.alias("held_out"))
-    units = score_units(staged(unit_counts(held), "tree-counts"))
+    units = score_units(unit_counts(held))
     total, distinct = units.where("is_word").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     units = units.withColumn("n", F.expr("if(is_word, n, 0)"))  # starts only add to the score
-    step = F.floor(F.log2("n_all") * 8)
-    least = _frequent(units)
-    top = units.where(step >= F.lit(least)).select("unit", "n", "score").toArrow()
+    frequent = ((F.floor(F.log2("n_all") * 8) >= F.lit(_frequent(units)))
+                & (F.length("unit") <= LONGEST_FREQUENT))
+    top = units.where(frequent).select("unit", "n", "score").toArrow()
     n = top["n"].to_numpy()
     table = ({u: i for i, u in enumerate(top["unit"].to_pylist())}, np.append(n > 0, False),
              np.append(np.log10(n + 1.0), 0.0), np.append(top["score"].to_numpy(), 0.0))
@@ -256,7 +242,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     parts = staged(held.withColumn("part", take(F.col("text"))).select("doc_id", "held_out", "part.*")
                    .withColumn("row", F.monotonically_increasing_id()), "tree-documents")
     rare = (parts.select("row", F.explode("rare").alias("unit"))
-            .join(units.where(step < F.lit(least)).select("unit", "n", "score"), "unit")
+            .join(units.where(~frequent).select("unit", "n", "score"), "unit")
             .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"),
                                 F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"),
                                 F.sum("score").alias("more_score")))
