@@ -10,8 +10,9 @@ estimate), and weighting mixes the estimates of all depths by how well each
 explains the training text. The result is a code length for every byte.
 
 Everything learned is a distributed table that grows with the corpus: word
-counts, byte n-grams made from them, and the tree, built depth by depth with
-joins and sums. Only the first bytes of a word can see the word before. So a word
+counts, byte n-grams made from them, and the tree. Tasks weight its far contexts
+where n-grams that share their nearest bytes lie together; joins and sums weight
+the near ones, depth by depth. Only the first bytes of a word can see the word before. So a word
 is scored as two units: its start, after the end of the word before, and the word
 itself for the bytes that follow. There are few different starts, and a unit is
 scored once, however often it occurs. Documents then add up the scores of their
@@ -38,6 +39,10 @@ DEPTH = 5
 LEAD = 2
 #: Bytes of a word whose contexts reach beyond it.
 START = DEPTH - 1
+#: Context bytes that n-grams weighted together share.
+NEAR = 3
+#: N-grams weighted at a time, unless more share their nearest bytes.
+RUN_GRAMS = 200_000
 #: Distinct units a task counts before it hands them on.
 COUNTED_UNITS = 300_000
 #: Frequent units broadcast for scoring documents.
@@ -113,63 +118,128 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
 
 
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series, shifted to where it is exact to about ten digits."""
+def _log_gamma(x, ln):
+    """Stirling's series, shifted to where it is exact to about ten digits; for columns and arrays."""
     z, product = x + 6, x
     for i in range(1, 6):
         product = product * (x + i)
-    return ((z - 0.5) * F.log(z) - z + 0.5 * log(2 * pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
-            + 1 / (1260 * z * z * z * z * z) - F.log(product))
+    return ((z - 0.5) * ln(z) - z + 0.5 * log(2 * pi) + 1 / (12 * z) - 1 / (360 * z * z * z)
+            + 1 / (1260 * z * z * z * z * z) - ln(product))
 
 
-def _estimate(zeros: str, ones: str) -> Column:
+def _estimate(zeros, ones, ln):
     """Log probability that a Krichevsky-Trofimov estimator gives to the counts."""
-    a, b = F.col(zeros).cast("double"), F.col(ones).cast("double")
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - log(pi)
+    return _log_gamma(zeros + 0.5, ln) + _log_gamma(ones + 0.5, ln) - _log_gamma(zeros + ones + 1.0, ln) - log(pi)
 
 
-def _decisions(grams: DataFrame) -> DataFrame:
-    """The eight decisions of each n-gram's last byte. A node number joins the context
-    with the bits already decided, after a leading one."""
-    node = F.expr("gram & -256 | shiftright(256 | gram & 255, 8 - step)")
-    one = F.expr("shiftright(gram & 255, 7 - step) & 1").cast("int")
-    return (grams.withColumn("step", F.explode(F.array(*map(F.lit, range(8)))))
-            .select("gram", "n", node.alias("node"), one.alias("one")))
+def _kept(context_bytes: int) -> int:
+    """Mask of a node number, or an n-gram, with so many context bytes."""
+    return (1 << 8 * (context_bytes + 1)) - 1
+
+
+def far_contexts(grams: np.ndarray, n: np.ndarray, step: int) -> tuple[np.ndarray, tuple]:
+    """Weight the contexts of ``NEAR`` bytes and more for one of a byte's eight decisions.
+
+    A node number joins the context with the bits already decided, after a
+    leading one. Returns the probability that these contexts give to every
+    n-gram's own bit, and the nodes of ``NEAR`` bytes: numbers, zeros, ones and
+    weighted log probabilities.
+    """
+    byte = grams & 255
+    one = byte >> 7 - step & 1
+    nodes, place = np.unique(grams & -256 | (256 | byte) >> 8 - step, return_inverse=True)
+    zeros, ones = np.bincount(place, n * (1 - one)), np.bincount(place, n * one)
+    weighted = _estimate(zeros, ones, np.log)
+    levels = [(place, 1.0, (ones + 0.5) / (zeros + ones + 1))]
+    for depth in range(DEPTH - 1, NEAR - 1, -1):
+        nodes, place = np.unique(nodes & _kept(depth), return_inverse=True)
+        zeros, ones, deeper = (np.bincount(place, v) for v in (zeros, ones, weighted))
+        # Half the weight for a node's own estimate, half for the deeper contexts.
+        estimate = _estimate(zeros, ones, np.log)
+        both = np.logaddexp(estimate, deeper)
+        weighted = both - log(2)
+        levels.append((place, np.exp(estimate - both), (ones + 0.5) / (zeros + ones + 1)))
+    one_p, rest = 0.0, 1.0
+    for place, own, likely in reversed(levels):
+        one_p, rest = (one_p + rest * own * likely)[place], (rest * (1 - own))[place]
+    return np.where(one == 1, one_p, 1 - one_p), (nodes, zeros, ones, weighted)
+
+
+FAR = "number bigint, zeros double, ones double, weighted double, given array<float>"
+
+
+def _weigh_far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams with what far contexts give their bits, and the nodes above those contexts.
+
+    Rows come sorted by their nearest ``NEAR`` context bytes and are handled in
+    runs that keep equal ones together; at most 256 ** 3 n-grams share them.
+    """
+    names = [part.split()[0] for part in FAR.split(", ")]
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        grams, n = map(np.concatenate, zip(*held))
+        given = np.empty((len(grams), 8), np.float32)
+        for step in range(8):
+            given[:, step], nodes = far_contexts(grams, n, step)
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, nodes), pa.nulls(len(nodes[0]), pa.list_(pa.float32()))], names)
+        none = pa.nulls(len(grams), pa.float64())
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(grams) + 1, dtype=np.int32) * 8), given.ravel())
+        yield pa.RecordBatch.from_arrays([pa.array(grams), none, none, none, lists], names)
+
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in batches:
+        grams, n = batch["gram"].to_numpy(), batch["n"].to_numpy()
+        if held and sum(len(g) for g, _ in held) >= RUN_GRAMS:
+            near = np.append(held[-1][0][-1:], grams) >> 8 & _kept(NEAR - 1)
+            changes = np.flatnonzero(np.diff(near))
+            if len(changes):
+                yield from rows([*held, (grams[:changes[-1]], n[:changes[-1]])])
+                held, grams, n = [], grams[changes[-1]:], n[changes[-1]:]
+        if len(grams):
+            held.append((grams, n))
+    if held:
+        yield from rows(held)
 
 
 def gram_scores(grams: DataFrame) -> DataFrame:
     """``gram`` and ``score``: log10 probability of its last byte after the others.
 
     ``grams`` holds training counts ``n``, zero for n-grams seen elsewhere only;
-    their nodes then have the estimates of an empty context.
+    their nodes then have the estimates of an empty context. Far contexts are
+    weighted where their n-grams lie together, the few near ones by joins.
     """
-    decided = _decisions(grams)
-    level = decided.groupBy("node").agg(F.sum(F.expr("if(one = 0, n, 0)")).alias("zeros"),
-                                        F.sum(F.expr("if(one = 1, n, 0)")).alias("ones"))
-    level = staged(level.withColumns({"weighted": _estimate("zeros", "ones"), "own": F.lit(1.0)}), "tree-level")
-    levels = [level]
-    for depth in range(DEPTH - 1, -1, -1):
-        above = F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1).cast("long"))
-        sums = level.groupBy(above.alias("node")).agg(
+    nearest = F.shiftright("gram", 8).bitwiseAND(F.lit(_kept(NEAR - 1)))
+    far = staged(grams.withColumn("near", nearest).repartition("near").sortWithinPartitions("near")
+                 .select("gram", "n").mapInArrow(_weigh_far, FAR), "tree-far")
+    level, levels = far.where("given is null").withColumnRenamed("number", "node"), []
+    for depth in range(NEAR - 1, -1, -1):
+        sums = level.groupBy(F.col("node").bitwiseAND(F.lit(_kept(depth))).alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
-        # Half the weight for this node's own estimate, half for the deeper contexts.
-        own = F.col("estimate") - F.greatest("estimate", "deeper")
-        deeper = F.col("deeper") - F.greatest("estimate", "deeper")
-        level = staged(sums.withColumn("estimate", _estimate("zeros", "ones")).select(
-            "node", "zeros", "ones",
-            (F.greatest("estimate", "deeper") + F.log(0.5 * (F.exp(own) + F.exp(deeper)))).alias("weighted"),
-            (F.exp(own) / (F.exp(own) + F.exp(deeper))).alias("own")), "tree-level")
+        most = F.greatest("estimate", "deeper")
+        own, deeper = F.exp(F.col("estimate") - most), F.exp(F.col("deeper") - most)
+        level = staged(sums.withColumn("estimate", _estimate(F.col("zeros"), F.col("ones"), F.log)).select(
+            "node", "zeros", "ones", (most + F.log(0.5 * (own + deeper))).alias("weighted"),
+            (own / (own + deeper)).alias("own")), "tree-level")
         levels.append(level)
     likely = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
     mixed = levels.pop().select("node", (F.col("own") * likely).alias("one_p"), (1 - F.col("own")).alias("rest"))
-    for depth in range(1, DEPTH + 1):
-        above = F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1).cast("long"))
+    for depth in range(1, NEAR):
+        above = F.col("node").bitwiseAND(F.lit(_kept(depth - 1)))
         mixed = (levels.pop().withColumn("above", above)
                  .join(mixed.withColumnRenamed("node", "above"), "above")
                  .select("node", (F.col("one_p") + F.col("rest") * F.col("own") * likely).alias("one_p"),
                          (F.col("rest") * (1 - F.col("own"))).alias("rest")))
-    bit = F.log10(F.when(F.col("one") == 1, F.col("one_p")).otherwise(1 - F.col("one_p")))
-    return decided.join(mixed, "node").groupBy("gram").agg(F.sum(bit).alias("score"))
+    # What near contexts give the eight bits of a byte, and the weight they leave to far ones.
+    found = far.where("given is not null").withColumn("end", F.col("number").bitwiseAND(F.lit(_kept(NEAR - 1))))
+    bits = (found.select("end").distinct().withColumn("step", F.explode(F.array(*map(F.lit, range(8)))))
+            .withColumns({"node": F.expr("end & -256 | shiftright(256 | end & 255, 8 - step)"),
+                          "one": F.expr("shiftright(end & 255, 7 - step) & 1")})
+            .join(mixed, "node")
+            .withColumn("near", F.expr("if(one = 1, one_p, 1 - rest - one_p)"))
+            .groupBy("end").agg(F.array_sort(F.collect_list(F.struct("step", "near", "rest"))).alias("bits")))
+    score = sum(F.log10(F.col("bits")[i]["near"] + F.col("bits")[i]["rest"] * F.col("given")[i]) for i in range(8))
+    return found.join(bits, "end").select(F.col("number").alias("gram"), score.alias("score"))
 
 
 def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
