@@ -14,9 +14,14 @@ from storepulse.llm.texts import read, staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
-    found = language.identify(docs.withColumn("_own", F.struct(*docs.columns)).select("_own", "text"),
-                              language.train(docs))
+    """Documents in a language that the labelled ones teach; texts without letters go.
+
+    Where no document has a label, there is no language to tell apart, and all others stay.
+    """
+    model = language.train(docs)
+    if model is None:
+        return language.with_letters(docs)
+    found = language.identify(docs.withColumn("_own", F.struct(*docs.columns)).select("_own", "text"), model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select("_own.*")
 
 

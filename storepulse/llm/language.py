@@ -32,10 +32,14 @@ RIDGE = 1e-2
 BLOCK = 128
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def spectrum(text: str | None) -> np.ndarray:
     """Sorted codes of the distinct 1- to 3-grams of letters; words are padded with spaces."""
     letters = NOT_LETTERS.sub(" ", text or "").lower().strip()
-    if not any(map(str.isalpha, letters)):
+    if not has_letter(letters):
         return np.empty(0, np.int64)
     codes = np.frombuffer(f"  {letters}  ".encode("utf-32-le"), np.uint32).astype(np.int64)
     threes = np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])
@@ -117,3 +121,9 @@ def identify(docs: DataFrame, model: KernelClassifier | None, text: str = "text"
     return (docs.withColumn("_predicted", predict(F.col(text)))
             .withColumns({"lang_pred": F.col("_predicted.lang_pred"),
                           "score": F.col("_predicted.score")}).drop("_predicted"))
+
+
+def with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows whose text has a letter; null texts have none."""
+    lettered = text_function("found boolean", lambda texts: [(has_letter(t),) for t in texts])
+    return docs.where(lettered(F.col(text))["found"])
