@@ -12,7 +12,6 @@ company with the listed ones come to count as well.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
 from zlib import crc32
@@ -21,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.texts import ascii_lower, text_function
+from storepulse.llm.texts import ascii_lower, staged, text_function
 
 #: Domain and path prefix, and the verdict for what lies below.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -32,8 +31,6 @@ TOPIC_WORDS = ("adult", "ads", "bet", "bets", "betting", "casino", "escort", "ga
 HOST_WORDS = ("best", "blog", "book", "buy", "cheap", "club", "com", "daily", "data", "example", "farm", "free",
               "game", "games", "home", "info", "live", "mail", "market", "media", "net", "news", "online", "org",
               "play", "shop", "site", "store", "the", "top", "track", "travel", "web", "win", "world", "www")
-#: Distinct words of host names that the splitter may know; the most frequent ones stay.
-VOCABULARY = 50_000
 #: Slots for word counts; words share a slot when their hashes meet.
 SLOTS = 1 << 16
 LONGEST_WORD = 24
@@ -78,26 +75,66 @@ class Splitter:
             end = back[end]
         return words[::-1]
 
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of the host, split, and of the path as they stand."""
-        return ([w for name in WORDS.findall(host) for w in self.split(name)]
-                + WORDS.findall(path.lower()))
 
+def _stretches(name: str) -> tuple[list[str]]:
+    """Distinct parts of ``name`` that can be words."""
+    return (list({name[i:j] for i in range(len(name)) for j in range(i + 2, min(len(name), i + LONGEST_WORD) + 1)}),)
 
-def train_splitter(hosts: DataFrame) -> Splitter:
-    """Learn from the parts of the distinct hosts; a part counts once for each host.
 
-    Parts that hold a longer topic word are no words of their own but are split.
+def split_names(hosts: DataFrame) -> DataFrame:
+    """``host`` and ``words``, those of all its parts, for distinct hosts.
+
+    The parts are the words to learn from; the URLs of a host don't matter. Parts
+    that hold a longer topic word are no words of their own but are split. Each
+    distinct part meets the counts of the words inside it in a join, so there
+    may be any number of words.
     """
+    find = text_function("names array<string>", lambda rows: [(WORDS.findall(h),) for h in rows])
+    named = staged(hosts.select("host", F.posexplode(find(F.col("host"))["names"]).alias("at", "name")), "url-names")
+    names = staged(named.groupBy("name").count().withColumn("id", F.monotonically_increasing_id()), "url-distinct-names")
     topics = "|".join(w for w in TOPIC_WORDS if len(w) > 3)
-    parts = (hosts.select(F.explode(F.regexp_extract_all("host", F.lit("([a-z]+)"), 1)).alias("word"))
-             .where(F.length("word").between(2, LONGEST_WORD) & ~F.col("word").rlike(topics)).groupBy("word").count()
-             .orderBy(F.desc("count"), "word").limit(VOCABULARY).collect())
-    counts = {r["word"]: r["count"] for r in parts}
-    listed = 1 + max(counts.values(), default=0)
-    counts |= {w: counts.get(w, 0) + listed for w in (*TOPIC_WORDS, *HOST_WORDS)}
-    total = sum(counts.values())
-    return Splitter({w: -log(c / total) for w, c in counts.items()}, log(total) + 3)
+    own = names.where(F.col("name").rlike("^[a-z]+$") & F.length("name").between(2, LONGEST_WORD)
+                      & ~F.col("name").rlike(topics)).select(F.col("name").alias("word"), "count")
+    n_words, most = own.agg(F.sum("count"), F.max("count")).first()
+    listed = [*TOPIC_WORDS, *HOST_WORDS]
+    boost = 1 + (most or 0)
+    total = (n_words or 0) + boost * len(listed)
+    usual = {r["word"]: r["count"] for r in own.where(F.col("word").isin(listed)).collect()}
+    usual = {w: -log((usual.get(w, 0) + boost) / total) for w in listed}
+
+    stretches = text_function("words array<string>", lambda rows: [_stretches(n) for n in rows])
+    inside = (names.select("id", F.explode(stretches(F.col("name"))["words"]).alias("word"))
+              .join(own.where(~F.col("word").isin(listed)), "word")
+              .groupBy("id").agg(F.collect_list(F.struct("word", "count")).alias("known")))
+    split = text_function("words array<string>", lambda rows: [
+        (Splitter(usual | {k["word"]: -log(k["count"] / total) for k in r["known"] or ()}, log(total) + 3)
+         .split(r["name"]),) for r in rows])
+    words = staged(names.join(inside, "id", "left").select(
+        "name", split(F.struct("name", "known"))["words"].alias("words")), "url-name-words")
+    return (named.join(words, "name").groupBy("host")
+            .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda n: n["words"]))
+                 .alias("words")))
+
+
+def weigh(seen: DataFrame) -> DataFrame:
+    """``host``, ``plain`` and ``score`` of distinct URLs, learned from all of them."""
+    slots = text_function("slots array<int>", lambda rows: [([crc32(t.encode()) % SLOTS for t in r],) for r in rows])
+    seen = seen.withColumn("slots", slots(F.col("words"))["slots"])
+    counts = (seen.select("listed", "count", F.explode("slots").alias("slot"))
+              .groupBy("slot").agg(F.sum(F.expr("if(listed, count, 0)")).alias("bad"),
+                                   F.sum(F.expr("if(listed, 0, count)")).alias("good")).collect())
+    bad, good = np.zeros(SLOTS), np.zeros(SLOTS)
+    for row in counts:
+        bad[row["slot"]] += row["bad"]
+        good[row["slot"]] += row["good"]
+    smoothed = lambda n: np.log((n + 1) / (n.sum() + len(counts) + 1))  # one more for unseen words
+    odds = smoothed(bad) - smoothed(good)
+    n_bad, n_good = seen.agg(F.sum(F.expr("if(listed, count, 0)")), F.sum(F.expr("if(listed, 0, count)"))).first()
+    prior = log(((n_bad or 0) + 1) / ((n_good or 0) + 1))
+    table = seen.sparkSession.sparkContext.broadcast(odds)
+    add = text_function("score double", lambda rows: [(float(prior + table.value[r].sum()),) for r in rows])
+    return seen.select("host", "plain", F.when(F.col("host") == "", min(0.0, prior))
+                       .otherwise(add(F.col("slots"))["score"]).alias("score"))
 
 
 def judge(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url") -> DataFrame:
@@ -110,36 +147,21 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url") ->
     """
     host, path = split_url(F.col(url))
     parsed = pages.withColumns({"host": host, "path": path})
-    splitter = pages.sparkSession.sparkContext.broadcast(train_splitter(parsed.select("host").distinct()))
-    words = text_function("slots array<int>, listed boolean", lambda rows: [
-        _slots(splitter.value.tokens(r["host"], r["path"])) for r in rows])
-    tokens = words(F.struct("host", F.regexp_replace("path", "[0-9]+", "").alias("path")))
     # Paths of one host differ mostly in their numbers, so few distinct ones remain.
-    seen = (parsed.select("host", F.regexp_replace("path", "[0-9]+", "").alias("path")).groupBy("host", "path").count()
-            .withColumn("words", tokens).select("words.*", "count"))
-    counts = (seen.select("listed", "count", F.explode("slots").alias("slot"))
-              .groupBy("slot").agg(F.sum(F.expr("if(listed, count, 0)")).alias("bad"),
-                                   F.sum(F.expr("if(listed, 0, count)")).alias("good")).collect())
-    bad, good = np.zeros(SLOTS), np.zeros(SLOTS)
-    for row in counts:
-        bad[row["slot"]] += row["bad"]
-        good[row["slot"]] += row["good"]
-    smoothed = lambda n: np.log((n + 1) / (n.sum() + len(counts) + 1))  # one more for unseen words
-    odds = smoothed(bad) - smoothed(good)
-    n_bad, n_good = seen.agg(F.sum(F.expr("if(listed, count, 0)")), F.sum(F.expr("if(listed, 0, count)"))).first()
-    prior = log(((n_bad or 0) + 1) / ((n_good or 0) + 1))
-    table = pages.sparkSession.sparkContext.broadcast((odds, prior))
-    weigh = text_function("score double", lambda rows: [
-        (float(table.value[1] + table.value[0][_slots(splitter.value.tokens(r["host"], r["path"]))[0]].sum()),)
-        if r["host"] else (float(min(0.0, table.value[1])),) for r in rows])
+    plain = F.regexp_replace("path", "[0-9]+", "0")
+    seen = staged(parsed.select("host", plain.alias("plain")).groupBy("host", "plain").count(), "url-seen")
+    find = text_function("words array<string>", lambda paths: [(WORDS.findall(p.lower()),) for p in paths])
+    words = F.concat(F.coalesce("words", F.array().cast("array<string>")), find(F.col("plain"))["words"])
+    seen = seen.join(split_names(seen.select("host").distinct()), "host", "left").withColumn("words", words)
+    seen = staged(seen.withColumns({
+        "listed": F.arrays_overlap("words", F.array(*map(F.lit, TOPIC_WORDS))),
+        "id": F.monotonically_increasing_id()}), "url-words")
+    scores = staged(weigh(seen), "url-scores").select(
+        F.col("host").alias("_host"), F.col("plain").alias("_plain"), "score")
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     stated = F.lit(None).cast("string")
     for name, verdict in rules.items():
         stated = F.when(F.col("rule") == name, F.lit(verdict)).otherwise(stated)
-    return (parsed.withColumns({"score": weigh(F.struct("host", "path"))["score"], "rule": rule})
+    return (parsed.join(scores, (F.col("host") == F.col("_host")) & (plain == F.col("_plain")), "left")
+            .drop("_host", "_plain").withColumn("rule", rule)
             .withColumn("verdict", F.coalesce(stated, F.when(F.col("score") > 0, "block").otherwise("allow"))))
-
-
-def _slots(tokens: Sequence[str]) -> tuple[list[int], bool]:
-    """Slot of every word, by a hash that is the same on all machines, and whether one is listed."""
-    return [crc32(t.encode()) % SLOTS for t in tokens], any(t in TOPIC_WORDS for t in tokens)
