@@ -14,9 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from math import log
-from zlib import crc32
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +29,6 @@ TOPIC_WORDS = ("adult", "ads", "bet", "bets", "betting", "casino", "escort", "ga
 HOST_WORDS = ("best", "blog", "book", "buy", "cheap", "club", "com", "daily", "data", "example", "farm", "free",
               "game", "games", "home", "info", "live", "mail", "market", "media", "net", "news", "online", "org",
               "play", "shop", "site", "store", "the", "top", "track", "travel", "web", "win", "world", "www")
-#: Slots for word counts; words share a slot when their hashes meet.
-SLOTS = 1 << 16
 LONGEST_WORD = 24
 WORDS = re.compile(r"[a-z]+|[^\W\d_a-z]+")
 
@@ -117,24 +113,23 @@ def split_names(hosts: DataFrame) -> DataFrame:
 
 
 def weigh(seen: DataFrame) -> DataFrame:
-    """``host``, ``plain`` and ``score`` of distinct URLs, learned from all of them."""
-    slots = text_function("slots array<int>", lambda rows: [([crc32(t.encode()) % SLOTS for t in r],) for r in rows])
-    seen = seen.withColumn("slots", slots(F.col("words"))["slots"])
-    counts = (seen.select("listed", "count", F.explode("slots").alias("slot"))
-              .groupBy("slot").agg(F.sum(F.expr("if(listed, count, 0)")).alias("bad"),
-                                   F.sum(F.expr("if(listed, 0, count)")).alias("good")).collect())
-    bad, good = np.zeros(SLOTS), np.zeros(SLOTS)
-    for row in counts:
-        bad[row["slot"]] += row["bad"]
-        good[row["slot"]] += row["good"]
-    smoothed = lambda n: np.log((n + 1) / (n.sum() + len(counts) + 1))  # one more for unseen words
-    odds = smoothed(bad) - smoothed(good)
-    n_bad, n_good = seen.agg(F.sum(F.expr("if(listed, count, 0)")), F.sum(F.expr("if(listed, 0, count)"))).first()
+    """``host``, ``plain`` and ``score`` of distinct URLs, learned from all of them.
+
+    Every word has its own counts, in a table that joins the words of the URLs.
+    """
+    bad, good = F.expr("sum(if(listed, count, 0))"), F.expr("sum(if(listed, 0, count))")
+    counts = staged(seen.select("listed", "count", F.explode("words").alias("word"))
+                    .groupBy("word").agg(bad.alias("bad"), good.alias("good")), "url-word-counts")
+    n_words, *sums = counts.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
+    smoothed = lambda n, total: F.log((F.col(n) + 1) / F.lit((total or 0.0) + n_words + 1.0))  # one more for unseen words
+    # Decimals have the same sum in any order.
+    odds = (smoothed("bad", sums[0]) - smoothed("good", sums[1])).cast("decimal(20,12)")
+    n_bad, n_good = seen.agg(bad, good).first()
     prior = log(((n_bad or 0) + 1) / ((n_good or 0) + 1))
-    table = seen.sparkSession.sparkContext.broadcast(odds)
-    add = text_function("score double", lambda rows: [(float(prior + table.value[r].sum()),) for r in rows])
-    return seen.select("host", "plain", F.when(F.col("host") == "", min(0.0, prior))
-                       .otherwise(add(F.col("slots"))["score"]).alias("score"))
+    added = (seen.select("id", F.explode("words").alias("word")).join(counts.select("word", odds.alias("odds")), "word")
+             .groupBy("id").agg(F.sum("odds").cast("double").alias("odds")))
+    return seen.join(added, "id", "left").select("host", "plain", F.when(F.col("host") == "", min(0.0, prior))
+                                                 .otherwise(prior + F.coalesce("odds", F.lit(0.0))).alias("score"))
 
 
 def judge(pages: DataFrame, rules: dict[str, str] = RULES, url: str = "url") -> DataFrame:
