@@ -2,9 +2,9 @@
 
 Plain patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. People also write ``jane (at) example dot com`` or spell digits out.
-For such texts a transducer rewrites the disguises (look-alike letters, spelled
-digits, written at and dot signs) and remembers, for every rewritten piece, the
-source characters it stands for. The same patterns run over the rewritten text
+A transducer rewrites the disguises (look-alike letters, spelled digits, written
+at and dot signs) and remembers, for every rewritten piece, the source
+characters it stands for. The same patterns run over the rewritten text
 and their matches are mapped back, so spans always refer to the source.
 """
 
@@ -33,7 +33,6 @@ LOOKALIKES = dict(zip("АВЕКМНОРСТУХІЅЈаеорсухіѕјԁɡΑ
                       "ABEKMHOPCTYXISJaeopcyxisjdgABEZHIKMNOPTYXo"))
 #: Full-width forms follow ASCII in the same order.
 TRANSLATION = str.maketrans(LOOKALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)})
-FOREIGN = re.compile("[" + "".join(LOOKALIKES) + "！-～]")
 
 DIGIT_WORDS = {
     word: str(digit) for words in (
@@ -49,10 +48,6 @@ _AT = r"\x20*[(\[{<]\x20*(?:at|@|arroba)\x20*[)\]}>]\x20*"
 #: one of these usual endings; in prose it is just a word.
 _ENDINGS = "(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es)"
 _BARE_AT = rf"\x20+at\x20+(?=[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*{_DOT}{_ENDINGS}\b)"
-#: What makes a text worth rewriting; plain texts stop here.
-DISGUISED = re.compile(
-    rf"{_AT}|\x20dot\x20|[(\[{{<]\x20*(?:dot|punkt|point|punto|\.)\x20*[)\]}}>]"
-    rf"|\b{_DIGIT}(?:[\x20-]+{_DIGIT}){{2}}|[0-9][\x20-]?[OolI][\x20-]?[0-9]", re.IGNORECASE)
 REWRITE = re.compile(
     rf"(?P<at>{_AT}|{_BARE_AT})|(?P<dot>{_DOT})|(?P<digit>\b{_DIGIT}\b)"
     rf"|(?P<plus>\bplus(?=\x20+(?:[0-9]|{_DIGIT}\b)))\x20+"
@@ -124,8 +119,8 @@ def personal_spans(text: str | None) -> tuple[list[dict]]:
         return ([],)
     plain = plain_matches(text)
     found = [(*m, True) for m in plain]
-    if DISGUISED.search(text) or FOREIGN.search(text):
-        clean, pieces = rewritten(text)
+    clean, pieces = rewritten(text)
+    if clean != text:
         for kind, start, end in plain_matches(clean):
             start, end = to_source(pieces, start, end)
             if not any(k == kind and s <= start and end <= e for k, s, e in plain):
