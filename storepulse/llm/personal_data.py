@@ -42,18 +42,43 @@ DIGIT_WORDS = {
         "cero uno dos tres cuatro cinco seis siete ocho nueve")
     for digit, word in enumerate(words.split())}
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
-_DOT = r"(?:\x20*[(\[{<]\x20*(?:dot|punkt|point|punto|\.)\x20*[)\]}>]\x20*|\x20+dot\x20+)"
+_BRACKETED = r"\x20*[(\[{<]\x20*(?:dot|punkt|point|punto|\.)\x20*[)\]}>]\x20*"
+_DOT = rf"(?:{_BRACKETED}|\x20+dot\x20+)"
 _AT = r"\x20*[(\[{<]\x20*(?:at|@|arroba)\x20*[)\]}>]\x20*"
-#: A bare " at " stands for the sign only before a domain with a disguised dot and
-#: one of these usual endings; in prose it is just a word.
+_NAMES = rf"[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*"
 _ENDINGS = "(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es)"
-_BARE_AT = rf"\x20+at\x20+(?=[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*{_DOT}{_ENDINGS}\b)"
+#: Words around a dot in prose; none of the second kind is a country's domain.
+_BEFORE_DOT = r"(?:the|an?|this|that|each|every|one|its|my|your|his|her|our|their|polka|red)\b"
+_AFTER_DOT = r"(?:an|go|he|if|of|oh|ok|on|or|up|we)\b"
+#: A bare " at " stands for the sign before a domain with a bracketed dot, or a written
+#: one and a usual ending or, unless it reads like prose, that of any country.
+_BARE_AT = (rf"\x20+at\x20+(?={_NAMES}(?:{_DOT}{_ENDINGS}|{_BRACKETED}[A-Za-z][A-Za-z0-9-]+)\b"
+            rf"|(?!{_BEFORE_DOT}){_NAMES}{_DOT}(?!{_AFTER_DOT})[A-Za-z]{{2}}\b)")
+#: Before any other domain, the words around have to show an address.
+_DOMAIN = rf"{_NAMES}(?:\.|{_DOT})[A-Za-z][A-Za-z0-9-]+\b"
+_MAYBE_AT = rf"\x20+at\x20+(?={_DOMAIN})"
+AFTER_AT = re.compile(_DOMAIN, re.IGNORECASE)
+#: Name before a bare " at ", and what leads to it.
+BEFORE_AT = re.compile(r"(?P<lead>.*?)(?P<name>[A-Za-z0-9._%+-]+)\Z", re.DOTALL)
+#: Words before " at " that name no mailbox.
+NO_NAME = frozenset(
+    "a about address are arrive available based be book bought buy check click details directly find form found go "
+    "he her here him home hosted is it items join learn list live located look looking me meet more now off online "
+    "order out page posted published read register sale see server servers shop sign sold start stay up us visit "
+    "was watch website work works you them".split())
+LEADS = re.compile(
+    r"(?:\b(?:e-?mail|mail|write|contact|reach|message|address|cc)(?:\x20+(?:is|to|me|us|address))*[:,]?"
+    r"|\b(?:from|to):|\x20dot)\s+\Z", re.IGNORECASE)
+FOLLOWS = re.compile(r"\x20+(?:wrote|writes)\b|\x20+\([A-Z]")
+OPENS, CLOSES = re.compile(r"(?:\A|[\n(<\[])\s*\Z"), re.compile(r"\s*(?:\Z|[\n)>\]])")
+#: Characters before " at " that are looked at.
+NEAR = 100
 REWRITE = re.compile(
-    rf"(?P<at>{_AT}|{_BARE_AT})|(?P<dot>{_DOT})|(?P<digit>\b{_DIGIT}\b)"
+    rf"(?P<at>{_AT}|{_BARE_AT})|(?P<maybe>{_MAYBE_AT})|(?P<dot>{_DOT})|(?P<digit>\b{_DIGIT}\b)"
     rf"|(?P<plus>\bplus(?=\x20+(?:[0-9]|{_DIGIT}\b)))\x20+"
     r"|(?P<zero>(?<=[0-9])[Oo](?=[\x20-]?[0-9]))|(?P<ell>(?<=[0-9])[lI](?=[\x20-]?[0-9]))",
     re.IGNORECASE)
-SIGNS = {"at": "@", "dot": ".", "plus": "+", "zero": "0", "ell": "1"}
+SIGNS = {"at": "@", "maybe": "@", "dot": ".", "plus": "+", "zero": "0", "ell": "1"}
 
 
 def luhn(digits: str) -> bool:
@@ -86,12 +111,24 @@ def plain_matches(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def shows_address(text: str, start: int, end: int) -> bool:
+    """Whether the words around a bare " at " at ``start:end`` make it part of an address."""
+    before = BEFORE_AT.match(text, max(0, start - NEAR), start)
+    if not before or before["name"].lower() in NO_NAME:
+        return False
+    stop = AFTER_AT.match(text, end).end()
+    return bool(re.search("[A-Za-z][._][A-Za-z]", before["name"]) or LEADS.search(before["lead"])
+                or FOLLOWS.match(text, stop) or OPENS.search(before["lead"]) and CLOSES.match(text, stop))
+
+
 def rewritten(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The text without disguises, and its pieces: start there, then start, end and
     step of the source (step 1: character by character, 0: as a whole)."""
     plain = text.translate(TRANSLATION)
     parts, pieces, at, last = [], [], 0, 0
     for m in REWRITE.finditer(plain):
+        if m.lastgroup == "maybe" and not shows_address(plain, *m.span()):
+            continue
         if m.start() > last:
             pieces.append((at, last, m.start(), 1))
             parts.append(plain[last:m.start()])
