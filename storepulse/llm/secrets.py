@@ -6,7 +6,8 @@ characters are spread evenly: every long run of token characters is a
 candidate, and inside it a window slides over the stretches of each character
 class. The window's entropy follows from character counts that change by one
 character in and one out per step, so a candidate costs time in proportion to
-its length. An allow-list suppresses identifiers and dummies that look random.
+its length. Plain matches, and identifiers and dummies that only look random, are
+cut out of a candidate first; each remaining piece stands alone.
 """
 
 from __future__ import annotations
@@ -37,12 +38,19 @@ CLASSES = {
     "random_hex": (re.compile(r"[0-9A-Fa-f]{20,}"), 2.9),
     "random_token": (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.75),
 }
-#: Candidates that are no secrets although they look random.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"  # UUIDs
-    r"|[A-Za-z+/_=-]*|[0-9+/_=-]*"  # words, paths, numbers and dates
-    r"|.*(?:0123456789|abcdefghij|ABCDEFGHIJ).*"  # alphabets and counters
-    r"|.*(?:example|placeholder|changeme|your[_-]).*", re.IGNORECASE)
+#: Candidates and their pieces that are no secrets although they look random:
+#: words, paths, numbers and dates.
+ALLOWED = re.compile(r"[A-Za-z+/_=-]*|[0-9+/_=-]*")
+_DUMMY = r"(?i:example|placeholder|changeme|your(?=[_-]))"
+#: Parts of candidates that are no secrets: UUIDs, alphabets and counters, and plain
+#: words that name a dummy.
+ALLOWED_PART = re.compile(
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+    r"|(?<![A-Za-z0-9])[A-Za-z0-9]*(?i:0123456789|abcdefghij)[A-Za-z0-9]*"
+    rf"|(?<![A-Za-z0-9])(?=[A-Za-z0-9]*{_DUMMY})(?:[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z0-9])")
+
+DUMMY = re.compile(_DUMMY)
+VALUE = re.compile("[^=]+")
 
 _COUNT_BITS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
@@ -71,6 +79,29 @@ def random_stretches(run: str, least: float) -> list[tuple[int, int]]:
     return found
 
 
+def between(start: int, end: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The pieces of ``start:end`` that no span covers."""
+    pieces = []
+    for first, last in sorted(spans):
+        if first > start:
+            pieces.append((start, first))
+        start = max(start, last)
+    return [*pieces, (start, end)] if start < end else pieces
+
+
+def allowed_parts(candidate: str) -> list[tuple[int, int]]:
+    """Spans of the parts that are no secrets.
+
+    A dummy's name that is a word of its own only stands beside other parts;
+    inside other characters it marks its whole value, up to an equals sign.
+    """
+    parts = [m.span() for m in ALLOWED_PART.finditer(candidate)]
+    for value in VALUE.finditer(candidate):
+        if any(DUMMY.search(candidate, *piece) for piece in between(*value.span(), parts)):
+            parts.append(value.span())
+    return parts
+
+
 def secret_spans(text: str | None) -> tuple[list[dict]]:
     """All secrets of one text; none for a null or empty text."""
     if not text:
@@ -79,18 +110,19 @@ def secret_spans(text: str | None) -> tuple[list[dict]]:
              if m.end(1) - m.start(1) >= ASSIGN_LEAST]
     found += [("access", m.start(), m.end(), True) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), True) for m in HEX.finditer(text)]
+    plain = sorted(s[1:3] for s in found)
     for candidate in CANDIDATE.finditer(text):
         if ALLOWED.fullmatch(candidate[0]):
             continue
-        known = [s for s in found if s[1] < candidate.end() and candidate.start() < s[2]]
+        first, last = candidate.span()
+        known = [s for s in plain if s[0] < last and first < s[1]]
+        known += [(first + start, first + end) for start, end in allowed_parts(candidate[0])]
         for kind, (stretch, least) in CLASSES.items():
-            for run in stretch.finditer(candidate[0]):
-                for start, end in random_stretches(run[0], least):
-                    start += candidate.start() + run.start()
-                    end += candidate.start() + run.start()
-                    if not sp.overlaps(start, end, known):
-                        known.append((kind, start, end, False))
-                        found.append(known[-1])
+            fresh = [(run.start() + start, run.start() + end)
+                     for piece in between(first, last, known) if not ALLOWED.fullmatch(text, *piece)
+                     for run in stretch.finditer(text, *piece) for start, end in random_stretches(run[0], least)]
+            found += [(kind, *span, False) for span in fresh]
+            known += fresh
     return sp.as_rows(found, KINDS)
 
 
