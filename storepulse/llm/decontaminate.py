@@ -36,12 +36,12 @@ def words(text: str | None) -> list[bytes]:
 class Windows:
     """Hash set of the windows of test items, with the items that hold each."""
 
-    def __init__(self, items: list[tuple[str, str | None]], size: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, str | None]], size: int = WINDOW):
         found: dict[tuple, set[str]] = defaultdict(set)
         for item, text in items:
             own = words(text)
             for i in range(max(1, len(own) - size + 1) if own else 0):
-                found[tuple(own[i:i + size])].add(item)
+                found[tuple(own[i:i + size])] |= {item} - {None}
         self.items = dict(found)
         self.vocabulary = {w for window in found for w in window}
         self.lengths = sorted({len(window) for window in found})
@@ -55,11 +55,11 @@ class Windows:
             at = known.find(b"\1" * length)
             while at >= 0:
                 found = self.items.get(tuple(own[at:at + length]))
-                if found:
+                if found is not None:
                     items |= found
                     hit[at:at + length] = b"\1" * length
                 at = known.find(b"\1" * length, at + 1)
-        if not items:
+        if not any(hit):
             return len(own), 0, [], []
         places = [m.span() for m in WORD.finditer(text)]
         spans = [{"start": places[m.start()][0], "end": places[m.end() - 1][1]}
@@ -70,7 +70,7 @@ class Windows:
 def _blocks(benchmark: DataFrame, item_id: str, text: str):
     """The test items, in blocks that fit a broadcast; null texts have no words."""
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
-    items = items.where("item IS NOT NULL AND text IS NOT NULL")
+    items = items.where("text IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = total // (4 * BLOCK_WORDS) + 1
     for i in range(count):
@@ -84,7 +84,8 @@ def scan(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str
     spans of ``text`` (code points) inside any window.
 
     One narrow pass per block of test items, one for any usual benchmark. A
-    null or empty text has no words and no hits. Repeated items count once.
+    null or empty text has no words and no hits. Repeated items count once. Items
+    with a null id give hits, but no id.
     """
     result = None
     for items in _blocks(benchmark, item_id, item_text):
