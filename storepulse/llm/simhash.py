@@ -15,6 +15,7 @@ A crowd of near copies can fill one key. There, comparing all pairs would grow
 with the square of the crowd, so its members meet in another way, which is just
 as exact for a distance of two: two fingerprints differ in at most two bits
 if and only if one changed bit at most turns each of them into the same value.
+For a distance of one, each looks for the values that one changed bit makes of it.
 """
 
 from __future__ import annotations
@@ -122,14 +123,18 @@ def links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
 def _crowd_links(crowded: DataFrame, max_distance: int) -> DataFrame:
     """Links among the fingerprints of crowded keys, through shared neighbours.
 
-    A value and its one-bit neighbours number 65, so no group is larger.
+    A value and its one-bit neighbours number 65, so no group is larger. For a
+    distance of one, the neighbours that exist are the links.
     """
     flips = [F.lit(0).cast("long")] + [F.shiftleft(F.lit(1).cast("long"), i) for i in range(BITS)]
     near = (crowded.select("fingerprint").distinct()
             .select("fingerprint", F.explode(F.array(*[F.col("fingerprint").bitwiseXOR(f) for f in flips])).alias("near")))
+    if max_distance == 1:
+        there = crowded.select(F.col("fingerprint").alias("b")).distinct()
+        return (near.where("fingerprint < near").join(there, F.col("near") == F.col("b"))
+                .select(F.col("fingerprint").alias("a"), "b"))
     met = near.groupBy("near").agg(F.min("fingerprint").alias("a"), F.collect_list("fingerprint").alias("all"))
-    return (met.where(F.size("all") > 1).select("a", F.explode("all").alias("b")).where("a <> b")
-            .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
+    return met.where(F.size("all") > 1).select("a", F.explode("all").alias("b")).where("a <> b")
 
 
 def components(edges: DataFrame) -> DataFrame:
