@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from storepulse.llm import (context_tree, decontaminate, language, packing, personal_data, quality, secrets,
-                            simhash, toxicity, url_filter)
+from storepulse.llm import (context_tree, cutting_stock, decontaminate, divergence, infill, language, packing,
+                            personal_data, quality, secrets, simhash, toxicity, url_filter)
 from storepulse.llm import spans as sp
 from storepulse.llm.texts import id_remainder, read
 
@@ -85,3 +85,24 @@ def toxicity_scores(spark, folder):
     model = toxicity.train(docs, read(spark, folder, "labels").where(~held_out))
     return toxicity.judge(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def infill_texts(spark, folder):
+    """Every document rearranged for filling gaps, as digests of the new text and of the text restored from it."""
+    made = infill.fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    sha256 = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       sha256(F.col("output")).alias("output_sha256"),
+                       sha256(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def source_divergence(spark, folder):
+    """Divergence of every pair of sources within a language, and the terms typical of each source."""
+    return divergence.audit_sources(read(spark, folder, "documents"))
+
+
+def sequence_cutting(spark, folder):
+    """All documents as pieces of token sequences without padding."""
+    packed = cutting_stock.pack(read(spark, folder, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")

@@ -18,6 +18,12 @@ BATCH_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
                   "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Bound the batches of texts that Spark hands to Python."""
+    for key, value in BATCH_SETTINGS.items():
+        spark.conf.set(key, value)
+
+
 def text_function(schema: str, rows_of: Callable[[list], list[tuple]]) -> Callable[..., Column]:
     """A column function that maps batches of texts to one struct per text.
 
@@ -36,8 +42,7 @@ def text_function(schema: str, rows_of: Callable[[list], list[tuple]]) -> Callab
             return pa.StructArray.from_arrays(arrays, [field.name for field in arrow])
 
         run.__annotations__ = {"values": pa.Array, "return": pa.Array}
-        for key, value in BATCH_SETTINGS.items():
-            SparkSession.active().conf.set(key, value)
+        bound_batches(SparkSession.active())
         return F.arrow_udf(run, schema).asNondeterministic()(column)
 
     return apply
