@@ -56,6 +56,8 @@ class WordIds:
     """
 
     def __init__(self, vocabulary: str):
+        # Tasks keep every core busy; more threads in each only contend for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.known: dict[str, bytes] = {}
         self.bytes = 0
