@@ -116,6 +116,40 @@ def headline(scored: DataFrame) -> DataFrame:
         .alias("drop_impact"))
 
 
+def threshold_sweep(days: DataFrame, frames=(7, 14, 28), thresholds=tuple(range(1, 16))) -> DataFrame:
+    """Flagged days and their impact for every frame length and threshold (whole percentages).
+
+    ``days`` are daily totals. Each day is scored once per frame length, by how many of the
+    thresholds its deviation passes. A day passes all lower thresholds too, so sums that run from
+    the highest threshold down answer all of them.
+    """
+    ordered = Window.orderBy("date")
+    value = F.col("daily_sales")
+    over = lambda rows: ordered.rowsBetween(-(rows - 1), 0)
+    framed = days.select("daily_sales", F.array(*[
+        F.struct(F.lit(rows).alias("frame_rows"), F.sum(value).over(over(rows)).alias("s"),
+                 F.count(value).over(over(rows)).alias("n")) for rows in frames]).alias("f")).select(
+        value, F.inline("f"))
+    x, s, n = scaled(value, 2), scaled(F.col("s"), 2), F.col("n").cast(WHOLE)
+    gap = F.when(s == 0, F.lit(0)).when(s < 0, s - x * n).otherwise(x * n - s) * 100
+    limits = F.array(*[F.lit(t).cast(WHOLE) for t in sorted(thresholds)])
+    scored = framed.select(
+        "frame_rows", (gap > 0).alias("up"),
+        F.size(F.filter(limits, lambda t: F.abs(gap) > F.abs(s) * t)).alias("passed"),
+        (value - unscale(div_half_away(s, n), 2, "decimal(15,2)")).cast("decimal(38,2)").alias("gap"))
+    either = lambda up, column: F.coalesce(F.sum(F.when(F.col("up") == up, column)), F.lit(0))
+    counts = scored.where("passed > 0").groupBy("frame_rows", "passed").agg(
+        either(True, F.lit(1)).alias("spike_days"), either(False, F.lit(1)).alias("drop_days"),
+        either(True, F.col("gap")).alias("spike_impact"), either(False, F.col("gap")).alias("drop_impact"))
+    settings = days.sparkSession.createDataFrame(
+        [(f, i + 1, t) for f in frames for i, t in enumerate(sorted(thresholds))], "frame_rows int, passed int, threshold int")
+    down = Window.partitionBy("frame_rows").orderBy(F.desc("passed"))
+    total = lambda c, kind: F.coalesce(F.sum(c).over(down), F.lit(0)).cast(kind).alias(c)
+    return settings.join(counts, ["frame_rows", "passed"], "left").select(
+        "frame_rows", "threshold", total("spike_days", "bigint"), total("drop_days", "bigint"),
+        total("spike_impact", "decimal(38,2)"), total("drop_impact", "decimal(38,2)"))
+
+
 def flagged(scored: DataFrame) -> DataFrame:
     """Days labelled SPIKE or DROP, in date order, without the run time."""
     return (scored.where(F.col("anomaly_type") != NORMAL)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.operators import anomaly, approx, dedup, forecast, quality, reconcile, reports
-from storepulse.plans import history, jobs
+from storepulse.operators import anomaly, approx, dedup, forecast, quality, reconcile, reports, stockouts
+from storepulse.plans import corrections, history, jobs
 from storepulse.sources import feed
 from storepulse.streaming import sales_stream
 from storepulse.session import apply_defaults, fresh_location, size_partitions
@@ -129,6 +129,18 @@ def weekday_profile(spark, base):
     return anomaly.weekday_profile(_scored(spark, base))
 
 
+def anomaly_threshold_sweep(spark, base):
+    """Flagged days and their impact under other thresholds and baseline lengths."""
+    fact, cal, _, _ = _inputs(spark, base)
+    return anomaly.threshold_sweep(anomaly.daily_totals(dedup.keep_latest(fact), cal))
+
+
+def suspected_stockouts(spark, base, min_days: int = 7):
+    """Periods in which a product that normally sells was sold nowhere, with the revenue likely lost."""
+    days = _stored(spark, stockouts.product_days(_clean(spark, base)), "product_days")
+    return stockouts.suspected_stockouts(days, min_days)
+
+
 def calendar_frame_anomalies(spark, base):
     """Days scored against the last seven calendar days, missing sales counting as zero."""
     fact, cal, _, _ = _inputs(spark, base)
@@ -482,6 +494,7 @@ def approx_top_products(spark, base, k: int = 100):
 
 # Load-time cut used when replaying a refresh: rows loaded later arrive as new.
 INCREMENTAL_CUT = datetime(2025, 6, 1, 0, 0, 0)
+INCREMENTAL_STATE_TS = datetime(2025, 6, 1, 6, 0, 0)
 
 
 def spike_drivers(spark, base, run_ts=DEFAULT_RUN_TS):
@@ -491,10 +504,24 @@ def spike_drivers(spark, base, run_ts=DEFAULT_RUN_TS):
     return history.spike_drivers(clean, cal, prod, anomaly.anomaly_results(clean, cal, run_ts))
 
 
-def incremental_anomaly_refresh(spark, base, cut=INCREMENTAL_CUT, run_ts=DEFAULT_RUN_TS):
-    """Scores built from rows loaded by ``cut``, then brought up to date."""
+def incremental_anomaly_refresh(spark, base, cut=INCREMENTAL_CUT, state_ts=INCREMENTAL_STATE_TS, run_ts=DEFAULT_RUN_TS):
+    """Scores built from rows loaded by ``cut``, then brought up to date; unchanged days keep run time ``state_ts``."""
+    fact, cal, _, _ = _inputs(spark, base)
+    return history.incremental_refresh(spark, fact, cal, fresh_location(spark, "incremental"), cut, state_ts, run_ts)
+
+
+def withdraw_sales_load(spark, base, since=datetime(2025, 3, 28), until=datetime(2025, 4, 4), run_ts=DEFAULT_RUN_TS):
+    """Sales restored or removed by taking back what was loaded in a period.
+
+    The warehouse holds raw sales in monthly loads, clean sales by date and the day scores.
+    """
     fact, cal, _, _ = _inputs(spark, base)
-    return history.incremental_refresh(spark, fact, cal, fresh_location(spark, "incremental"), cut, run_ts)
+    warehouse = fresh_location(spark, "withdraw")
+    month = F.coalesce(F.date_format("load_timestamp", "yyyy-MM"), F.lit("undated"))
+    io.replace_table(fact.withColumn("load_id", month), io.table_path(warehouse, "fact_daily_sales"), ["load_id"])
+    io.replace_table(cal, io.table_path(warehouse, "dim_date"))
+    jobs.store_scores(spark, jobs.store_clean(spark, fact, warehouse, by_date=True), cal, warehouse, run_ts)
+    return corrections.withdraw_load(spark, warehouse, since, until, run_ts)
 
 
 def point_in_time_anomalies(spark, base, run_hour: int = 6):

@@ -486,11 +486,64 @@ SELECT raw_rows, CAST(raw_revenue AS DECIMAL(38,2)) AS raw_revenue, clean_rows,
        drop_days, CAST(drop_impact AS DECIMAL(38,2)) AS drop_impact
 FROM t, a"""
 
+_STATE_SQL = SCORED_DAYS_SQL.replace(
+    "fact_daily_sales", "(SELECT * FROM fact_daily_sales WHERE load_timestamp <= TIMESTAMP '2025-06-01')")
+
+INCREMENTAL_SCORES_SQL = f"""
+SELECT CASE WHEN s.sale_date IS NULL THEN {RUN_TS} ELSE TIMESTAMP '2025-06-01 06:00:00' END AS run_date, f.* EXCLUDE run_date
+FROM ({SCORED_DAYS_SQL}) f LEFT JOIN ({_STATE_SQL}) s
+  ON f.sale_date = s.sale_date AND f.weekday = s.weekday AND f.daily_sales IS NOT DISTINCT FROM s.daily_sales
+ AND f.rolling_7day IS NOT DISTINCT FROM s.rolling_7day AND f.pct_deviation IS NOT DISTINCT FROM s.pct_deviation
+ AND f.anomaly_type = s.anomaly_type"""
+
+_WITHDRAWN = "COALESCE(load_timestamp >= TIMESTAMP '2025-03-28' AND load_timestamp < TIMESTAMP '2025-04-04', FALSE)"
+
+WITHDRAWN_LOAD_SQL = "WITH " + CLEAN_ROWS_CTE + ", " + CLEAN_ROWS_CTE.replace("clean AS", "rest AS").replace(
+    "FROM fact_daily_sales", f"FROM fact_daily_sales WHERE NOT {_WITHDRAWN}") + f"""
+SELECT c.date, c.store_id, c.product_id, CASE WHEN r.there THEN 'RESTORED' ELSE 'REMOVED' END AS outcome,
+       c.net_sales, c.load_timestamp, r.net_sales, r.load_timestamp
+FROM clean c LEFT JOIN (SELECT *, TRUE AS there FROM rest) r
+  ON c.date IS NOT DISTINCT FROM r.date AND c.store_id IS NOT DISTINCT FROM r.store_id
+ AND c.product_id IS NOT DISTINCT FROM r.product_id
+WHERE {_WITHDRAWN.replace("load_timestamp", "c.load_timestamp")}"""
+
+THRESHOLD_SWEEP_SQL = "WITH " + CLEAN_ROWS_CTE + "," + DAYS_CTE + ", framed AS (" + " UNION ALL ".join(f"""
+  SELECT {rows} AS frame_rows, {_cents('daily_sales')} AS x, SUM({_cents('daily_sales')}) OVER w AS s,
+         COUNT(daily_sales) OVER w AS n
+  FROM days WINDOW w AS (ORDER BY date ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)""" for rows in (7, 14, 28)) + f"""),
+labelled AS (
+  SELECT frame_rows, threshold, x - {_half_away('s', 'n')} AS gap, s <> 0 AND (x * n - s) * 100 * sign(s) > threshold * abs(s) AS up,
+         s <> 0 AND (x * n - s) * 100 * sign(s) < -threshold * abs(s) AS down
+  FROM framed, range(1, 16) t(threshold))
+SELECT g.frame_rows, t.threshold, COUNT(*) FILTER (WHERE up), COUNT(*) FILTER (WHERE down),
+       {_from_units("COALESCE(SUM(gap) FILTER (WHERE up), 0)", 2, 'DECIMAL(38,2)')},
+       {_from_units("COALESCE(SUM(gap) FILTER (WHERE down), 0)", 2, 'DECIMAL(38,2)')}
+FROM (VALUES (7), (14), (28)) g(frame_rows), range(1, 16) t(threshold)
+LEFT JOIN labelled l ON l.frame_rows = g.frame_rows AND l.threshold = t.threshold
+GROUP BY ALL"""
+
+STOCKOUTS_SQL = "WITH " + CLEAN_ROWS_CTE + f""",
+pd AS (SELECT product_id, date, COALESCE(SUM(units_sold), 0) > 0 AS sold, COALESCE(SUM({_cents('net_sales')}), 0) AS x
+       FROM clean WHERE product_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
+t AS (SELECT date, ROW_NUMBER() OVER (ORDER BY date) AS i FROM (SELECT DISTINCT date FROM pd WHERE sold)),
+p AS (SELECT pd.*, i FROM pd JOIN t USING (date)),
+g AS (SELECT product_id, i, LEAD(i) OVER (PARTITION BY product_id ORDER BY i) AS j FROM p WHERE sold),
+e AS (SELECT g.*, j - i - 1 AS days, least(i, 7) AS span,
+             (SELECT SUM(x) FROM p WHERE p.product_id = g.product_id AND p.i BETWEEN g.i - 6 AND g.i) AS x,
+             (SELECT COUNT(*) FROM p WHERE p.product_id = g.product_id AND p.i BETWEEN g.i - 6 AND g.i AND sold) AS n
+      FROM g WHERE j - i - 1 >= 7)
+SELECT product_id, a.date, b.date, days, {_from_units(_half_away('x', 'span'), 2, 'DECIMAL(38,2)')},
+       {_from_units(_half_away('x * days', 'span'), 2, 'DECIMAL(38,2)')}
+FROM e JOIN t a ON a.i = e.i + 1 JOIN t b ON b.i = e.j - 1 WHERE n >= 4"""
+
 SQL_BY_QUERY.update({
+    "withdraw_sales_load": WITHDRAWN_LOAD_SQL,
+    "anomaly_threshold_sweep": THRESHOLD_SWEEP_SQL,
+    "suspected_stockouts": STOCKOUTS_SQL,
     "streaming_dedup_upsert": CLEAN_ROWS_SQL,
     "streaming_daily_totals": DAILY_TOTALS_SQL,
     "streaming_anomaly_monitor": SCORED_DAYS_NO_RUN_SQL,
-    "incremental_anomaly_refresh": SCORED_DAYS_SQL,
+    "incremental_anomaly_refresh": INCREMENTAL_SCORES_SQL,
     "spike_drivers": SPIKE_DRIVERS_SQL,
     "point_in_time_anomalies": POINT_IN_TIME_SQL,
     "clean_and_score": TRANSFORM_SUMMARY_SQL,

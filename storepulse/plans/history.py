@@ -54,17 +54,34 @@ def spike_drivers(clean: DataFrame, calendar: DataFrame, products: DataFrame, sc
 
 
 def incremental_refresh(spark: SparkSession, raw: DataFrame, calendar: DataFrame, warehouse: str,
-                        cut: datetime, run_ts: datetime) -> DataFrame:
-    """Build clean and scored tables as of ``cut``, then add the rows loaded later."""
+                        cut: datetime, state_ts: datetime, run_ts: datetime) -> DataFrame:
+    """Build clean and scored tables as of ``cut`` with run time ``state_ts``, then add the rows loaded later."""
     loaded = F.col("load_timestamp").isNotNull() & (F.col("load_timestamp") <= F.lit(cut))
     clean = jobs.store_clean(spark, raw.where(loaded), warehouse, by_date=True)
     scores_path = io.table_path(warehouse, jobs.SCORED)
-    state = io.conform(anomaly.anomaly_results(clean, calendar, run_ts), schemas.ANOMALY)
+    state = io.conform(anomaly.anomaly_results(clean, calendar, state_ts), schemas.ANOMALY)
     io.replace_table(state, scores_path, ["sale_date"])
 
     return refresh_scores(spark, raw.where(~loaded), calendar, warehouse, run_ts)
 
 
+def rescored(stored: DataFrame, fresh: DataFrame, dates: list, run_ts: datetime) -> DataFrame:
+    """The anomaly table after the totals of ``dates`` changed to ``fresh``.
+
+    Days whose figures and label stay the same keep their run time; the others get ``run_ts``.
+    """
+    columns = [c for c, _ in schemas.ANOMALY]
+    known = [d for d in dates if d is not None]
+    kept = (stored.where(~F.col("sale_date").isin(known) if known else F.lit(True))
+            .select(F.col("sale_date").alias("date"), "weekday", "daily_sales"))
+    series = kept.unionByName(fresh.select("date", "weekday", F.col("daily_sales").cast("decimal(15,2)")))
+    scores = io.conform(anomaly.anomaly_results_from_totals(series, run_ts), schemas.ANOMALY)
+    before = stored.select("sale_date", F.struct(*columns[2:]).alias("_before"), F.col("run_date").alias("_run_date"))
+    same = F.struct(*columns[2:]).eqNullSafe(F.col("_before"))
+    return (scores.join(before, "sale_date", "left")
+            .withColumn("run_date", F.when(same, F.col("_run_date")).otherwise(F.col("run_date"))).select(*columns))
+
+
 def refresh_scores(spark: SparkSession, new_rows: DataFrame, calendar: DataFrame, warehouse: str,
                    run_ts: datetime) -> DataFrame:
     """Bring the stored clean and anomaly tables up to date with new raw rows.
@@ -80,18 +97,9 @@ def refresh_scores(spark: SparkSession, new_rows: DataFrame, calendar: DataFrame
     stored = spark.read.parquet(scores_path).select(*[c for c, _ in schemas.ANOMALY])
     clean = spark.read.parquet(io.table_path(warehouse, jobs.CLEAN))
     fresh = anomaly.daily_totals(clean.where(on_dates([d for d in dates if d is not None])), calendar)
-    kept = (stored.select(F.col("sale_date").alias("date"), "weekday", "daily_sales")
-            .join(fresh.select("date"), "date", "left_anti"))
-    series = kept.unionByName(fresh.select("date", "weekday",
-                                           F.col("daily_sales").cast("decimal(15,2)").alias("daily_sales")))
-    rescored = io.conform(anomaly.anomaly_results_from_totals(series, run_ts), schemas.ANOMALY)
-    value_cols = [c for c, _ in schemas.ANOMALY if c != "sale_date"]
-    same = F.lit(True)
-    for c in value_cols:
-        same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-    changed = (rescored.alias("n").join(stored.alias("o"), "sale_date", "left")
-               .where(~same).select("sale_date", *[F.col(f"n.{c}").alias(c) for c in value_cols]))
-    io.replace_safely(changed.select(*[c for c, _ in schemas.ANOMALY]), scores_path, ["sale_date"])
+    # A day that kept its row is equal to the stored one in every column.
+    changed = rescored(stored, fresh, dates, run_ts).exceptAll(stored)
+    io.replace_safely(changed, scores_path, ["sale_date"])
     return spark.read.parquet(scores_path).select(*[c for c, _ in schemas.ANOMALY])
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 from storepulse.operators import anomaly, dedup, quality, reconcile, reports
 from storepulse.session import fresh_location, size_partitions
-from storepulse.sources import feed
+from storepulse.sources import csv_tables, feed
 from storepulse.sources import tables as io
 
 AUDIT = "data_load_log"
@@ -60,9 +60,13 @@ def _new_load_id(kind: str, load_ts: datetime) -> str:
     return f"{kind}-{load_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def ingest_star_schema(spark: SparkSession, source: str, warehouse: str, load_ts: datetime) -> DataFrame:
+def ingest_star_schema(spark: SparkSession, source: str, warehouse: str, load_ts: datetime,
+                       read=io.read_table) -> DataFrame:
     """Replace calendar, stores, products and raw sales, in that order.
 
+    ``read(spark, source, name, columns)`` gives each input table: Parquet by default,
+    ``csv_tables.read_table`` for a folder of CSV files.
+
     Each table is conformed to its declared schema (a missing column fails
     the load), written with overwrite, and counted while it is written. One
     audit row per table is appended; on failure a FAILED row names the table,
@@ -73,7 +77,7 @@ def ingest_star_schema(spark: SparkSession, source: str, warehouse: str, load_ts
     done = []
     for name, columns in schemas.STAR_TABLES.items():
         try:
-            df = io.read_table(spark, source, name, columns)
+            df = read(spark, source, name, columns)
             seen = Observation(f"rows_{name}")
             counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
             if name == "fact_daily_sales":
@@ -91,19 +95,45 @@ def ingest_star_schema(spark: SparkSession, source: str, warehouse: str, load_ts
     return _audit_frame(spark, done)
 
 
+def load_sales_history(spark: SparkSession, path: str, warehouse: str, load_ts: datetime) -> DataFrame:
+    """Replace all raw sales by those of one CSV file of any size; returns them.
+
+    Every record is read and checked before the stored table is touched, so a missing column or an
+    unreadable value leaves it as it was. Either way one audit row tells the outcome. A replacement
+    that was stopped halfway is completed by the next call.
+    """
+    stored = _path(warehouse, "fact_daily_sales")
+    io.finish_replace(spark, stored)
+    try:
+        rows = csv_tables.read_file(spark, path, schemas.FACT)
+        stage = fresh_location(spark, "sales_history")
+        seen = Observation("history_rows")
+        io.replace_table(rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+                         .withColumn("load_id", F.lit(_new_load_id("history", load_ts))), stage)
+        io.replace_from(spark, stage, stored, ["load_id"], whole=True)
+    except Exception as error:
+        io.append_table(_audit_frame(spark, [("fact_daily_sales", load_ts, 0, _failure_status(error))]),
+                        _path(warehouse, AUDIT))
+        raise
+    io.append_table(_audit_frame(spark, [("fact_daily_sales", load_ts, int(seen.get["rows"]), "SUCCESS")]),
+                    _path(warehouse, AUDIT))
+    return io.read_table(spark, warehouse, "fact_daily_sales", schemas.FACT)
+
+
 def load_sales_files(spark: SparkSession, lines: DataFrame, warehouse: str, load_ts: datetime,
                      load_id: str | None = None) -> DataFrame:
     """Load delivered files into raw sales, rejecting bad files whole.
 
     Files whose rows an earlier load left in raw sales are skipped, so a file
-    name is never loaded twice. Every load gets an id of its own. Typed lines are staged once and both the
-    per-file verdicts and the accepted rows are read from that stage.
-    Accepted rows go to ``fact_daily_sales`` and one audit row per file to
-    ``feed_load_log``; both tables are partitioned by ``load_id`` and each
-    load overwrites only its own partition, so replaying a load after a
-    crash (pass its ``load_id``) leaves every table as one successful run would.
-    Returns the accepted rows with file_name and line_no.
+    name is never loaded twice. Every load gets an id of its own. Typed lines
+    and the per-file verdicts are staged first. Accepted rows go to
+    ``fact_daily_sales`` and one audit row per file to ``feed_load_log``; both
+    tables are partitioned by ``load_id``, and a load overwrites only its own
+    partition. A load that stops after staging is completed by the next call,
+    for which its files then count as loaded. Returns the accepted rows of this
+    call with file_name and line_no.
     """
+    _complete_file_load(spark, warehouse)
     load_id = load_id or _new_load_id("files", load_ts)
     audit_path, raw_path = _path(warehouse, FEED_AUDIT), _path(warehouse, "fact_daily_sales")
     if io.exists(spark, audit_path) and io.exists(spark, raw_path):
@@ -113,13 +143,29 @@ def load_sales_files(spark: SparkSession, lines: DataFrame, warehouse: str, load
                   .join(present, "load_id", "left_semi").select("file_name").distinct())
         lines = lines.join(loaded, "file_name", "left_anti")
     stage = _path(warehouse, f"_stage_feed_{load_id}")
-    io.replace_table(feed.typed(feed.scan(lines)), stage)
-    typed_rows = spark.read.parquet(stage)
-    verdicts = feed.file_verdicts(lines, typed_rows)
-    accepted = feed.accepted_rows(typed_rows, verdicts)
-    tag = F.lit(load_id).alias("load_id")
-    io.replace_partitions(accepted.select(*schemas.FACT_COLUMNS, tag), raw_path, ["load_id"])
-    io.replace_partitions(feed.audit_rows(verdicts, load_ts).select("*", tag), audit_path, ["load_id"])
+    io.replace_table(feed.typed(feed.scan(lines)), f"{stage}/lines")
+    io.replace_table(feed.file_verdicts(lines, spark.read.parquet(f"{stage}/lines")), f"{stage}/verdicts")
+    io.write_marker(spark, _open_file_load(warehouse),
+                    {"stage": stage, "load_id": load_id, "load_ts": load_ts.isoformat()})
+    return _complete_file_load(spark, warehouse)
+
+
+def _open_file_load(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/_file_load.json"
+
+
+def _complete_file_load(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """Store the rows and audit of a staged file load; None if no load is open."""
+    opened = io.read_marker(spark, _open_file_load(warehouse)) or {}
+    if not opened.get("stage"):
+        return None
+    verdicts = spark.read.parquet(f"{opened['stage']}/verdicts")
+    accepted = feed.accepted_rows(spark.read.parquet(f"{opened['stage']}/lines"), verdicts)
+    tag = F.lit(opened["load_id"]).alias("load_id")
+    io.replace_partitions(accepted.select(*schemas.FACT_COLUMNS, tag), _path(warehouse, "fact_daily_sales"), ["load_id"])
+    audit = feed.audit_rows(verdicts, datetime.fromisoformat(opened["load_ts"]))
+    io.replace_partitions(audit.select("*", tag), _path(warehouse, FEED_AUDIT), ["load_id"])
+    io.write_marker(spark, _open_file_load(warehouse), {})
     return accepted
 
 
@@ -300,6 +346,15 @@ def dashboard_record(raw: DataFrame, clean: DataFrame, scored: DataFrame, stores
                          "timeline", "store_data", "cat_data", "region_data", "monthly_data")
 
 
+def document_path(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/{DOCUMENT}.json"
+
+
+def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """The document that :func:`write_document` stored, with its declared columns."""
+    return spark.read.schema(schemas.DASHBOARD).json(path)
+
+
 def write_document(record: DataFrame, path: str) -> None:
     """Write the one-row document as JSON, keeping null fields."""
     record.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
@@ -325,8 +380,8 @@ def run_summary_row(raw: DataFrame, clean: DataFrame, scored: DataFrame,
 
 def sales_refresh(spark: SparkSession, source: str, warehouse: str, run_ts: datetime,
                   min_rows: int = quality.MIN_ROWS, bound=quality.LOWER_BOUND,
-                  max_pct=quality.MAX_DUPLICATE_PCT, resume: bool = False) -> DataFrame:
-    """The daily job end to end.
+                  max_pct=quality.MAX_DUPLICATE_PCT, resume: bool = False, read=io.read_table) -> DataFrame:
+    """The daily job end to end, from the tables that ``read`` finds in ``source`` (see :func:`ingest_star_schema`).
 
     Stages: load the four input tables (audited), reduce raw sales per
     business key once (staged; it feeds the gate, the clean table and the
@@ -357,9 +412,10 @@ def sales_refresh(spark: SparkSession, source: str, warehouse: str, run_ts: date
         io.write_marker(spark, _stage_marker(warehouse, run_ts, stage),
                         {"stage": stage, "run_ts": run_ts.isoformat(), "attempt": attempt, **more})
 
-    size_partitions(spark, [io.table_path(source, name) for name in schemas.STAR_TABLES])
+    size_partitions(spark, [f"{source.rstrip('/')}/{name}.{kind}" for name in schemas.STAR_TABLES
+                            for kind in ("parquet", "csv")])
     if not done("ingest"):
-        ingest_star_schema(spark, source, warehouse, run_ts)
+        ingest_star_schema(spark, source, warehouse, run_ts, read)
         mark("ingest")
     raw = io.read_table(spark, warehouse, "fact_daily_sales", schemas.FACT)
     calendar = io.read_table(spark, warehouse, "dim_date", schemas.DIM_DATE)
@@ -388,7 +444,6 @@ def sales_refresh(spark: SparkSession, source: str, warehouse: str, run_ts: date
         mark("score")
     scored = spark.read.parquet(_path(warehouse, SCORED))
     if not done("export"):
-        write_document(dashboard_record(raw, clean, scored, stores, products, run_ts, counts),
-                       _path(warehouse, DOCUMENT).replace(".parquet", ".json"))
+        write_document(dashboard_record(raw, clean, scored, stores, products, run_ts, counts), document_path(warehouse))
         mark("export")
     return run_summary_row(raw, clean, scored, counts)

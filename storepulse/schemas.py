@@ -18,8 +18,13 @@ LOAD_LOG = (("table_name", "string"), ("load_timestamp", "timestamp_ntz"),
 ANOMALY = (("run_date", "timestamp_ntz"), ("sale_date", "date"), ("weekday", "string"),
            ("daily_sales", "decimal(15,2)"), ("rolling_7day", "decimal(15,2)"),
            ("pct_deviation", "decimal(8,4)"), ("anomaly_type", "string"))
-GATE_REPORT = (("position", "int"), ("rule", "string"), ("column_name", "string"),
-               ("observed", "double"), ("threshold", "double"), ("passed", "boolean"))
+DASHBOARD = """generated_at string, raw_count bigint, clean_count bigint, dupes bigint, total_revenue double,
+    spike_days bigint, drop_days bigint, spike_impact double, drop_impact double,
+    timeline array<struct<date: string, weekday: string, sales: double, rolling: double, dev: double, type: string>>,
+    store_data array<struct<store_id: bigint, name: string, region: string, city: string, sales: double, units: bigint>>,
+    cat_data array<struct<cat: string, sales: double, units: bigint>>,
+    region_data array<struct<region: string, sales: double>>,
+    monthly_data array<struct<month: string, sales: double>>"""
 
 # Stored input tables in load order, with their declared schemas.
 STAR_TABLES = {

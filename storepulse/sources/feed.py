@@ -21,7 +21,7 @@ INT_TEXT = r"^-?[0-9]+$"
 MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-TEXT_RULES = {"bigint": INT_TEXT, "decimal(12,2)": MONEY_TEXT, "date": DATE_TEXT,
+TEXT_RULES = {"bigint": INT_TEXT, "decimal(12,2)": MONEY_TEXT, "decimal(10,2)": MONEY_TEXT, "date": DATE_TEXT,
               "timestamp_ntz": TIMESTAMP_TEXT}
 MAX_STATUS = 200
 

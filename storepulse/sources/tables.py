@@ -78,9 +78,29 @@ def replace_safely(df: DataFrame, path: str, partition_by=None, order=None) -> N
     """
     stage = path.rstrip("/") + "_stage"
     replace_table(df, stage)
-    write_marker(df.sparkSession, _pending(path),
-                 {"stage": stage, "partition_by": list(partition_by or ()), "order": list(order or ())})
-    finish_replace(df.sparkSession, path)
+    replace_from(df.sparkSession, stage, path, partition_by, order)
+
+
+def replace_from(spark: SparkSession, stage: str, path: str, partition_by=None, order=None,
+                 whole: bool = False, emptied=()) -> None:
+    """Second half of :func:`replace_safely`, for rows already stored at ``stage``.
+
+    ``whole`` replaces all partitions, also those that the rows don't touch; ``emptied`` names
+    partition folders to leave without rows.
+    """
+    write_marker(spark, _pending(path), {"stage": stage, "partition_by": list(partition_by or ()),
+                                         "order": list(order or ()), "whole": whole, "emptied": list(emptied)})
+    finish_replace(spark, path)
+
+
+def replace_exactly(df: DataFrame, path: str, column: str, values: list, order=None) -> None:
+    """Replace the partitions of ``path`` for ``values`` of ``column``, those that ``df`` has no rows for too."""
+    stage = path.rstrip("/") + "_stage"
+    replace_table(df, stage)
+    spark = df.sparkSession
+    held = {r[0] for r in spark.read.parquet(stage).select(column).distinct().collect()}
+    emptied = [f"{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values if v not in held]
+    replace_from(spark, stage, path, [column], order, emptied=emptied)
 
 
 def finish_replace(spark: SparkSession, path: str) -> None:
@@ -92,10 +112,12 @@ def finish_replace(spark: SparkSession, path: str) -> None:
     if pending["order"]:
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartitionByRange(n, *pending["order"])
-    if pending["partition_by"]:
+    for folder in pending.get("emptied", ()):
+        replace_table(rows.drop(*pending["partition_by"]).limit(0), f"{path.rstrip('/')}/{folder}")
+    if pending["partition_by"] and not pending.get("whole"):
         replace_partitions(rows, path, pending["partition_by"])
     else:
-        replace_table(rows, path)
+        replace_table(rows, path, pending["partition_by"])
     write_marker(spark, _pending(path), {"stage": None})
 
 
