@@ -22,9 +22,9 @@ a join.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import compress, repeat
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, repeat
 from math import log, log10, pi
 
 import numpy as np
@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.texts import staged, text_function
+from storepulse.llm.texts import bound_batches, staged, text_function
 
 DEPTH = 5
 #: Bytes of the word before that a word's contexts can reach.
@@ -45,6 +45,8 @@ NEAR = 3
 RUN_GRAMS = 200_000
 #: Distinct units a task counts before it hands them on.
 COUNTED_UNITS = 300_000
+#: Bytes of units after which it does so too.
+COUNTED_BYTES = 50_000_000
 #: Frequent units broadcast for scoring documents.
 FREQUENT_UNITS = 400_000
 #: Bytes of the longest unit that is broadcast.
@@ -56,32 +58,62 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), b""]
 
 
-def starts_of(words: list[bytes]) -> list[bytes]:
-    """For every word, the last bytes of the word before, a space and its own first bytes.
+def numbered(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of the texts, the number of every word in order, and how many words each text has."""
+    words = [words_of(text) for text in texts]
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    index = _numbering()
+    ids = _numbers(index, chain.from_iterable(words), lengths.sum())
+    return list(index), ids, lengths
 
-    Starts hold a space and words don't, so both can share one table.
+
+def starts_of(words: list[bytes], ids: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Distinct starts of words, and the start of every word in ``ids``.
+
+    A start is the last bytes of the word before, a space and the word's own first bytes. Starts
+    hold a space and words don't, so both can share one table. Ends and beginnings are cut once
+    for every distinct word.
     """
-    return [before[-LEAD:] + b" " + (word + b" ")[:START] for before, word in zip([b"", *words], words)]
+    ends, heads = _numbering(), _numbering()
+    end = _numbers(ends, (word[-LEAD:] for word in words), len(words))
+    head = _numbers(heads, ((word + b" ")[:START] for word in words), len(words))
+    before = np.append(ends[b""], end[ids[:-1]])  # an empty word ends every text
+    found, place = np.unique(before[:len(ids)] * len(heads) + head[ids], return_inverse=True)
+    ends, heads = list(ends), list(heads)
+    return [ends[code // len(heads)] + b" " + heads[code % len(heads)] for code in found.tolist()], place
+
+
+def _numbering() -> defaultdict:
+    """Gives every new key the next number."""
+    return defaultdict(count().__next__)
+
+
+def _numbers(index: defaultdict, keys: Iterable[bytes], size: int) -> np.ndarray:
+    return np.fromiter(map(index.__getitem__, keys), np.int64, size)
 
 
 def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    learned: Counter = Counter()
-    other: Counter = Counter()
+    index, size, counts = _numbering(), 0, np.zeros((2, 0), np.int64)
 
     def rows() -> pa.RecordBatch:
-        units = list(learned.keys() | other.keys())
+        units = list(index)
         return pa.RecordBatch.from_arrays(
-            [pa.array(units, pa.binary()), pa.array([b" " not in u for u in units]),
-             pa.array([learned[u] for u in units], pa.int64()),
-             pa.array([learned[u] + other[u] for u in units], pa.int64())], ["unit", "is_word", "n", "n_all"])
+            [pa.array(units, pa.binary()), pa.array([b" " not in u for u in units]), pa.array(counts[0, :len(units)]),
+             pa.array(counts[1, :len(units)])], ["unit", "is_word", "n", "n_all"])
 
     for batch in batches:
-        for text, held_out in zip(batch["text"].to_pylist(), batch["held_out"].to_pylist()):
-            words = words_of(text)
-            (other if held_out else learned).update(words + starts_of(words))
-            if len(learned) + len(other) > COUNTED_UNITS:
-                yield rows()
-                learned.clear(), other.clear()
+        words, ids, lengths = numbered(batch["text"].to_pylist())
+        learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), lengths)
+        starts, place = starts_of(words, ids)
+        for units, at in ((words, ids), (starts, place)):
+            own = _numbers(index, units, len(units))
+            if len(index) > counts.shape[1]:
+                counts = np.pad(counts, ((0, 0), (0, 2 * len(index) - counts.shape[1])))
+            counts[:, own] += [np.bincount(at[learned], minlength=len(units)), np.bincount(at, minlength=len(units))]
+            size += sum(map(len, units))
+        if len(index) > COUNTED_UNITS or size > COUNTED_BYTES:
+            yield rows()
+            index, size, counts = _numbering(), 0, np.zeros((2, 0), np.int64)
     yield rows()
 
 
@@ -277,15 +309,20 @@ PARTIAL = "n_tokens bigint, n_known bigint, base double, score double, rare arra
 
 
 def _score_texts(texts: list[bytes | None], table) -> list[tuple]:
+    if not texts:
+        return []
     places, known, base, score = table
-    out = []
-    for text in texts:
-        words = words_of(text)
-        units = words + starts_of(words)
-        at = np.fromiter(map(places.get, units, repeat(-1)), np.int64, len(units))
-        out.append((len(words), int(known[at].sum()), float(base[at].sum()), float(score[at].sum()),
-                    list(compress(units, at < 0))))
-    return out
+    words, ids, lengths = numbered(texts)
+    starts, place = starts_of(words, ids)
+    first = np.cumsum(lengths) - lengths
+    sums, rare = np.zeros((3, len(texts))), [[] for _ in texts]
+    for units, at in ((words, ids), (starts, place)):
+        found = np.fromiter(map(places.get, units, repeat(-1)), np.int64, len(units))
+        sums += [np.add.reduceat(values[found][at], first) for values in (known, base, score)]
+        missing = np.flatnonzero(found[at] < 0)
+        for text, unit in zip((np.searchsorted(first, missing, "right") - 1).tolist(), at[missing].tolist()):
+            rare[text].append(units[unit])
+    return [(n, int(known), base, score, own) for n, known, base, score, own in zip(lengths.tolist(), *sums.tolist(), rare)]
 
 
 def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -296,6 +333,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     frequencies) and ``score`` (this model), both log10 probabilities. A null or
     empty text is just its end. Repeated rows are scored each on their own.
     """
+    bound_batches(docs.sparkSession)
     held = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"),
                        held_out.alias("held_out"))
     units = score_units(unit_counts(held))
