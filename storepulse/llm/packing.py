@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from functools import lru_cache
 from zlib import crc32
@@ -22,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from storepulse.llm.texts import staged, text_function
 
@@ -32,6 +34,11 @@ GROUP_PIECES = 20_000
 #: Times that uncertified groups exchange their pieces.
 EXCHANGES = 3
 RANKS = "byte_bpe_50k.tiktoken"
+#: The same vocabulary with its added tokens.
+VOCABULARY = "byte_bpe_50k.json"
+#: Long runs of white space, which the faster encoder can't split, occur in texts from this length.
+LONG_TEXT = 50_000
+LONG_SPACE = re.compile(r"(?<!\s)\s{5000}")
 #: How the vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,16 +47,28 @@ PACKED = ("doc_id {id}, piece int, start bigint, length bigint, ids_crc32 bigint
           "offset bigint, pack_group bigint, sequences bigint, bound bigint")
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: str) -> tiktoken.Encoding:
-    with open(ranks, "rb") as lines:
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+class Encoder:
+    """Token ids by merge ranks, which is fast, and by the whole tokenizer where only that is right."""
 
+    def __init__(self, folder: str):
+        with open(os.path.join(folder, RANKS), "rb") as lines:
+            merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.merging = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self.whole = Tokenizer.from_file(os.path.join(folder, VOCABULARY))
+        self.added = [token.content for token in self.whole.get_added_tokens_decoder().values()]
 
-def cut(text: str | None, ranks: str, capacity: int = CAPACITY) -> tuple[list[dict]]:
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.added) or len(text) >= LONG_TEXT and LONG_SPACE.search(text):
+            return self.whole.encode(text, add_special_tokens=False).ids
+        return self.merging.encode_ordinary(text)
+
+
+_encoder = lru_cache(maxsize=1)(Encoder)
+
+
+def cut(text: str | None, folder: str, capacity: int = CAPACITY) -> tuple[list[dict]]:
     """Pieces of one document; all but the first of a long document are full."""
-    ids = array("I", _encoding(ranks).encode_ordinary(text or ""))
+    ids = array("I", _encoder(folder).encode(text or ""))
     ids.append(END_ID)
     data = np.frombuffer(ids, np.uint32).astype("<u4").tobytes()
     bounds = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
@@ -119,16 +138,16 @@ def _deal(pieces: DataFrame, first_group: int, groups: int, turn: int, capacity:
             .groupBy("pack_group").applyInArrow(lambda key, rows: _pack_group(key, rows, capacity), schema))
 
 
-def pack(docs: DataFrame, ranks: str | None = None, doc_id: str = "doc_id", text: str = "text",
+def pack(docs: DataFrame, vocabularies: str | None = None, doc_id: str = "doc_id", text: str = "text",
          capacity: int = CAPACITY) -> DataFrame:
     """Pack all documents; one row per piece with its place in a sequence.
 
-    ``ranks`` is the vocabulary as merge ranks, by default the 50k byte-level
-    one in the folder that TOKENIZER_DIR names on every machine. A null or
+    ``vocabularies`` is the folder with both files of the 50k byte-level
+    vocabulary, by default the one that TOKENIZER_DIR names on every machine. A null or
     empty text is just the end id. Repeated rows are packed each on their own.
     """
-    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    tokens = text_function(PIECES, lambda texts: [cut(t, ranks, capacity) for t in texts])
+    folder = vocabularies or os.environ["TOKENIZER_DIR"]
+    tokens = text_function(PIECES, lambda texts: [cut(t, folder, capacity) for t in texts])
     pieces = staged(docs.select(F.col(doc_id).alias("doc_id"), F.explode(tokens(F.col(text))["pieces"]).alias("p"))
                     .select("doc_id", "p.*"), "packing-pieces")
     pieces = pieces.withColumn("copy", F.monotonically_increasing_id())
