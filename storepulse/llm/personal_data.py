@@ -42,9 +42,11 @@ DIGIT_WORDS = {
         "cero uno dos tres cuatro cinco seis siete ocho nueve")
     for digit, word in enumerate(words.split())}
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
-_BRACKETED = r"\x20*[(\[{<]\x20*(?:dot|punkt|point|punto|\.)\x20*[)\]}>]\x20*"
-_DOT = rf"(?:{_BRACKETED}|\x20+dot\x20+)"
-_AT = r"\x20*[(\[{<]\x20*(?:at|@|arroba)\x20*[)\]}>]\x20*"
+#: Spaces before a sign, matched from the first one only, so that long runs cost no more than their length.
+_GAP = r"(?<!\x20)\x20+"
+_BRACKETED = rf"(?:{_GAP})?[(\[{{<]\x20*(?:dot|punkt|point|punto|\.)\x20*[)\]}}>]\x20*"
+_DOT = rf"(?:{_BRACKETED}|{_GAP}dot\x20+)"
+_AT = rf"(?:{_GAP})?[(\[{{<]\x20*(?:at|@|arroba)\x20*[)\]}}>]\x20*"
 _NAMES = rf"[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*"
 _ENDINGS = "(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es)"
 #: Words around a dot in prose; none of the second kind is a country's domain.
@@ -52,11 +54,11 @@ _BEFORE_DOT = r"(?:the|an?|this|that|each|every|one|its|my|your|his|her|our|thei
 _AFTER_DOT = r"(?:an|go|he|if|of|oh|ok|on|or|up|we)\b"
 #: A bare " at " stands for the sign before a domain with a bracketed dot, or a written
 #: one and a usual ending or, unless it reads like prose, that of any country.
-_BARE_AT = (rf"\x20+at\x20+(?={_NAMES}(?:{_DOT}{_ENDINGS}|{_BRACKETED}[A-Za-z][A-Za-z0-9-]+)\b"
+_BARE_AT = (rf"{_GAP}at\x20+(?={_NAMES}(?:{_DOT}{_ENDINGS}|{_BRACKETED}[A-Za-z][A-Za-z0-9-]+)\b"
             rf"|(?!{_BEFORE_DOT}){_NAMES}{_DOT}(?!{_AFTER_DOT})[A-Za-z]{{2}}\b)")
 #: Before any other domain, the words around have to show an address.
 _DOMAIN = rf"{_NAMES}(?:\.|{_DOT})[A-Za-z][A-Za-z0-9-]+\b"
-_MAYBE_AT = rf"\x20+at\x20+(?={_DOMAIN})"
+_MAYBE_AT = rf"{_GAP}at\x20+(?={_DOMAIN})"
 AFTER_AT = re.compile(_DOMAIN, re.IGNORECASE)
 #: Name before a bare " at ", and what leads to it.
 BEFORE_AT = re.compile(r"(?P<lead>.*?)(?P<name>[A-Za-z0-9._%+-]+)\Z", re.DOTALL)
@@ -78,6 +80,9 @@ REWRITE = re.compile(
     rf"|(?P<plus>\bplus(?=\x20+(?:[0-9]|{_DIGIT}\b)))\x20+"
     r"|(?P<zero>(?<=[0-9])[Oo](?=[\x20-]?[0-9]))|(?P<ell>(?<=[0-9])[lI](?=[\x20-]?[0-9]))",
     re.IGNORECASE)
+#: A German zero that dumps of data hold for missing values.
+MISSING = "null"
+SPELLED = re.compile(rf"\b{_DIGIT}\b", re.IGNORECASE)
 SIGNS = {"at": "@", "maybe": "@", "dot": ".", "plus": "+", "zero": "0", "ell": "1"}
 
 
@@ -156,11 +161,14 @@ def personal_spans(text: str | None) -> tuple[list[dict]]:
         return ([],)
     plain = plain_matches(text)
     found = [(*m, True) for m in plain]
+    known = {kind: [m[1:] for m in plain if m[0] == kind] for kind in KINDS}
     clean, pieces = rewritten(text)
     if clean != text:
         for kind, start, end in plain_matches(clean):
             start, end = to_source(pieces, start, end)
-            if not any(k == kind and s <= start and end <= e for k, s, e in plain):
+            # Missing values alone spell no number.
+            spelled = {word.lower() for word in SPELLED.findall(text, start, end)}
+            if spelled != {MISSING} and not sp.covered(start, end, known[kind]):
                 found.append((kind, start, end, False))
     return sp.as_rows(found, KINDS)
 

@@ -41,6 +41,9 @@ CLASSES = {
 #: Candidates and their pieces that are no secrets although they look random:
 #: words, paths, numbers and dates.
 ALLOWED = re.compile(r"[A-Za-z+/_=-]*|[0-9+/_=-]*")
+#: Letters in one case with a capital before them, and how many there are on average in words.
+ONE_CASE = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+LEAST_RUN = 3
 _DUMMY = r"(?i:example|placeholder|changeme|your(?=[_-]))"
 #: Parts of candidates that are no secrets: UUIDs, alphabets and counters, and plain
 #: words that name a dummy.
@@ -79,14 +82,16 @@ def random_stretches(run: str, least: float) -> list[tuple[int, int]]:
     return found
 
 
-def between(start: int, end: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The pieces of ``start:end`` that no span covers."""
-    pieces = []
-    for first, last in sorted(spans):
-        if first > start:
-            pieces.append((start, first))
-        start = max(start, last)
-    return [*pieces, (start, end)] if start < end else pieces
+def is_allowed(text: str, start: int, end: int) -> bool:
+    """Whether a piece only looks random: a word, a path, a number or a date.
+
+    Letters without digits count as words if they come in runs of one case, as in names of
+    functions; random letters change their case too often.
+    """
+    if not ALLOWED.fullmatch(text, start, end):
+        return False
+    letters = sum(map(str.isalpha, text[start:end]))
+    return letters >= LEAST_RUN * sum(1 for _ in ONE_CASE.finditer(text, start, end))
 
 
 def allowed_parts(candidate: str) -> list[tuple[int, int]]:
@@ -96,10 +101,8 @@ def allowed_parts(candidate: str) -> list[tuple[int, int]]:
     inside other characters it marks its whole value, up to an equals sign.
     """
     parts = [m.span() for m in ALLOWED_PART.finditer(candidate)]
-    for value in VALUE.finditer(candidate):
-        if any(DUMMY.search(candidate, *piece) for piece in between(*value.span(), parts)):
-            parts.append(value.span())
-    return parts
+    return parts + [value.span() for value in VALUE.finditer(candidate)
+                    if any(DUMMY.search(candidate, *piece) for piece in sp.between(*value.span(), parts))]
 
 
 def secret_spans(text: str | None) -> tuple[list[dict]]:
@@ -110,19 +113,18 @@ def secret_spans(text: str | None) -> tuple[list[dict]]:
              if m.end(1) - m.start(1) >= ASSIGN_LEAST]
     found += [("access", m.start(), m.end(), True) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), True) for m in HEX.finditer(text)]
-    plain = sorted(s[1:3] for s in found)
+    plain = sp.merged(s[1:3] for s in found)
     for candidate in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(candidate[0]):
-            continue
         first, last = candidate.span()
-        known = [s for s in plain if s[0] < last and first < s[1]]
-        known += [(first + start, first + end) for start, end in allowed_parts(candidate[0])]
+        if is_allowed(text, first, last):
+            continue
+        allowed = sp.merged((first + start, first + end) for start, end in allowed_parts(candidate[0]))
+        pieces = [p for piece in sp.between(first, last, plain) for p in sp.between(*piece, allowed)]
         for kind, (stretch, least) in CLASSES.items():
-            fresh = [(run.start() + start, run.start() + end)
-                     for piece in between(first, last, known) if not ALLOWED.fullmatch(text, *piece)
+            fresh = [(run.start() + start, run.start() + end) for piece in pieces if not is_allowed(text, *piece)
                      for run in stretch.finditer(text, *piece) for start, end in random_stretches(run[0], least)]
             found += [(kind, *span, False) for span in fresh]
-            known += fresh
+            pieces = [p for piece in pieces for p in sp.between(*piece, fresh)]
     return sp.as_rows(found, KINDS)
 
 

@@ -7,6 +7,8 @@ operator's own method finds.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +21,34 @@ def as_rows(spans: list[tuple[str, int, int, bool]], kinds: tuple[str, ...]) ->
     return ([dict(zip(("kind", "start", "end", "base"), s)) for s in ordered],)
 
 
-def overlaps(start: int, end: int, spans) -> bool:
-    return any(start < e and s < end for _, s, e, *_ in spans)
+def merged(spans) -> list[tuple[int, int]]:
+    """The same characters as ordered spans that don't touch."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if found and start <= found[-1][1]:
+            found[-1] = (found[-1][0], max(found[-1][1], end))
+        else:
+            found.append((start, end))
+    return found
+
+
+def covered(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether one of the ordered, disjoint ``spans`` holds all of ``start:end``."""
+    i = bisect_right(spans, (start, float("inf"))) - 1
+    return i >= 0 and end <= spans[i][1]
+
+
+def between(start: int, end: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The pieces of ``start:end`` that none of the ordered, disjoint ``spans`` covers."""
+    pieces = []
+    for i in range(max(0, bisect_right(spans, (start, float("inf"))) - 1), len(spans)):
+        first, last = spans[i]
+        if first >= end:
+            break
+        if first > start:
+            pieces.append((start, first))
+        start = max(start, last)
+    return [*pieces, (start, end)] if start < end else pieces
 
 
 def count_of(spans: Column, kind: str) -> Column:
