@@ -29,7 +29,8 @@ TOPIC_WORDS = ("adult", "ads", "bet", "bets", "betting", "casino", "escort", "ga
 HOST_WORDS = ("best", "blog", "book", "buy", "cheap", "club", "com", "daily", "data", "example", "farm", "free",
               "game", "games", "home", "info", "live", "mail", "market", "media", "net", "news", "online", "org",
               "play", "shop", "site", "store", "the", "top", "track", "travel", "web", "win", "world", "www")
-LONGEST_WORD = 24
+#: Letters of the longest word inside a name; no part of a valid host name is longer.
+LONGEST_WORD = 63
 WORDS = re.compile(r"[a-z]+|[^\W\d_a-z]+")
 
 
