@@ -14,6 +14,7 @@ two matrix products per block of texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 #: Rows sampled for each language; bounds what the session's driver holds.
 PER_LANGUAGE = 250
 LANDMARKS = 128
+LEAST_LANDMARKS = 8
 RIDGE = 1e-2
 #: Texts scored together; bounds a worker's presence matrix.
 BLOCK = 128
@@ -77,14 +79,27 @@ class KernelClassifier:
         return out
 
 
-def fit(texts: list[str], labels: list[str]) -> KernelClassifier | None:
-    """Train on labelled texts; None when none of them has a letter."""
-    kept = [(g, lang) for t, lang in zip(texts, labels) if len(g := spectrum(t))]
+def landmark_order(labels: list[str]) -> list[int]:
+    """Places of ``labels`` in a random order that takes turns between the languages."""
+    turns: Counter = Counter()
+    order = []
+    for i in np.random.default_rng(5).permutation(len(labels)).tolist():
+        turns[labels[i]] += 1
+        order.append((turns[labels[i]], i))
+    return [i for _, i in sorted(order)]
+
+
+def fit(spectra: list[np.ndarray], labels: list[str]) -> KernelClassifier | None:
+    """Train on the spectra of labelled texts; None when none of them has a letter.
+
+    Every language gives landmarks, at least ``LEAST_LANDMARKS`` where it has so many texts.
+    """
+    kept = [(g, lang) for g, lang in zip(spectra, labels) if len(g)]
     if not kept:
         return None
     languages = sorted({lang for _, lang in kept})
-    order = np.random.default_rng(5).permutation(len(kept))
-    landmarks = [kept[i][0] for i in order[:LANDMARKS]]
+    order = landmark_order([lang for _, lang in kept])
+    landmarks = [kept[i][0] for i in order[:max(LANDMARKS, LEAST_LANDMARKS * len(languages))]]
     grams = np.unique(np.concatenate(landmarks))
     presence = np.zeros((len(grams), len(landmarks)), np.float32)
     for j, mark in enumerate(landmarks):
@@ -102,10 +117,14 @@ def fit(texts: list[str], labels: list[str]) -> KernelClassifier | None:
 
 def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
           lang: str = "lang") -> KernelClassifier | None:
-    """Fit on at most ``2 * PER_LANGUAGE`` sampled rows of each language."""
+    """Fit on at most ``2 * PER_LANGUAGE`` sampled rows of each language.
+
+    Tasks reduce texts to their distinct n-grams, so long texts don't reach the session's driver.
+    """
+    grams = text_function("grams array<bigint>", lambda texts: [(spectrum(t),) for t in texts])
     rows = (sample_by_label(labelled.where(F.col(text).isNotNull()), doc_id, lang, PER_LANGUAGE)
-            .select(text, lang).collect())
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+            .select(grams(F.col(text))["grams"].alias("grams"), F.col(lang).alias("lang")).toArrow())
+    return fit([np.array(g.values) for g in rows["grams"]], rows["lang"].to_pylist())
 
 
 def identify(docs: DataFrame, model: KernelClassifier | None, text: str = "text") -> DataFrame:

@@ -79,12 +79,12 @@ def quality_verdicts(spark, folder):
 
 
 def toxicity_scores(spark, folder):
-    """Probability that each document is toxic; a fifth of the ids is held out from training."""
+    """Probability that each document is toxic, and its toxic sentences; a fifth of the ids is held out from training."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = id_remainder("doc_id", 5) == 0
     model = toxicity.train(docs, read(spark, folder, "labels").where(~held_out))
     return toxicity.judge(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
 
 
 def infill_texts(spark, folder):

@@ -53,13 +53,21 @@ class SentenceModel:
         return 1 - exp(-total), found
 
 
-def fit(texts: list[str | None], toxic: list[int]) -> SentenceModel:
-    """Weights that make the document labels likeliest, by projected gradient steps."""
-    unique: dict[str, list[int]] = {}
-    for text, label in zip(texts, toxic):  # copies of a text are one example
-        unique.setdefault(text or "", []).append(label)
+def sentence_counts(text: str | None) -> dict[str, int]:
+    """Words of a text and the number of sentences that hold each."""
+    return Counter(w for m in SENTENCE.finditer((text or "").lower()) for w in set(WORD.findall(m[0])))
+
+
+def fit(counts: list[dict[str, int]], toxic: list[int]) -> SentenceModel:
+    """Weights that make the document labels likeliest, by projected gradient steps.
+
+    ``counts`` has the :func:`sentence_counts` of every labelled document.
+    """
+    unique: dict[frozenset, list[int]] = {}
+    for own, label in zip(counts, toxic):  # copies of a text are one example
+        unique.setdefault(frozenset(own.items()), []).append(label)
     labels = np.array([2 * sum(v) > len(v) for v in unique.values()], float)
-    bags = [Counter(w for m in SENTENCE.finditer(t.lower()) for w in set(WORD.findall(m[0]))) for t in unique]
+    bags = [dict(sorted(own)) for own in unique]
     documents = Counter(w for bag in bags for w in bag)
     words = sorted(w for w, n in documents.items() if n >= LEAST_DOCUMENTS)
     if not words or not labels.any():
@@ -84,9 +92,15 @@ def fit(texts: list[str | None], toxic: list[int]) -> SentenceModel:
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
           toxic: str = "toxic") -> SentenceModel:
-    """Fit on at most ``TRAINING_ROWS`` labelled documents, picked by a hash of their id."""
-    rows = labelled_sample(docs, labels, TRAINING_ROWS, doc_id, text, toxic).collect()
-    return fit([r[0] for r in rows], [r[1] for r in rows])
+    """Fit on at most ``TRAINING_ROWS`` labelled documents, picked by a hash of their id.
+
+    Tasks reduce texts to their distinct words, so long texts don't reach the session's driver.
+    """
+    count = text_function("words array<string>, n array<int>",
+                          lambda texts: [(list(c), list(c.values())) for c in map(sentence_counts, texts)])
+    rows = (labelled_sample(docs, labels, TRAINING_ROWS, doc_id, text, toxic)
+            .select(count(F.col(text)).alias("counts"), toxic).collect())
+    return fit([dict(zip(*r[0])) for r in rows], [r[1] for r in rows])
 
 
 def judge(docs: DataFrame, model: SentenceModel, text: str = "text") -> DataFrame:
