@@ -134,6 +134,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
     """
     cut = text_function("text string, gone boolean", lambda rows: [
         (left := _without(r["text"], r["hits"])[0], bool(r["hits"]) and not words(left)) for r in rows])
-    scanned = scan(docs.withColumn("_text", F.col(text)), benchmark, "_text")
-    return (scanned.withColumn("_cut", cut(F.struct(F.col("_text").alias("text"), F.col("hits").alias("hits"))))
-            .where("NOT _cut.gone").withColumn(text, F.col("_cut.text")).select(*docs.columns))
+    own = docs.select(F.struct(*docs.columns).alias("_own"), F.col(text).alias("_text"))
+    return (scan(own, benchmark, "_text")
+            .withColumn("_cut", cut(F.struct(F.col("_text").alias("text"), F.col("hits").alias("hits"))))
+            .where("NOT _cut.gone")
+            .select(*[(F.col("_cut.text") if c == text else F.col("_own")[c]).alias(c) for c in docs.columns]))

@@ -27,7 +27,7 @@ UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 #: Rows sampled for each language; bounds what the session's driver holds.
 PER_LANGUAGE = 250
-LANDMARKS = 128
+LANDMARKS = 192
 LEAST_LANDMARKS = 8
 RIDGE = 1e-2
 #: Texts scored together; bounds a worker's presence matrix.

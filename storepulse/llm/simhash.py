@@ -204,13 +204,15 @@ def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingl
     id repeats, the fingerprint tells which of its texts was meant.
     """
     _, prints = _printed(docs, doc_id, text, shingle)
-    kept = staged(group(prints, max_distance).select(
-        F.col("component_id").alias("_id"), F.col("first_fingerprint").alias("_print")).distinct(),
-        "simhash-kept")
-    same_id = docs.join(kept, docs[doc_id].eqNullSafe(kept["_id"]))
+    named = lambda c: {"_id": F.coalesce(F.col(c).cast("string"), F.lit("")), "_no_id": F.isnull(c)}
+    kept = staged(group(prints, max_distance).select("component_id", F.col("first_fingerprint").alias("_print"))
+                  .distinct().withColumns(named("component_id")).drop("component_id"), "simhash-kept")
     take = text_function("fingerprint bigint", lambda texts: [fingerprint(t, shingle) for t in texts])
-    return (same_id.withColumn("_own", take(F.col(text).cast("binary"))["fingerprint"])
-            .where("_own = _print").dropDuplicates(["_id", "_print"]).select(*docs.columns))
+    own = docs.select(F.struct(*docs.columns).alias("_own"), F.col(doc_id).alias("_name"), F.col(text).alias("_text"))
+    # Repeated rows are dropped on the join's own keys, so texts are shuffled and sorted once.
+    keys = ["_id", "_no_id", "_print"]
+    return (own.withColumns(named("_name")).withColumn("_print", take(F.col("_text").cast("binary"))["fingerprint"])
+            .select("_own", *keys).join(kept, keys).dropDuplicates(keys).select("_own.*"))
 
 
 def fingerprint_text(value: Column) -> Column:
