@@ -13,16 +13,20 @@ from storepulse.llm import decontaminate, language, packing, personal_data, simh
 from storepulse.llm.texts import read, staged
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, wanted: tuple[str, ...] = ()) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go.
 
-    Where no document has a label, there is no language to tell apart, and all others stay.
+    ``wanted`` names the languages to keep, all where it is empty. Documents without a language get
+    the one found. Where no document has a label, there is no language to tell apart, and all
+    others stay.
     """
     model = language.train(docs)
     if model is None:
         return language.with_letters(docs)
-    found = language.identify(docs.withColumn("_own", F.struct(*docs.columns)).select("_own", "text"), model)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("_own.*")
+    found = language.identify(docs.select(F.struct(*docs.columns).alias("_own"), "text"), model)
+    kept = F.col("lang_pred").isin(*wanted) if wanted else F.col("lang_pred") != language.UNKNOWN
+    return found.where(kept).select(
+        *[(F.coalesce(F.col("_own")[c], "lang_pred") if c == "lang" else F.col("_own")[c]).alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
