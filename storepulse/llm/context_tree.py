@@ -98,7 +98,7 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
         units = list(index)
         return pa.RecordBatch.from_arrays(
-            [pa.array(units, pa.binary()), pa.array([b" " not in u for u in units]), pa.array(counts[0, :len(units)]),
+            [pa.array(units, pa.binary()), pa.array([b" " not in u for u in units], pa.bool_()), pa.array(counts[0, :len(units)]),
              pa.array(counts[1, :len(units)])], ["unit", "is_word", "n", "n_all"])
 
     for batch in batches:
