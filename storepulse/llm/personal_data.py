@@ -33,6 +33,7 @@ LOOKALIKES = dict(zip("АВЕКМНОРСТУХІЅЈаеорсухіѕјԁɡΑ
                       "ABEKMHOPCTYXISJaeopcyxisjdgABEZHIKMNOPTYXo"))
 #: Full-width forms follow ASCII in the same order.
 TRANSLATION = str.maketrans(LOOKALIKES | {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)})
+TRANSLATED = re.compile(f"[{''.join(map(chr, TRANSLATION))}]")
 
 DIGIT_WORDS = {
     word: str(digit) for words in (
@@ -42,11 +43,12 @@ DIGIT_WORDS = {
         "cero uno dos tres cuatro cinco seis siete ocho nueve")
     for digit, word in enumerate(words.split())}
 _DIGIT = "(?:" + "|".join(sorted(DIGIT_WORDS, key=len, reverse=True)) + ")"
-#: Spaces before a sign, matched from the first one only, so that long runs cost no more than their length.
-_GAP = r"(?<!\x20)\x20+"
-_BRACKETED = rf"(?:{_GAP})?[(\[{{<]\x20*(?:dot|punkt|point|punto|\.)\x20*[)\]}}>]\x20*"
-_DOT = rf"(?:{_BRACKETED}|{_GAP}dot\x20+)"
-_AT = rf"(?:{_GAP})?[(\[{{<]\x20*(?:at|@|arroba)\x20*[)\]}}>]\x20*"
+#: Spaces that may stand beside a written sign; more of them separate texts. The bound also keeps the
+#: time for long runs of spaces in proportion to their length.
+_SPACES, _GAP = r"\x20{0,20}", r"\x20{1,20}"
+_BRACKETED = rf"{_SPACES}[(\[{{<]{_SPACES}(?:dot|punkt|point|punto|\.){_SPACES}[)\]}}>]{_SPACES}"
+_DOT = rf"(?:{_BRACKETED}|{_GAP}dot{_GAP})"
+_AT = rf"{_SPACES}[(\[{{<]{_SPACES}(?:at|@|arroba){_SPACES}[)\]}}>]{_SPACES}"
 _NAMES = rf"[A-Za-z0-9-]+(?:(?:\.|{_DOT})[A-Za-z0-9-]+)*"
 _ENDINGS = "(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es)"
 #: Words around a dot in prose; none of the second kind is a country's domain.
@@ -54,11 +56,11 @@ _BEFORE_DOT = r"(?:the|an?|this|that|each|every|one|its|my|your|his|her|our|thei
 _AFTER_DOT = r"(?:an|go|he|if|of|oh|ok|on|or|up|we)\b"
 #: A bare " at " stands for the sign before a domain with a bracketed dot, or a written
 #: one and a usual ending or, unless it reads like prose, that of any country.
-_BARE_AT = (rf"{_GAP}at\x20+(?={_NAMES}(?:{_DOT}{_ENDINGS}|{_BRACKETED}[A-Za-z][A-Za-z0-9-]+)\b"
+_BARE_AT = (rf"{_GAP}at{_GAP}(?={_NAMES}(?:{_DOT}{_ENDINGS}|{_BRACKETED}[A-Za-z][A-Za-z0-9-]+)\b"
             rf"|(?!{_BEFORE_DOT}){_NAMES}{_DOT}(?!{_AFTER_DOT})[A-Za-z]{{2}}\b)")
 #: Before any other domain, the words around have to show an address.
 _DOMAIN = rf"{_NAMES}(?:\.|{_DOT})[A-Za-z][A-Za-z0-9-]+\b"
-_MAYBE_AT = rf"{_GAP}at\x20+(?={_DOMAIN})"
+_MAYBE_AT = rf"{_GAP}at{_GAP}(?={_DOMAIN})"
 AFTER_AT = re.compile(_DOMAIN, re.IGNORECASE)
 #: Name before a bare " at ", and what leads to it.
 BEFORE_AT = re.compile(r"(?P<lead>.*?)(?P<name>[A-Za-z0-9._%+-]+)\Z", re.DOTALL)
@@ -75,10 +77,13 @@ FOLLOWS = re.compile(r"\x20+(?:wrote|writes)\b|\x20+\([A-Z]")
 OPENS, CLOSES = re.compile(r"(?:\A|[\n(<\[])\s*\Z"), re.compile(r"\s*(?:\Z|[\n)>\]])")
 #: Characters before " at " that are looked at.
 NEAR = 100
+#: Two quick looks rule out most places: no disguise begins between two letters, and signs begin
+#: with spaces and a bracket or their word.
 REWRITE = re.compile(
-    rf"(?P<at>{_AT}|{_BARE_AT})|(?P<maybe>{_MAYBE_AT})|(?P<dot>{_DOT})|(?P<digit>\b{_DIGIT}\b)"
+    rf"(?:(?<![A-Za-z])|(?![A-Za-z]))(?:(?={_SPACES}(?:[(\[{{<]|at\x20|dot\x20))"
+    rf"(?:(?P<at>{_AT}|{_BARE_AT})|(?P<maybe>{_MAYBE_AT})|(?P<dot>{_DOT}))|(?P<digit>\b{_DIGIT}\b)"
     rf"|(?P<plus>\bplus(?=\x20+(?:[0-9]|{_DIGIT}\b)))\x20+"
-    r"|(?P<zero>(?<=[0-9])[Oo](?=[\x20-]?[0-9]))|(?P<ell>(?<=[0-9])[lI](?=[\x20-]?[0-9]))",
+    r"|(?P<zero>(?<=[0-9])[Oo](?=[\x20-]?[0-9]))|(?P<ell>(?<=[0-9])[lI](?=[\x20-]?[0-9])))",
     re.IGNORECASE)
 #: A German zero that dumps of data hold for missing values.
 MISSING = "null"
@@ -129,7 +134,7 @@ def shows_address(text: str, start: int, end: int) -> bool:
 def rewritten(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The text without disguises, and its pieces: start there, then start, end and
     step of the source (step 1: character by character, 0: as a whole)."""
-    plain = text.translate(TRANSLATION)
+    plain = text.translate(TRANSLATION) if TRANSLATED.search(text) else text
     parts, pieces, at, last = [], [], 0, 0
     for m in REWRITE.finditer(plain):
         if m.lastgroup == "maybe" and not shows_address(plain, *m.span()):
