@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from math import exp
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,23 +59,24 @@ def sentence_counts(text: str | None) -> dict[str, int]:
     return Counter(w for m in SENTENCE.finditer((text or "").lower()) for w in set(WORD.findall(m[0])))
 
 
-def fit(counts: list[dict[str, int]], toxic: list[int]) -> SentenceModel:
+def fit(words: pa.Array, counts: pa.Array, copies: np.ndarray, toxic: np.ndarray) -> SentenceModel:
     """Weights that make the document labels likeliest, by projected gradient steps.
 
-    ``counts`` has the :func:`sentence_counts` of every labelled document.
+    Every labelled document has a list of its words and one of their :func:`sentence_counts`.
+    Documents with an equal number in ``copies`` have the same text and are one example.
     """
-    unique: dict[frozenset, list[int]] = {}
-    for own, label in zip(counts, toxic):  # copies of a text are one example
-        unique.setdefault(frozenset(own.items()), []).append(label)
-    labels = np.array([2 * sum(v) > len(v) for v in unique.values()], float)
-    bags = [dict(sorted(own)) for own in unique]
-    documents = Counter(w for bag in bags for w in bag)
-    words = sorted(w for w, n in documents.items() if n >= LEAST_DOCUMENTS)
+    _, first, copy = np.unique(copies, return_index=True, return_inverse=True)
+    labels = (np.bincount(copy, 2 * np.asarray(toxic, float) - 1, len(first)) > 0).astype(float)
+    words, counts = words.take(first), counts.take(first)
+    held = words.flatten().dictionary_encode()
+    column, count = held.indices.to_numpy(), counts.flatten().to_numpy()
+    row = np.repeat(np.arange(len(first)), words.value_lengths().to_numpy())
+    frequent = np.bincount(column, minlength=len(held.dictionary)) >= LEAST_DOCUMENTS
+    words = held.dictionary.filter(pa.array(frequent)).to_pylist()
     if not words or not labels.any():
         return SentenceModel({})
-    index = {w: i for i, w in enumerate(words)}
-    cells = [(row, index[w], n) for row, bag in enumerate(bags) for w, n in bag.items() if w in index]
-    row, column, count = (np.array(c) for c in zip(*cells))
+    kept = frequent[column]
+    row, column, count = row[kept], (np.cumsum(frequent) - 1)[column[kept]], count[kept]
     weights, leak = np.zeros(len(words)), 0.05
     pace = np.zeros(len(words))
     leak_pace = 0.0
@@ -99,8 +101,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     count = text_function("words array<string>, n array<int>",
                           lambda texts: [(list(c), list(c.values())) for c in map(sentence_counts, texts)])
     rows = (labelled_sample(docs, labels, TRAINING_ROWS, doc_id, text, toxic)
-            .select(count(F.col(text)).alias("counts"), toxic).collect())
-    return fit([dict(zip(*r[0])) for r in rows], [r[1] for r in rows])
+            .select(count(F.col(text)).alias("c"), F.xxhash64(text).alias("copy"), F.col(toxic).alias("toxic"))
+            .select("c.words", "c.n", "copy", "toxic").toArrow().combine_chunks())
+    column = lambda name: rows[name].combine_chunks()
+    return fit(column("words"), column("n"), rows["copy"].to_numpy(), rows["toxic"].to_numpy())
 
 
 def judge(docs: DataFrame, model: SentenceModel, text: str = "text") -> DataFrame:
