@@ -44,30 +44,8 @@ def unscale(whole: Column, places: int, to_type: str) -> Column:
     return (whole.cast(WHOLE) / F.lit(Decimal(10) ** places)).cast(to_type)
 
 
-def ratio_half_away(num: Column, den: Column, places: int, to_type: str,
-                    num_places: int = 2, den_places: int = 2) -> Column:
-    """``num / den`` rounded half away from zero to ``places`` decimals.
-
-    ``num`` and ``den`` are decimals with at most ``num_places`` and
-    ``den_places`` decimals. Null when ``den`` is zero or null.
-    """
-    n = scaled(num, num_places)
-    d = scaled(den, den_places)
-    shift = places + den_places - num_places
-    if shift >= 0:
-        n = n * F.lit(Decimal(10) ** shift)
-    else:
-        d = d * F.lit(Decimal(10) ** -shift)
-    return unscale(div_half_away(n.cast(WHOLE), d.cast(WHOLE)), places, to_type)
-
-
 def pct_change_half_away(new: Column, old: Column, places: int, to_type: str) -> Column:
     """``(new - old) / old * 100`` for 2-place decimals, rounded once."""
     n = (scaled(new, 2) - scaled(old, 2)) * F.lit(Decimal(10) ** (places + 2))
     d = scaled(old, 2)
     return unscale(div_half_away(n.cast(WHOLE), d), places, to_type)
-
-
-def round_half_away(col: Column, places: int, to_type: str) -> Column:
-    """Round a decimal column once, half away from zero (Spark's HALF_UP)."""
-    return F.round(col, places).cast(to_type)
