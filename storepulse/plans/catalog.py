@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import anomaly, approx, dedup, forecast, quality, reconcile, reports, stockouts
-from storepulse.plans import corrections, history, jobs
+from storepulse.plans import corrections, curation, history, jobs
 from storepulse.sources import feed
 from storepulse.streaming import sales_stream
 from storepulse.session import apply_defaults, fresh_location, size_partitions
@@ -402,6 +402,26 @@ def merge_feed_into_fact(spark, base, load_ts=DEFAULT_RUN_TS):
     return spark.read.parquet(clean_path).select(*schemas.FACT_COLUMNS)
 
 
+def feed_fact_reconciliation(spark, base, load_ts=DEFAULT_RUN_TS):
+    """Delivered against stored sales per day: missing, extra, equal and differing keys."""
+    delivered = load_sales_files(spark, base, load_ts)
+    return curation.reconcile_feed(delivered, _fact(spark, base), fresh_location(spark, "feed_reconciliation"))
+
+
+# ---- curated tables -------------------------------------------------------
+
+def sales_mart(spark, base):
+    """Every clean sale once with its calendar, store and product attributes, stored for analysts."""
+    fact, cal, store, prod = _inputs(spark, base)
+    return curation.build_mart(spark, dedup.keep_latest(fact), cal, store, prod, fresh_location(spark, "sales_mart"))
+
+
+def sales_row_quarantine(spark, base):
+    """Raw sales rows at fault, with every reason, set apart from the accepted rows."""
+    fact, _, store, prod = _inputs(spark, base)
+    return curation.quarantine_sales(spark, fact, store, prod, fresh_location(spark, "sales_quarantine"))
+
+
 # ---- jobs -----------------------------------------------------------------
 
 def ingest_star_schema(spark, base, load_ts=DEFAULT_RUN_TS):

@@ -865,3 +865,65 @@ FROM sh a LEFT JOIN sh b ON a.region IS NOT DISTINCT FROM b.region AND a.categor
  AND b.month = strftime(CAST(a.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')"""
 
 SQL_BY_QUERY["category_mix_shift"] = CATEGORY_MIX_SHIFT_SQL
+
+
+def _titled(column: str) -> str:
+    words = f"string_split(lower(trim({column})), ' ')"
+    return f"array_to_string(list_transform({words}, lambda w: upper(w[1]) || w[2:]), ' ')"
+
+
+def _agreed(table: str, key: str, columns: dict[str, str]) -> str:
+    values = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    picks = ", ".join(f"CASE WHEN COUNT(DISTINCT {name}) = 1 THEN MIN({name}) END AS {name}" for name in columns)
+    return f"SELECT {key}, {picks} FROM (SELECT {key}, {values} FROM {table}) GROUP BY {key}"
+
+
+SALES_MART_SQL = "WITH " + CLEAN_ROWS_CTE + f""",
+s AS ({_agreed("dim_store", "store_id", {"store_name": "NULLIF(trim(store_name), '')",
+                                         "region": f"NULLIF({_titled('region')}, '')",
+                                         "city": "NULLIF(trim(city), '')", "store_open_date": "store_open_date"})}),
+p AS ({_agreed("dim_product", "product_id", {"product_name": "NULLIF(trim(product_name), '')",
+                                             "category": f"NULLIF({_titled('category')}, '')", "price": "price"})})
+SELECT c.date, c.store_id, c.product_id, units_sold, net_sales, transaction_count, year, month, weekday,
+       store_name, region, city, store_open_date, product_name, category, price
+FROM clean c LEFT JOIN dim_date d ON c.date = d.date LEFT JOIN s ON c.store_id = s.store_id
+LEFT JOIN p ON c.product_id = p.product_id"""
+
+ROW_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT date, store_id, product_id, units_sold, net_sales, transaction_count, load_timestamp,
+         list_filter([CASE WHEN date IS NULL THEN 'null date' END,
+                      CASE WHEN store_id IS NULL THEN 'null store_id' END,
+                      CASE WHEN product_id IS NULL THEN 'null product_id' END,
+                      CASE WHEN units_sold IS NULL THEN 'null units_sold' END,
+                      CASE WHEN net_sales IS NULL THEN 'null net_sales' END,
+                      CASE WHEN units_sold < 0 THEN 'negative units_sold' END,
+                      CASE WHEN net_sales < 0 THEN 'negative net_sales' END,
+                      CASE WHEN store_id NOT IN (SELECT store_id FROM dim_store WHERE store_id IS NOT NULL)
+                           THEN 'unknown store_id' END,
+                      CASE WHEN product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL)
+                           THEN 'unknown product_id' END], lambda x: x IS NOT NULL) AS reasons
+  FROM fact_daily_sales)
+WHERE len(reasons) > 0"""
+
+FEED_RECONCILIATION_SQL = "WITH " + FILE_VERDICT_CTE + f""",
+src AS (SELECT t.* FROM typed t JOIN accepted a ON t.file_name = a.file_name),
+{CLEAN_ROWS_CTE.strip()},
+{CLEAN_ROWS_CTE.strip().replace("clean AS", "sent AS").replace("fact_daily_sales", "src")},
+met AS (
+  SELECT COALESCE(f.date, c.date) AS date, f.date IS NOT NULL AS f, c.date IS NOT NULL AS c,
+         f.units_sold IS NOT DISTINCT FROM c.units_sold AND f.net_sales IS NOT DISTINCT FROM c.net_sales AS same,
+         COALESCE(f.net_sales, 0) - COALESCE(c.net_sales, 0) AS gap
+  FROM (SELECT * FROM sent WHERE date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL) f
+  FULL JOIN (SELECT * FROM clean WHERE date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL) c
+    ON f.date = c.date AND f.store_id = c.store_id AND f.product_id = c.product_id)
+SELECT date, COUNT(*) FILTER (f), COUNT(*) FILTER (c), COUNT(*) FILTER (f AND NOT c), COUNT(*) FILTER (c AND NOT f),
+       COUNT(*) FILTER (f AND c AND same), COUNT(*) FILTER (f AND c AND NOT same),
+       CAST(COALESCE(SUM(gap) FILTER (f AND c AND NOT same), 0) AS DECIMAL(38,2))
+FROM met GROUP BY date"""
+
+SQL_BY_QUERY.update({
+    "sales_mart": SALES_MART_SQL,
+    "sales_row_quarantine": ROW_QUARANTINE_SQL,
+    "feed_fact_reconciliation": FEED_RECONCILIATION_SQL,
+})
