@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import anomaly, approx, dedup, forecast, quality, reconcile, reports, stockouts
-from storepulse.plans import corrections, curation, history, jobs
+from storepulse.plans import closing, corrections, curation, history, jobs
 from storepulse.sources import feed
 from storepulse.streaming import sales_stream
 from storepulse.session import apply_defaults, fresh_location, size_partitions
@@ -422,6 +422,11 @@ def sales_row_quarantine(spark, base):
     return curation.quarantine_sales(spark, fact, store, prod, fresh_location(spark, "sales_quarantine"))
 
 
+def monthly_close(spark, base, close_day: int = 5):
+    """Revenue posted at each monthly closing, later corrections in the month still open."""
+    return closing.close_months(spark, _fact(spark, base), fresh_location(spark, "monthly_close"), close_day)
+
+
 # ---- jobs -----------------------------------------------------------------
 
 def ingest_star_schema(spark, base, load_ts=DEFAULT_RUN_TS):

@@ -3,7 +3,7 @@
 Tables that split rows by outcome are written in one pass, partitioned by ``outcome``; the folder
 of each outcome is a table of its own, read with :func:`rows_of`. Tables in the warehouse:
 
-- ``sales_mart``: wide sales; ``dimension_disputes``: ids whose dimension rows disagree
+- ``sales_mart``: wide sales, which readers see whole during a rebuild; ``dimension_disputes``: ids whose dimension rows disagree
 - ``checked_sales``: raw rows, ``accepted`` or ``quarantined``
 - ``compared_sales``: keys of delivered and stored sales, ``equal``, ``differing`` or on one side only
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import curate
+from storepulse.sources import snapshots
 from storepulse.sources import tables as io
 
 MART = "sales_mart"
@@ -43,9 +44,7 @@ def build_mart(spark: SparkSession, clean: DataFrame, calendar: DataFrame, store
     disputes = [curate.disputed(df, key, name) for name, (df, key) in ranges.items()]
     io.replace_table(disputes[0].unionByName(disputes[1]).unionByName(disputes[2]), io.table_path(warehouse, DISPUTES))
     wide = curate.wide_sales(clean, *[curate.settled(df, key) for df, key in ranges.values()])
-    path = io.table_path(warehouse, MART)
-    io.replace_table(wide, path)
-    return spark.read.schema(wide.schema).parquet(path)
+    return snapshots.publish(wide, io.table_path(warehouse, MART))
 
 
 def quarantine_sales(spark: SparkSession, raw: DataFrame, stores: DataFrame, products: DataFrame,

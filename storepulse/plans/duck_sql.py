@@ -922,7 +922,28 @@ SELECT date, COUNT(*) FILTER (f), COUNT(*) FILTER (c), COUNT(*) FILTER (f AND NO
        CAST(COALESCE(SUM(gap) FILTER (f AND c AND NOT same), 0) AS DECIMAL(38,2))
 FROM met GROUP BY date"""
 
+# Deduplicates all raw sales anew for every closing.
+MONTHLY_CLOSE_SQL = """
+WITH raw AS (SELECT *, date_trunc('month', date) AS sale FROM fact_daily_sales WHERE date IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series(
+             CAST(MIN(sale) AS TIMESTAMP),
+             CAST(GREATEST(MAX(sale), MAX(date_trunc('month', load_timestamp))) AS TIMESTAMP),
+             INTERVAL 1 MONTH)) AS DATE) AS m FROM raw),
+kept AS (
+  SELECT m, sale, net_sales, ROW_NUMBER() OVER (
+           PARTITION BY m, date, store_id, product_id
+           ORDER BY load_timestamp DESC NULLS LAST, net_sales DESC NULLS LAST) AS rn
+  FROM raw JOIN months ON load_timestamp IS NULL OR load_timestamp < m + INTERVAL 1 MONTH + INTERVAL 4 DAY),
+balances AS (SELECT m, sale, SUM(COALESCE(net_sales, 0)) AS balance FROM kept WHERE rn = 1 GROUP BY m, sale),
+amounts AS (
+  SELECT m, s.sale, COALESCE(balance, 0) - CASE WHEN m = s.sale THEN 0 ELSE COALESCE(
+           LAG(balance) OVER (PARTITION BY s.sale ORDER BY m), 0) END AS amount
+  FROM months JOIN (SELECT DISTINCT sale FROM raw) s ON TRUE LEFT JOIN balances b USING (m, sale))
+SELECT strftime(m, '%Y-%m'), strftime(sale, '%Y-%m'), CAST(amount AS DECIMAL(38,2))
+FROM amounts WHERE m = sale OR (m > sale AND amount <> 0)"""
+
 SQL_BY_QUERY.update({
+    "monthly_close": MONTHLY_CLOSE_SQL,
     "sales_mart": SALES_MART_SQL,
     "sales_row_quarantine": ROW_QUARANTINE_SQL,
     "feed_fact_reconciliation": FEED_RECONCILIATION_SQL,
