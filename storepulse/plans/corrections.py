@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 from storepulse.operators import anomaly, dedup
 from storepulse.plans import history, jobs
+from storepulse.plans.upserts import in_buckets, on_dates, stored_buckets, touched_dates
 from storepulse.session import fresh_location
 from storepulse.sources import tables as io
-from storepulse.streaming.sales_stream import on_dates, touched_dates
 
 WITHDRAWN = "withdrawn_sales"
 CHANGES = """date date, store_id bigint, product_id bigint, outcome string, old_net_sales decimal(12,2),
@@ -84,6 +84,7 @@ def _complete(spark: SparkSession, warehouse: str, marker: str, opened: dict) ->
             .where(~loaded_in(since, until)))
 
     clean = dedup.keep_latest(left.select(*schemas.FACT_COLUMNS).where(on_dates(dates)))
+    clean = in_buckets(clean, stored_buckets(spark, path(jobs.CLEAN)))
     io.replace_exactly(clean, path(jobs.CLEAN), "date", dates, schemas.BUSINESS_KEY)
     calendar = io.read_table(spark, warehouse, "dim_date", schemas.DIM_DATE)
     kept = spark.read.parquet(path(jobs.CLEAN)).where(on_dates(dates))

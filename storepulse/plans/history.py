@@ -14,8 +14,8 @@ from storepulse import schemas
 from storepulse.functions.exact import WHOLE, div_half_away, scaled, unscale
 from storepulse.operators import anomaly, dedup, reports
 from storepulse.plans import jobs
+from storepulse.plans.upserts import on_dates, upsert_latest
 from storepulse.sources import tables as io
-from storepulse.streaming.sales_stream import on_dates, upsert_latest
 
 FRAME = 7
 

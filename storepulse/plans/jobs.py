@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schemas
 from storepulse.operators import anomaly, dedup, quality, reconcile, reports
+from storepulse.plans import upserts
 from storepulse.session import fresh_location, size_partitions
 from storepulse.sources import csv_tables, feed
 from storepulse.sources import tables as io
@@ -172,44 +173,38 @@ def _complete_file_load(spark: SparkSession, warehouse: str) -> DataFrame | None
 def merge_feed(spark: SparkSession, clean_path: str, source: DataFrame) -> None:
     """Upsert source rows into the clean table stored at ``clean_path``.
 
-    The clean table is partitioned by date. Only dates the source touches
-    (a list bounded by the calendar, used as a partition filter) are read,
-    merged under the latest-version rule and rewritten; other partitions
-    are left as they are. A merge stopped while it overwrites partitions
-    is completed by the next one.
+    Only the dates and key buckets that the source touches are read, merged under the
+    latest-version rule and rewritten. A merge stopped while it overwrites them is completed by
+    the next one.
     """
-    io.finish_replace(spark, clean_path)
-    src = feed.merge_source(source)
-    dates = [r[0] for r in src.select("date").distinct().collect()]
-    known = F.col("date").isin(dates) if dates else F.lit(False)
-    target = spark.read.parquet(clean_path).select(*schemas.FACT_COLUMNS)
-    merged = dedup.keep_latest(target.where(known).unionByName(src))
-    io.replace_safely(merged, clean_path, ["date"], schemas.BUSINESS_KEY)
+    upserts.upsert_latest(spark, clean_path, feed.merge_source(source))
 
 
 # ---- transform ------------------------------------------------------------
 
 def by_date_ranges(df: DataFrame) -> DataFrame:
-    """Range-partition on (date, store_id, product_id) before a date-partitioned write.
+    """Range-partition on date, bucket if any, store and product before a date-partitioned write.
 
     Each task then writes a contiguous run of dates, so the file count stays
     near tasks + dates instead of tasks x dates, and a hot date or store is
     still split across tasks.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, "date", "store_id", "product_id")
+    return df.repartitionByRange(n, *upserts.partitions(df), "store_id", "product_id")
 
 
-def store_clean(spark: SparkSession, raw: DataFrame, warehouse: str, by_date: bool = False) -> DataFrame:
+def store_clean(spark: SparkSession, raw: DataFrame, warehouse: str, by_date: bool = False,
+                buckets: int | None = None) -> DataFrame:
     """Replace the clean table with the latest version per key; read it back.
 
-    A full refresh writes one flat table. ``by_date`` lays it out in date
-    partitions instead, for tables that later upserts rewrite one date at a
-    time.
+    A full refresh writes one flat table. ``by_date`` lays it out by date instead, and by
+    ``buckets`` of keys within a date (default: as many as the data need), for tables that later
+    upserts rewrite in part.
     """
     path = _path(warehouse, CLEAN)
     if by_date:
-        io.replace_table(by_date_ranges(dedup.keep_latest(raw)), path, ["date"])
+        rows = upserts.in_buckets(dedup.keep_latest(raw), buckets or upserts.default_buckets(spark))
+        io.replace_table(by_date_ranges(rows), path, upserts.partitions(rows))
     else:
         io.replace_table(dedup.keep_latest(raw), path)
     return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)

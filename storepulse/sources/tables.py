@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from storepulse import schemas
 
 
+# Partition column of tables that keep the keys of a day in several buckets.
+BUCKET = "bucket"
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` inside folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -98,9 +102,14 @@ def replace_exactly(df: DataFrame, path: str, column: str, values: list, order=N
     stage = path.rstrip("/") + "_stage"
     replace_table(df, stage)
     spark = df.sparkSession
-    held = {r[0] for r in spark.read.parquet(stage).select(column).distinct().collect()}
-    emptied = [f"{column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values if v not in held]
-    replace_from(spark, stage, path, [column], order, emptied=emptied)
+    keys = [column] + [c for c in df.columns if c == BUCKET]
+    held = {tuple(r) for r in spark.read.parquet(stage).select(*keys).distinct().collect()}
+    old = {(v,) for v in values}
+    if BUCKET in keys:
+        old = {tuple(r) for r in spark.read.parquet(path).select(*keys).distinct().collect() if r[0] in values}
+    emptied = ["/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for k, v in zip(keys, part))
+               for part in sorted(old - held, key=str)]
+    replace_from(spark, stage, path, keys, order, emptied=emptied)
 
 
 def finish_replace(spark: SparkSession, path: str) -> None:
@@ -111,7 +120,7 @@ def finish_replace(spark: SparkSession, path: str) -> None:
     rows = spark.read.parquet(pending["stage"])
     if pending["order"]:
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartitionByRange(n, *pending["order"])
+        rows = rows.repartitionByRange(n, *dict.fromkeys([*pending["partition_by"], *pending["order"]]))
     for folder in pending.get("emptied", ()):
         replace_table(rows.drop(*pending["partition_by"]).limit(0), f"{path.rstrip('/')}/{folder}")
     if pending["partition_by"] and not pending.get("whole"):

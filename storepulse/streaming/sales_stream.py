@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.operators import anomaly, dedup
+from storepulse.operators import anomaly
 from storepulse.plans import jobs
+from storepulse.plans.upserts import on_dates, upsert_latest
 from storepulse.sources import feed
 from storepulse.sources import tables as io
 
@@ -56,39 +57,6 @@ def run_until_drained(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def touched_dates(rows: DataFrame) -> list:
-    """Distinct sale dates of ``rows`` (None for a null date).
-
-    The list is bounded by the calendar, not by the rows, and lets later
-    reads prune the date partitions they do not need.
-    """
-    return [r[0] for r in rows.select("date").distinct().collect()]
-
-
-def on_dates(dates: list) -> F.Column:
-    """A partition-pruning filter for the given dates (None matches null)."""
-    known = [d for d in dates if d is not None]
-    cond = F.col("date").isin(known) if known else F.lit(False)
-    return cond | F.col("date").isNull() if None in dates else cond
-
-
-def upsert_latest(spark: SparkSession, clean_path: str, rows: DataFrame) -> list:
-    """Merge raw rows into the clean table; returns the touched dates.
-
-    Only partitions of dates present in ``rows`` are read (pruned by an
-    ``isin`` filter on the partition column) and rewritten, null dates
-    included. A write stopped halfway is completed before the table is read.
-    """
-    io.finish_replace(spark, clean_path)
-    rows = rows.select(*schemas.FACT_COLUMNS)
-    dates = touched_dates(rows)
-    if io.exists(spark, clean_path):
-        target = spark.read.parquet(clean_path).select(*schemas.FACT_COLUMNS)
-        rows = target.where(on_dates(dates)).unionByName(rows)
-    io.replace_safely(dedup.keep_latest(rows), clean_path, ["date"], schemas.BUSINESS_KEY)
-    return dates
-
-
 def refresh_totals(spark: SparkSession, warehouse: str, calendar: DataFrame, dates: list,
                    batch_id: int) -> DataFrame:
     """Recompute totals of the touched calendar days from the clean table.
