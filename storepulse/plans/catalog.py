@@ -618,9 +618,10 @@ def region_share_shift(spark, base):
 
 
 def feed_returns(spark, base):
-    """Returns found in delivered lines, per store and month."""
+    """Returns found in delivered sales, per store and month; resent and corrected sales count once."""
     apply_defaults(spark)
-    return feed.returns(feed.typed_load(io.read_feed_lines(spark, base)))
+    rows = feed.typed_load(io.read_feed_lines(spark, base)).select(*schemas.FACT_COLUMNS)
+    return feed.returns(dedup.keep_latest(rows))
 
 
 def load_delay_profile(spark, base, run_hour: int = 6):

@@ -817,8 +817,9 @@ FROM sh a LEFT JOIN sh b ON a.region IS NOT DISTINCT FROM b.region
 
 SQL_BY_QUERY["region_share_shift"] = REGION_SHARE_SHIFT_SQL
 
-FEED_RETURNS_SQL = "WITH " + TYPED_LINES_CTE + """,
-r AS (SELECT *, (units_sold < 0 OR net_sales < 0) AS is_return FROM typed
+FEED_RETURNS_SQL = "WITH " + TYPED_LINES_CTE + "," + CLEAN_ROWS_CTE.replace("clean AS", "sent AS").replace(
+    "fact_daily_sales", "typed") + """,
+r AS (SELECT *, (units_sold < 0 OR net_sales < 0) AS is_return FROM sent
       WHERE date IS NOT NULL AND store_id IS NOT NULL),
 g AS (SELECT store_id, strftime(date, '%Y-%m') AS month,
              COUNT(*) FILTER (WHERE is_return) AS return_lines,
