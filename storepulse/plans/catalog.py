@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schemas
-from storepulse.operators import anomaly, approx, dedup, forecast, quality, reconcile, reports, stockouts
+from storepulse.operators import (anomaly, approx, curate, dedup, forecast, movements, prices, quality, reconcile,
+                                  reports, stockouts)
 from storepulse.plans import closing, corrections, curation, history, jobs
 from storepulse.sources import feed
 from storepulse.streaming import sales_stream
@@ -634,3 +635,40 @@ def category_mix_shift(spark, base):
     """Category share of revenue within each region and month, and its change."""
     fact, _, store, prod = _inputs(spark, base)
     return reports.category_mix_shift(dedup.keep_latest(fact), store, prod)
+
+
+# ---- what moved revenue ---------------------------------------------------
+
+def like_for_like_growth(spark, base):
+    """Year-over-year growth per month of the stores that sold in both years."""
+    return movements.like_for_like_growth(_clean(spark, base))
+
+
+def revenue_bridge(spark, base):
+    """Each month's change in revenue by price, volume, mix, new and dropped products."""
+    return movements.revenue_bridge(_clean(spark, base))
+
+
+def store_level_shifts(spark, base, min_weeks: int = 8):
+    """The week in which each store's share of revenue rose or fell for good."""
+    return movements.store_level_shifts(_clean(spark, base), min_weeks)
+
+
+def weekly_store_scorecard(spark, base):
+    """Sales, units, transactions, flagged days and regional share per store and week."""
+    fact, cal, store, _ = _inputs(spark, base)
+    return movements.weekly_store_scorecard(dedup.keep_latest(fact), cal, store)
+
+
+def anomaly_root_causes(spark, base):
+    """The smallest slice of the business without which a flagged day would be normal."""
+    _, cal, store, prod = _inputs(spark, base)
+    clean = _staged_clean(spark, base)
+    days = _stored(spark, anomaly.daily_totals(clean, cal), "daily_totals")
+    settled = [curate.settled(curate.value_ranges(df, key), key) for df, key in ((store, "store_id"), (prod, "product_id"))]
+    return movements.root_causes(clean, days, *settled)
+
+
+def implausible_unit_prices(spark, base, factor: float = 5):
+    """Sales whose revenue per unit is far from the product's usual one."""
+    return prices.implausible_prices(prices.unit_prices(_staged_clean(spark, base)), factor)
