@@ -9,6 +9,7 @@ from itertools import combinations
 from math import exp, lgamma, log, log10, pi
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.llm import context_tree, language, packing, quality, simhash, toxicity
 from storepulse.llm.texts import id_remainder
@@ -266,3 +267,16 @@ def test_toxic_sentences_are_located():
             assert "idiot" in text[worst["start"]:worst["end"]]
     assert model.judge(None)[0] == model.judge("")[0] < 0.5
     assert toxicity.fit(pa.array([], pa.list_(pa.string())), pa.array([], pa.list_(pa.int32())), [], []).judge("x") == (0.0, [])
+
+
+def test_quality_thresholds_use_every_labelled_document(spark):
+    ids = spark.range(7000).orderBy(F.xxhash64("id"), "id").toPandas()["id"].tolist()
+    bad = set(ids[-300:])  # the last ones in the order in which documents are drawn
+    words = [a + b for a in PLAIN for b in PLAIN]
+    docs = spark.createDataFrame([(i, text_of(words, 60, i) + (" a#b" * 3 if i in bad else "")) for i in ids],
+                                 "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i not in bad)) for i in ids], "doc_id bigint, quality int")
+    kept = dict(quality.judge(docs, quality.train(docs, labels)).select("doc_id", "kept").collect())
+    passed = {i for i, k in kept.items() if k}
+    assert len(kept) == 7000 and not passed & bad
+    assert len(passed) > 0.99 * (7000 - len(bad))
