@@ -26,6 +26,18 @@ def test_partition_sizing_never_lowers_the_setting(spark, tmp_path):
     spark.conf.set("spark.sql.shuffle.partitions", str(before))
 
 
+def test_tasks_stay_small_as_tables_grow(spark, tmp_path):
+    from storepulse.session import size_partitions
+    with open(tmp_path / "sales.parquet", "wb") as file:
+        file.truncate(1600 << 20)  # only the size counts
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+    before = [spark.conf.get(name) for name in settings]
+    assert size_partitions(spark, [str(tmp_path / "sales.parquet")]) >= 50
+    assert int(spark.conf.get(settings[1])) <= 32 << 20
+    for name, value in zip(settings, before):
+        spark.conf.set(name, value)
+
+
 def test_global_positions_have_no_gaps(spark):
     from pyspark.sql import functions as F
     from storepulse.operators.reports import global_row_number
