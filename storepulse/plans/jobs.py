@@ -182,17 +182,6 @@ def merge_feed(spark: SparkSession, clean_path: str, source: DataFrame) -> None:
 
 # ---- transform ------------------------------------------------------------
 
-def by_date_ranges(df: DataFrame) -> DataFrame:
-    """Range-partition on date, bucket if any, store and product before a date-partitioned write.
-
-    Each task then writes a contiguous run of dates, so the file count stays
-    near tasks + dates instead of tasks x dates, and a hot date or store is
-    still split across tasks.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *upserts.partitions(df), "store_id", "product_id")
-
-
 def store_clean(spark: SparkSession, raw: DataFrame, warehouse: str, by_date: bool = False,
                 buckets: int | None = None) -> DataFrame:
     """Replace the clean table with the latest version per key; read it back.
@@ -204,7 +193,7 @@ def store_clean(spark: SparkSession, raw: DataFrame, warehouse: str, by_date: bo
     path = _path(warehouse, CLEAN)
     if by_date:
         rows = upserts.in_buckets(dedup.keep_latest(raw), buckets or upserts.default_buckets(spark))
-        io.replace_table(by_date_ranges(rows), path, upserts.partitions(rows))
+        io.replace_table(upserts.by_date_ranges(rows), path, upserts.partitions(rows))
     else:
         io.replace_table(dedup.keep_latest(raw), path)
     return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)

@@ -49,6 +49,17 @@ def partitions(rows: DataFrame) -> list[str]:
     return ["date"] + [c for c in rows.columns if c == BUCKET]
 
 
+def by_date_ranges(rows: DataFrame) -> DataFrame:
+    """Range-partition on date, bucket if any, store and product before a date-partitioned write.
+
+    Each task then writes a contiguous run of dates, so the file count stays
+    near tasks + dates instead of tasks x dates, and a hot date or store is
+    still split across tasks.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, *partitions(rows), "store_id", "product_id")
+
+
 def touched_dates(rows: DataFrame) -> list:
     """Distinct sale dates of ``rows``; bounded by the calendar."""
     return [r[0] for r in rows.select("date").distinct().collect()]
@@ -65,13 +76,16 @@ def upsert_latest(spark: SparkSession, clean_path: str, rows: DataFrame) -> list
     """Merge raw rows into the clean table; returns the touched dates.
 
     Only the dates and buckets that ``rows`` touch are read and rewritten, null dates included. A
-    write stopped halfway is completed before the table is read.
+    write stopped halfway is completed before the table is read. The new rows are reduced first, so
+    no key has more than two versions when stored and new rows are dealt out by date and key. That
+    one shuffle serves both the choice of the version and the layout of the table.
     """
     io.finish_replace(spark, clean_path)
     rows = in_buckets(rows.select(*schemas.FACT_COLUMNS), stored_buckets(spark, clean_path))
     keys = partitions(rows)
     touched = [tuple(r) for r in rows.select(*keys).distinct().collect()]
     dates = list({t[0] for t in touched})
+    rows = dedup.keep_latest(rows)
     if io.exists(spark, clean_path):
         target = spark.read.parquet(clean_path).select(*rows.columns).where(on_dates(dates))
         if BUCKET in keys:
@@ -83,5 +97,6 @@ def upsert_latest(spark: SparkSession, clean_path: str, rows: DataFrame) -> list
                 either = either | ((F.col(BUCKET) == bucket) & on_dates(days))
             target = target.where(either)
         rows = target.unionByName(rows)
-    io.replace_safely(dedup.keep_latest(rows), clean_path, keys, schemas.BUSINESS_KEY)
+    key = list(dict.fromkeys([*keys, *schemas.BUSINESS_KEY]))  # the bucket follows from the others
+    io.replace_safely(dedup.keep_latest(by_date_ranges(rows), key), clean_path, keys)
     return dates

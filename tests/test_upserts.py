@@ -50,3 +50,17 @@ def test_withdrawal_empties_buckets(spark):
     assert upserts.stored_buckets(spark, path) == 4 and spark.read.parquet(path).count() == 0
     upserts.upsert_latest(spark, path, raw.limit(1))
     assert spark.read.parquet(path).count() == 1
+
+
+def test_stored_rows_are_shuffled_once(spark, monkeypatch):
+    late = spark.createDataFrame([(date(2025, 6, 21), 1, 1, 3, Decimal("9.99"), None, datetime(2025, 7, 9))],
+                                 schemas.ddl(schemas.FACT))
+    path = io.table_path(fresh_location(spark, "one_shuffle"), jobs.CLEAN)
+    upserts.upsert_latest(spark, path, late)
+    written = []
+    monkeypatch.setattr(io, "replace_safely", lambda *args: written.append(args))
+    upserts.upsert_latest(spark, path, late)
+    (rows, _, keys), = written  # no order is asked for, which would shuffle the rows again
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert keys == ["date"] and plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 1  # the new rows alone
