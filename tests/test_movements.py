@@ -95,3 +95,13 @@ def test_no_sales_give_no_rows(spark):
                    movements.root_causes(none, totals, stores, products),
                    prices.implausible_prices(prices.unit_prices(none))):
         assert result.collect() == []
+
+
+def test_slices_meet_their_frames_in_many_tasks(spark):
+    clean = sales(spark, [(D + timedelta(d), 1, 1, 1, 90 if d == 8 else 10) for d in range(9)])
+    stores = spark.createDataFrame([(1, "North")], "store_id long, region string")
+    products = spark.createDataFrame([(1, "Tea")], "product_id long, category string")
+    frames = movements.flagged_frames(clean.selectExpr("date", "net_sales AS daily_sales"))
+    plan = movements.slices(clean, frames, stores, products)._jdf.queryExecution().executedPlan().toString()
+    tasks = movements.SPREAD * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan
