@@ -60,3 +60,14 @@ def test_headline_without_flagged_days(spark):
     scored = anomaly.score_trailing(days, "date", "daily_sales")
     head = anomaly.headline(scored).first()
     assert (head.spike_days, head.drop_days, head.spike_impact, head.drop_impact) == (0, 0, Decimal("0.00"), Decimal("0.00"))
+
+
+def test_duplicate_check_reads_small_splits(spark, tmp_path):
+    from storepulse.plans import catalog
+    rows = spark.createDataFrame(_rows(10), ddl(FACT))
+    rows.write.parquet(str(tmp_path / "fact_daily_sales.parquet"))
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    assert catalog.dq_duplicate_rate(spark, str(tmp_path)).first()["rows"] == 10
+    assert int(spark.conf.get(name)) <= 32 << 20  # its keys are hashed in memory, one split per task
+    spark.conf.set(name, before)
