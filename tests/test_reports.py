@@ -38,6 +38,20 @@ def test_tasks_stay_small_as_tables_grow(spark, tmp_path):
         spark.conf.set(name, value)
 
 
+def test_small_shuffle_partitions_are_not_joined_into_large_ones(spark, tmp_path):
+    from storepulse.session import size_partitions
+    with open(tmp_path / "sales.parquet", "wb") as file:
+        file.truncate(40 << 20)  # only the size counts
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(name) for name in settings]
+    size_partitions(spark, [str(tmp_path / "sales.parquet")], shuffle_target=1 << 20)
+    keys = spark.range(3_000_000).selectExpr("id * 7 % 2999999 AS key")
+    assert keys.groupBy("key").count().rdd.getNumPartitions() > 8
+    for name, value in zip(settings, before):
+        spark.conf.set(name, value)
+
+
 def test_global_positions_have_no_gaps(spark):
     from pyspark.sql import functions as F
     from storepulse.operators.reports import global_row_number
