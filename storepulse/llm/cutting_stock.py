@@ -16,6 +16,8 @@ length is a power of two, so the very last tokens go into sequences of such leng
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -42,17 +44,29 @@ GAP = 0.002
 #: Memory for words whose ids a worker remembers, and what a short word takes beside its own bytes.
 REMEMBERED_BYTES = 200_000_000
 WORD_OVERHEAD = 200
+#: Words of letters that are encoded as one text.
+TOGETHER = 200
+#: ASCII punctuation; an apostrophe can belong to the letters around it.
+PUNCTUATION = string.punctuation.replace("'", "")
 
 STRIPS = "doc_tokens bigint, strips array<struct<start:bigint,ids:binary>>"
 PACKED = ("doc_id {id}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
 
 
+def _only_letters(word: str) -> bool:
+    """Whether a word is all letters, also when composed and lower-cased."""
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 class WordIds:
     """Token ids of whole texts, encoding every distinct word once.
 
     Tokens of this kind of vocabulary never reach across white space, so a text's ids are
-    those of its words. Ids are little-endian unsigned 32-bit numbers.
+    those of its words. Where they don't reach from letters to punctuation either, a word's ids
+    are those of its letters and of the punctuation that follows them, and many words of letters
+    are encoded as one text: the last token of each is marked. Ids are little-endian unsigned
+    32-bit numbers.
     """
 
     def __init__(self, vocabulary: str):
@@ -61,16 +75,54 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.known: dict[str, bytes] = {}
         self.bytes = 0
+        self.last = self._last_tokens()
+
+    def _last_tokens(self) -> np.ndarray | None:
+        """By id, whether a token ends a word; None if the vocabulary doesn't tell or joins letters and punctuation."""
+        suffix, split = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.pre_tokenizer
+        if not suffix or not split or any(len(split.pre_tokenize_str(f"a{mark}")) != 2 for mark in PUNCTUATION):
+            return None
+        tokens = self.tokenizer.get_vocab()
+        last = np.zeros(max(tokens.values()) + 1, bool)
+        last[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
+        return last
+
+    def _remember(self, words: list[str], ids: list[bytes]) -> None:
+        self.known.update(zip(words, ids))
+        self.bytes += WORD_OVERHEAD * len(words) + sum(map(len, words)) + sum(map(len, ids))
+
+    def _encode_letters(self, words: list[str]) -> None:
+        groups = [words[i:i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(list(map(" ".join, groups)), add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            joined = ids.tobytes()
+            self._remember(group, [joined[a:b] for a, b in zip([0, *ends], ends)])
+
+    def _learn(self, new: set[str]) -> None:
+        letters = {}
+        if self.last is not None:
+            letters = {word: own for word in new if _only_letters(own := word.rstrip(PUNCTUATION))}
+            self._encode_letters(list(set(letters.values()) - self.known.keys()))
+        ends = {word: word[len(own):] for word, own in letters.items() if word != own}
+        whole = list((new - letters.keys() | set(ends.values())) - self.known.keys())
+        self._remember(whole, [np.array(found.ids, "<u4").tobytes()
+                               for found in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)])
+        self._remember(list(ends), [self.known[letters[word]] + self.known[end] for word, end in ends.items()])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if self.bytes > REMEMBERED_BYTES:
             self.known, self.bytes = {}, 0
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-            self.bytes += WORD_OVERHEAD + len(word) + len(self.known[word])
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+        found, gaps = [], []
+        for text in texts:
+            words = (text or "").replace("\n", " ").split(" ")
+            found.append(list(map(self.known.get, words)))
+            gaps.append([(i, words[i]) for i, own in enumerate(found[-1]) if own is None])
+        self._learn({word for new in gaps for _, word in new})
+        for ids, new in zip(found, gaps):
+            for i, word in new:
+                ids[i] = self.known[word]
+        return list(map(b"".join, found))
 
 
 _word_ids = lru_cache(maxsize=1)(WordIds)

@@ -82,3 +82,27 @@ def test_pieces_hold_the_tokenizer_s_ids(spark):
         totals[r.sequence_id] = totals.get(r.sequence_id, 0) + r.length
     assert all(n <= 256 and n & (n - 1) == 0 for n in totals.values())
     assert cutting_stock.pack(docs.limit(0)).collect() == []
+
+
+def test_every_letter_before_punctuation_keeps_its_ids():
+    words = cutting_stock.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], cutting_stock.VOCABULARY))
+    letters = [chr(i) for i in range(0x110000) if chr(i).isalpha()]
+    texts = [f"a{letter}b{letter}.," for letter in letters]
+    whole = words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert words.encode(texts) == [np.array(found.ids, "<u4").tobytes() for found in whole]
+
+
+def test_words_of_letters_are_encoded_together():
+    words = cutting_stock.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], cutting_stock.VOCABULARY))
+    encoder, calls = words.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.extend(texts)
+            return encoder.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Counted()
+    random.seed(8)
+    text = " ".join("".join(random.choices("abcdeé", k=7)) + random.choice(["", ",", ".)"]) for _ in range(5000))
+    assert words.encode([text]) == [np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert len(calls) < 100
