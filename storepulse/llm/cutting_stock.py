@@ -103,9 +103,9 @@ class WordIds:
         letters = {}
         if self.last is not None:
             letters = {word: own for word in new if _only_letters(own := word.rstrip(PUNCTUATION))}
-            self._encode_letters(list(set(letters.values()) - self.known.keys()))
+            self._encode_letters(list(set(letters.values()).difference(self.known)))
         ends = {word: word[len(own):] for word, own in letters.items() if word != own}
-        whole = list((new - letters.keys() | set(ends.values())) - self.known.keys())
+        whole = list(new.difference(letters).union(ends.values()).difference(self.known))
         self._remember(whole, [np.array(found.ids, "<u4").tobytes()
                                for found in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)])
         self._remember(list(ends), [self.known[letters[word]] + self.known[end] for word, end in ends.items()])
@@ -113,14 +113,15 @@ class WordIds:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if self.bytes > REMEMBERED_BYTES:
             self.known, self.bytes = {}, 0
-        found, gaps = [], []
+        found, gaps, new = [], [], []
         for text in texts:
             words = (text or "").replace("\n", " ").split(" ")
             found.append(list(map(self.known.get, words)))
-            gaps.append([(i, words[i]) for i, own in enumerate(found[-1]) if own is None])
-        self._learn({word for new in gaps for _, word in new})
-        for ids, new in zip(found, gaps):
-            for i, word in new:
+            gaps.append([i for i, own in enumerate(found[-1]) if own is None])
+            new.append([words[i] for i in gaps[-1]])
+        self._learn(set().union(*new))
+        for ids, places, words in zip(found, gaps, new):
+            for i, word in zip(places, words):
                 ids[i] = self.known[word]
         return list(map(b"".join, found))
 

@@ -103,6 +103,6 @@ def test_words_of_letters_are_encoded_together():
 
     words.tokenizer = Counted()
     random.seed(8)
-    text = " ".join("".join(random.choices("abcdeé", k=7)) + random.choice(["", ",", ".)"]) for _ in range(5000))
+    text = " ".join("".join(random.choices("abcDEé", k=7)) + random.choice(["", ",", ".)"]) for _ in range(5000))
     assert words.encode([text]) == [np.array(encoder.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
     assert len(calls) < 100
